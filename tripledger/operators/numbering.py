@@ -2,7 +2,8 @@
 
 An unpartitioned ``row_number()`` window sorts every row in a single task, and
 ``monotonically_increasing_id`` leaves gaps. Instead the order key is cut into ranges at
-approximate quantiles (one small aggregate job whose result is a bounded list of cut points),
+approximate quantiles (a row count, then for large inputs one small aggregate job whose result
+is a bounded list of cut points),
 each range is numbered with a partitioned ``row_number()``, and each range's offset is the
 running total of the smaller per-range counts, broadcast back as a table with one row per
 range. Range membership is a fixed function of the key, so re-running a lost task gives the
@@ -23,20 +24,16 @@ MAX_RANGES = 4096
 
 
 def _cut_points(df: DataFrame, lead: str, rows_per_range: int, max_ranges: int) -> list[float]:
-    probs = [i / max_ranges for i in range(1, max_ranges)]
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(F.col(lead).cast("double"), probs, 4 * max_ranges).alias("q"),
-    ).first()
-    n, q = row["n"], row["q"]
-    if not n or q is None:
-        return []
+    """Cut points of the leading key that split df into ranges of about rows_per_range rows.
+    A row count comes first; only when more than one range is needed does a second small job
+    compute the approximate quantiles, a list of at most max_ranges - 1 numbers."""
+    n = df.count()
     ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
     if ranges == 1:
         return []
-    step = max_ranges / ranges
-    picks = {q[int(round(i * step)) - 1] for i in range(1, ranges)}
-    return sorted(p for p in picks if p is not None and not math.isnan(p))
+    probs = [i / ranges for i in range(1, ranges)]
+    q = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, max(10_000, 20 * ranges)).alias("q")).first()["q"]
+    return sorted({p for p in (q or []) if p is not None and not math.isnan(p)})
 
 
 def number_rows(

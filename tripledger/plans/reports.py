@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.functions.dates import DateLike
+from tripledger.operators import estimates as E
 from tripledger.operators import reports as R
 from tripledger.sources.tables import scan_table
 
@@ -92,6 +93,16 @@ def package_revenue_series(spark: SparkSession, base: str, start: DateLike = Non
     return R.package_revenue_series(_inv(spark, base), start, end, as_of)
 
 
+def approx_new_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customers per month over all time."""
+    return E.approx_new_customers(_inv(spark, base))
+
+
+def approx_package_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct customers per package over all time."""
+    return E.approx_package_customers(_inv(spark, base))
+
+
 # The default report range: the 30 days up to 2025-12-31, both ends included.
 _RANGE = "invoice_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'"
 
@@ -193,3 +204,4 @@ PACKAGE_REVENUE_SERIES_SQL = f"""
 SELECT package_key, package_name, total_revenue FROM ({PACKAGE_PERFORMANCE_SQL})
 ORDER BY total_revenue DESC, package_key LIMIT 8
 """
+

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,14 +34,29 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as set by spark.checkpoint.dir (or by
-    SparkContext.setCheckpointDir). Jobs never fall back to a machine-local folder."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for snapshots and stream state")
-    return root.rstrip("/")
+    """The shared folder for checkpoints, snapshots and stream state: the one the cluster names
+    in spark.checkpoint.dir (or set with SparkContext.setCheckpointDir).
+
+    Only when none is set does this set one: a fresh folder on a single-machine (local[...])
+    session, or a folder under the SQL warehouse directory, which a cluster keeps on shared
+    storage. Never a machine-local folder on a cluster."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        if sc.master.startswith("local"):
+            configured = tempfile.mkdtemp(prefix="tripledger-")
+        else:
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tripledger_checkpoints"
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir().rstrip("/")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure DataFrame.checkpoint() has a shared folder to write to."""
+    checkpoint_root(spark)
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
