@@ -19,7 +19,7 @@ from tripledger.functions.text import like_escape, search_active
 def _search(term: str | None, columns: list[str]) -> Column | None:
     if not search_active(term):
         return None
-    pattern = F.lit(like_escape(term))
+    pattern = like_escape(term)
     cond = None
     for c in columns:
         m = F.col(c).ilike(pattern)
