@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripledger.functions.dates import DateLike, date_lit, month_label, month_start, month_text, resolve_as_of
 from tripledger.functions.money import sum0
 from tripledger.functions.text import text_key
-from tripledger.operators.grouping import spelling_per_key
+from tripledger.operators.grouping import top_groups
 
 
 def _paid():
@@ -94,20 +94,20 @@ def top_paid_packages(inv: DataFrame, k: int = 5) -> DataFrame:
     """The k packages with the most paid revenue over all time, with their paid invoice counts
     (booking_count counts invoices). Totals are aggregated per key; the shown spelling is
     picked only for the k winners."""
-    paid = inv.where(_paid()).select("package_name", "total_amount")
-    totals = paid.groupBy(text_key(F.col("package_name")).alias("package_key")).agg(
-        F.count(F.lit(1)).alias("booking_count"), sum0(F.col("total_amount")).alias("revenue")
+    order = [F.desc("revenue"), F.col("package_key")]
+    top = top_groups(
+        inv.where(_paid()),
+        {"package_key": text_key(F.col("package_name"))},
+        ["package_name"],
+        {"booking_count": F.count(F.lit(1)), "revenue": sum0(F.col("total_amount"))},
+        order,
+        k,
     )
-    top = totals.orderBy(F.desc("revenue"), "package_key").limit(k)
-    names = spelling_per_key(
-        paid.join(F.broadcast(top.select("package_key")), text_key(F.col("package_name")) == F.col("package_key"), "left_semi"),
-        "package_name",
+    return top.orderBy(*order).select(
         "package_key",
-    )
-    return (
-        top.join(F.broadcast(names), "package_key", "left")
-        .orderBy(F.desc("revenue"), "package_key")
-        .select("package_key", "package_name", "booking_count", "revenue")
+        "package_name",
+        F.col("booking_count").cast("bigint").alias("booking_count"),
+        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
     )
 
 

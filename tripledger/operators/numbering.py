@@ -50,12 +50,14 @@ def number_rows(
     first column alone decides the range a row falls in, so ties stay together."""
     lead = order[0]
     cuts = _cut_points(df, lead, rows_per_range, max_ranges)
-    if cuts:
-        splits = [-math.inf] + cuts + [math.inf]
-        bucketizer = Bucketizer(splits=splits, inputCol="_nr_key", outputCol="_nr_range", handleInvalid="keep")
-        ranged = bucketizer.transform(df.withColumn("_nr_key", F.col(lead).cast("double"))).drop("_nr_key")
-    else:
-        ranged = df.withColumn("_nr_range", F.lit(0.0))
+    base = start if isinstance(start, Column) else F.lit(start)
+    ordering = [F.col(c) for c in order]
+    if not cuts:
+        # At most rows_per_range rows (the count above proved it): one task numbers them all.
+        return df.withColumn(out, (base + F.row_number().over(Window.orderBy(*ordering))).cast("bigint"))
+    splits = [-math.inf] + cuts + [math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol="_nr_key", outputCol="_nr_range", handleInvalid="keep")
+    ranged = bucketizer.transform(df.withColumn("_nr_key", F.col(lead).cast("double"))).drop("_nr_key")
     counts = ranged.groupBy("_nr_range").agg(F.count(F.lit(1)).alias("_nr_count"))
     # One row per range (at most max_ranges rows), so an unpartitioned running sum is cheap.
     offsets = counts.select(
@@ -65,8 +67,7 @@ def number_rows(
             F.lit(0),
         ).alias("_nr_offset"),
     )
-    within = Window.partitionBy("_nr_range").orderBy(*[F.col(c) for c in order])
-    base = start if isinstance(start, Column) else F.lit(start)
+    within = Window.partitionBy("_nr_range").orderBy(*ordering)
     numbered = ranged.join(F.broadcast(offsets), "_nr_range").withColumn(
         out, (base + F.col("_nr_offset") + F.row_number().over(within)).cast("bigint")
     )

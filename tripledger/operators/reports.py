@@ -25,7 +25,7 @@ from tripledger.functions.dates import (
 )
 from tripledger.functions.money import sum0
 from tripledger.functions.text import text_key, ucfirst
-from tripledger.operators.grouping import spelling_pairs, spelling_per_key, status_rank
+from tripledger.operators.grouping import status_rank, top_groups
 
 
 def _paid():
@@ -191,40 +191,26 @@ def top_invoices(inv: DataFrame, start: DateLike = None, end: DateLike = None, a
     )
 
 
-def _customer_totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(
-        text_key(F.col("customer_email")).alias("email_key"), text_key(F.col("customer_name")).alias("name_key")
-    ).agg(F.count(F.lit(1)).alias("invoice_count"), sum0(_amt()).alias("total_spent"))
-
-
-def _with_customer_spellings(top: DataFrame, rows: DataFrame) -> DataFrame:
-    """Attach one stored (email, name) spelling to each of the few top customers. Only the
-    rows of those customers are read again: the top list (at most k rows) is broadcast into a
-    semi join, and its spellings are picked over distinct raw pairs."""
-    keyed = rows.select(
-        "customer_email",
-        "customer_name",
-        text_key(F.col("customer_email")).alias("email_key"),
-        text_key(F.col("customer_name")).alias("name_key"),
-    )
-    mine = keyed.join(F.broadcast(top.select("email_key", "name_key")), ["email_key", "name_key"], "left_semi")
-    names = spelling_pairs(mine, ["customer_email", "customer_name"], ["email_key", "name_key"])
-    return top.join(F.broadcast(names), ["email_key", "name_key"], "left")
-
-
 def top_customers(inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None, k: int = 10) -> DataFrame:
     """The k customers (email and name pairs, compared case-insensitively) with the largest
     invoiced amount, all statuses; avg_invoice_value is a true mean."""
     rows = report_range(inv, start, end, as_of)
-    top = _customer_totals(rows).orderBy(F.desc("total_spent"), "email_key", "name_key").limit(k)
-    out = _with_customer_spellings(top, rows)
-    return out.orderBy(F.desc("total_spent"), "email_key", "name_key").select(
+    order = [F.desc("total_spent"), F.col("email_key"), F.col("name_key")]
+    top = top_groups(
+        rows,
+        {"email_key": text_key(F.col("customer_email")), "name_key": text_key(F.col("customer_name"))},
+        ["customer_email", "customer_name"],
+        {"invoice_count": F.count(F.lit(1)), "total_spent": sum0(_amt())},
+        order,
+        k,
+    )
+    return top.orderBy(*order).select(
         "email_key",
         "name_key",
         "customer_name",
         "customer_email",
-        "invoice_count",
-        "total_spent",
+        F.col("invoice_count").cast("bigint").alias("invoice_count"),
+        F.col("total_spent").cast("decimal(20,2)").alias("total_spent"),
         (F.col("total_spent").cast("double") / F.col("invoice_count").cast("double")).alias("avg_invoice_value"),
     )
 
@@ -257,5 +243,4 @@ __all__ = [
     "top_customers",
     "customer_spend_series",
     "package_revenue_series",
-    "spelling_per_key",
 ]
