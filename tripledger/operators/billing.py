@@ -22,6 +22,7 @@ from tripledger.functions.dates import (
 )
 from tripledger.functions.money import computed_total, dec, tax_amount
 from tripledger.functions.text import email_local_part, ucfirst, ucwords_ascii
+from tripledger.operators.joins import broadcast_if_small
 from tripledger.operators.listings import invoiceable_bookings, with_travel_dates
 from tripledger.operators.numbering import format_number_code, number_rows, trailing_number
 from tripledger.schemas import (
@@ -36,17 +37,6 @@ from tripledger.schemas import (
     UNKNOWN_PACKAGE_BASE_PRICE,
 )
 
-# Reference tables broadcast into joins are checked against this many rows first.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a reference table for broadcast only when it has at most max_rows rows (checked by
-    counting at most max_rows + 1 of them); larger tables take a shuffled join instead."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # --- settings -------------------------------------------------------------------------------
 
 
@@ -125,6 +115,24 @@ def quote_bookings(bk: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def quote_mismatches(bk: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Bookings whose form quote differs from the server price (trips reversed by more than
+    seven days), with both amounts, for billing review. Both prices come from one catalog
+    join."""
+    rows = _base_price(bk, catalog)
+    signed = F.datediff(F.col("to_date"), F.col("from_date"))
+    price = _per_week_price(F.col("_base"), F.abs(signed))
+    quote = _per_week_price(F.col("_base"), signed)
+    out = rows.select(
+        "booking_id",
+        "package_name",
+        signed.alias("duration_days"),
+        price.alias("package_price"),
+        quote.alias("estimated_price"),
+    )
+    return out.where(F.col("package_price") != F.col("estimated_price"))
+
+
 def invoice_totals(inv: DataFrame) -> DataFrame:
     """Each invoice's tax amount (price * tax / 100) and recomputed total
     (price + tax amount - discount, rounded to cents); NULL tax or discount count as 0."""

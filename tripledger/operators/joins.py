@@ -1,0 +1,17 @@
+"""Join helpers: broadcast a side only after its size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Tables broadcast into joins are checked against this many rows first.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a table for broadcast only when it has at most max_rows rows (checked by counting at
+    most max_rows + 1 of them); a larger one is left to a shuffled join. Use it on inputs that
+    are cheap to count (reference tables, checkpointed batches)."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -24,6 +24,11 @@ def quote_bookings(spark: SparkSession, base: str) -> DataFrame:
     return B.quote_bookings(scan_table(spark, base, "booking"), scan_table(spark, base, "package_catalog"))
 
 
+def quote_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    """Bookings whose form quote and server price disagree."""
+    return B.quote_mismatches(scan_table(spark, base, "booking"), scan_table(spark, base, "package_catalog"))
+
+
 def invoice_totals(spark: SparkSession, base: str) -> DataFrame:
     """Recomputed tax amount and total of every invoice."""
     return B.invoice_totals(scan_table(spark, base, "invoice"))
@@ -135,6 +140,15 @@ SELECT b.booking_id,
 FROM booking b LEFT JOIN {_CATALOG} c ON c.package_name = b.package_name
 """
 
+QUOTE_MISMATCHES_SQL = f"""
+SELECT * FROM (
+  SELECT b.booking_id, b.package_name, CAST(b.to_date - b.from_date AS INTEGER) AS duration_days,
+         {_PRICE.format(days='abs(b.to_date - b.from_date)')} AS package_price,
+         {_PRICE.format(days='(b.to_date - b.from_date)')} AS estimated_price
+  FROM booking b LEFT JOIN {_CATALOG} c ON c.package_name = b.package_name)
+WHERE package_price <> estimated_price
+"""
+
 INVOICE_TOTALS_SQL = """
 SELECT invoice_id, CAST(package_price * COALESCE(tax, 0) * 0.01 AS DECIMAL(18,4)) AS tax_amount,
        CAST(ROUND(package_price + package_price * COALESCE(tax, 0) * 0.01 - COALESCE(discount, 0), 2) AS DECIMAL(12,2))
