@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.functions.dates import DateLike, TimestampLike
 from tripledger.operators import billing as B
-from tripledger.session import ensure_checkpoint_dir, new_output_dir
+from tripledger.session import materialize, new_output_dir
 from tripledger.sources.tables import scan_table
 
 
@@ -88,10 +88,9 @@ def run_billing(
     spark: SparkSession, base: str, as_of: DateLike = None, now: TimestampLike = None, actor_id: int | None = None
 ) -> dict[str, str]:
     """Bill eligible bookings and write the next invoice and audit tables as new snapshots
-    (never over the tables being read). The new invoices are checkpointed first, so the
+    (never over the tables being read). The new invoices are materialised first, so the
     invoice and audit writes see the same rows. Returns the snapshot paths."""
-    ensure_checkpoint_dir(spark)
-    new = billing_run(spark, base, as_of, now).checkpoint()
+    new = materialize(billing_run(spark, base, as_of, now), "billing-new-invoices")
     audit = B.billing_run_audit(new, scan_table(spark, base, "system_log"), scan_table(spark, base, "users"), actor_id, now)
     out = new_output_dir(spark, "billing")
     scan_table(spark, base, "invoice").unionByName(new).write.parquet(f"{out}/invoice.parquet")

@@ -63,6 +63,22 @@ def report(kind: str, inv: DataFrame, start: DateLike = None, end: DateLike = No
     }
 
 
+def dashboard(inv: DataFrame, bk: DataFrame, as_of: DateLike = None) -> dict[str, DataFrame]:
+    """Every dashboard figure over one snapshot of the invoice table: headline counts and
+    revenue, the status split, today's activity, top paid packages, the newest invoices and
+    the latest revenue months."""
+    from tripledger.operators import dashboard as D
+
+    return {
+        "snapshot": D.dashboard_snapshot(inv, as_of),
+        "status_split": D.dashboard_status_split(inv),
+        "today": D.today_activity(inv, as_of),
+        "top_paid_packages": D.top_paid_packages(inv),
+        "recent_invoices": D.recent_invoices(inv, bk),
+        "latest_revenue_months": D.latest_revenue_months(inv),
+    }
+
+
 def chart_payloads(inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
     """The five report charts as aligned label and value arrays, one row per chart."""
     rng = (start, end, as_of)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock times, adaptive query execution with skew-join
 # splitting and partition coalescing.
@@ -62,3 +62,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/tripledger/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Cut df's lineage with a reliable checkpoint in the shared checkpoint folder: later steps
+    read the saved rows instead of recomputing the plan, and a lost executor only re-reads
+    them. ``job`` names the step for readers of the code."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
