@@ -47,7 +47,9 @@ def number_rows(
     """Add column ``out`` = start + 1, start + 2, ... in the ascending order of ``order``.
 
     ``order`` must be a total order (unique over the rows) whose first column is numeric; the
-    first column alone decides the range a row falls in, so ties stay together."""
+    first column alone decides the range a row falls in, so ties stay together. Give a leading
+    column that is unique or nearly so (an id, a sequence number): all rows sharing one leading
+    value are numbered by the same task."""
     lead = order[0]
     cuts = _cut_points(df, lead, rows_per_range, max_ranges)
     base = start if isinstance(start, Column) else F.lit(start)
