@@ -56,7 +56,8 @@ def date_lit(value: dt.date) -> Column:
 
 
 def ts_lit(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal built from text, so no time zone takes part."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def month_start(c: Column) -> Column:

@@ -29,9 +29,14 @@ DEFAULT_LATENESS = "30 days"
 
 
 def event_time(c: str):
-    """Watermarks need a zoned timestamp: the stored UTC wall-clock time read as an instant.
-    With the session in UTC (see tripledger.session) day windows then match calendar days."""
-    return F.col(c).cast("timestamp")
+    """Watermarks need a zoned timestamp: the stored UTC wall-clock time as that instant, built
+    from its epoch microseconds so that the session time zone plays no part. Day windows over
+    it then line up with calendar days of the stored time."""
+    col = F.col(c)
+    day_micros = F.unix_date(F.to_date(col)).cast("bigint") * F.lit(86_400_000_000)
+    clock_micros = (F.hour(col) * 3600 + F.minute(col) * 60).cast("bigint") * F.lit(1_000_000)
+    second_micros = (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("bigint")
+    return F.timestamp_micros(day_micros + clock_micros + second_micros)
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
