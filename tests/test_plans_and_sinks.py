@@ -118,3 +118,30 @@ def test_report_bundle_delivers_every_part(spark, small_dir):
     assert set(parts) == {"package_performance", "package_trend", "package_revenue_series", "csv"}
     with pytest.raises(ValueError):
         X.report("unknown", scan_table(spark, small_dir, "invoice"))
+
+
+def test_loader_fills_omitted_columns_and_keeps_explicit_nulls(spark):
+    import datetime as dt
+
+    from tripledger.sources.tables import conform
+
+    now = dt.datetime(2025, 12, 31, 12, 0, 0)
+    # Rows as posted: tax is given as NULL, status is omitted, one price is not a number.
+    posted = spark.createDataFrame(
+        [(1, "INV-0001", "2025-12-01", "Ann", "ann@example.com", "Trip", "100.00", None, "0", "100.00"),
+         (2, "INV-0002", "2025-12-02", "Bob", "bob@example.com", "Trip", "abc", "10", "0", "110.00")],
+        "invoice_id long, invoice_number string, invoice_date string, customer_name string, customer_email string, "
+        "package_name string, package_price string, tax string, discount string, total_amount string",
+    )
+    rows = {r.invoice_id: r for r in conform(posted, "invoice", now).collect()}
+    assert rows[1].tax is None and rows[1].payment_status == "pending" and rows[1].created_at == now
+    assert rows[1].booking_id is None and str(rows[1].invoice_date) == "2025-12-01"
+    assert rows[2].package_price is None
+
+
+def test_loading_files_with_other_columns_fails(spark, small_dir):
+    from tripledger.session import new_output_dir
+    from tripledger.sources.tables import load_invoices, table_path
+
+    with pytest.raises(ValueError):
+        load_invoices(spark, table_path(small_dir, "booking"), new_output_dir(spark, "wrong-input"))
