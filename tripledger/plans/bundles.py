@@ -177,3 +177,39 @@ SELECT i.*, b.from_date, b.to_date FROM invoice i LEFT JOIN booking b ON b.booki
 """
 
 LOAD_INVOICES_SQL = "SELECT *, strftime(invoice_date, '%Y-%m') AS invoice_month FROM invoice"
+
+# The five report charts of the default range, each folded into aligned label and value lists.
+REPORT_CHART_PAYLOADS_SQL = """
+WITH r AS (SELECT * FROM invoice WHERE invoice_date BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'),
+s AS (
+  SELECT payment_status, COUNT(*) AS n, SUM(total_amount) AS amt,
+         COALESCE(upper(substr(payment_status, 1, 1)) || substr(payment_status, 2), '') AS label,
+         CASE WHEN payment_status IS NULL THEN 0 WHEN payment_status = 'pending' THEN 1
+              WHEN payment_status = 'paid' THEN 2 WHEN payment_status = 'overdue' THEN 3 ELSE 4 END AS rk
+  FROM r GROUP BY payment_status),
+t AS (
+  SELECT date_trunc('month', invoice_date) AS m, SUM(total_amount) AS rev, MIN(invoice_date) AS fd
+  FROM r WHERE payment_status = 'paid' GROUP BY 1),
+c AS (
+  SELECT lower(rtrim(customer_email)) AS ek, lower(rtrim(customer_name)) AS nk, MIN(customer_name) AS label,
+         SUM(total_amount) AS total
+  FROM r GROUP BY 1, 2 ORDER BY total DESC, ek, nk LIMIT 8),
+p AS (
+  SELECT lower(rtrim(package_name)) AS pk, MIN(package_name) AS label, SUM(total_amount) AS total
+  FROM r GROUP BY 1 ORDER BY total DESC, pk LIMIT 8)
+SELECT 'status_revenue' AS chart,
+       COALESCE(list(label ORDER BY rk, payment_status), CAST([] AS VARCHAR[])) AS labels,
+       COALESCE(list(CAST(amt AS DOUBLE) ORDER BY rk, payment_status), CAST([] AS DOUBLE[])) AS data_values FROM s
+UNION ALL
+SELECT 'revenue_trend', COALESCE(list(strftime(m, '%b %Y') ORDER BY fd, m), CAST([] AS VARCHAR[])),
+       COALESCE(list(CAST(rev AS DOUBLE) ORDER BY fd, m), CAST([] AS DOUBLE[])) FROM t
+UNION ALL
+SELECT 'status_count', COALESCE(list(label ORDER BY rk, payment_status), CAST([] AS VARCHAR[])),
+       COALESCE(list(CAST(n AS DOUBLE) ORDER BY rk, payment_status), CAST([] AS DOUBLE[])) FROM s
+UNION ALL
+SELECT 'customer_spend', COALESCE(list(label ORDER BY total DESC, ek, nk), CAST([] AS VARCHAR[])),
+       COALESCE(list(CAST(total AS DOUBLE) ORDER BY total DESC, ek, nk), CAST([] AS DOUBLE[])) FROM c
+UNION ALL
+SELECT 'package_revenue', COALESCE(list(label ORDER BY total DESC, pk), CAST([] AS VARCHAR[])),
+       COALESCE(list(CAST(total AS DOUBLE) ORDER BY total DESC, pk), CAST([] AS DOUBLE[])) FROM p
+"""
