@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock times, adaptive query execution with skew-join
@@ -67,6 +68,10 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Cut df's lineage with a reliable checkpoint in the shared checkpoint folder: later steps
     read the saved rows instead of recomputing the plan, and a lost executor only re-reads
-    them. ``job`` names the step for readers of the code."""
+    them. The rows are persisted while the checkpoint is written, so the plan runs once rather
+    than once for the count and again for the files. ``job`` names the step for readers."""
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    saved = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return saved
