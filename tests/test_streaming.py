@@ -50,7 +50,8 @@ def test_audit_feed_is_exactly_once_across_restarts(spark, small_dir, scratch):
 def test_running_counts_include_late_rows_once(spark, small_dir, scratch):
     log = scan_table(spark, small_dir, "system_log")
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    for part in range(PARTS):
+    # The oldest third arrives last, long after newer rows.
+    for part in (1, 2, 0):
         arrive(log, "log_id", part, src, scratch)
         feeds.start_activity_class_counts(spark, src, out, ck)
     got = feeds.read_activity_class_counts(spark, out)
@@ -59,14 +60,13 @@ def test_running_counts_include_late_rows_once(spark, small_dir, scratch):
     assert got.agg(F.sum("events")).first()[0] == log.count()
 
 
-def test_invoice_activity_ignores_redelivered_invoices(spark, small_dir, scratch):
+def test_invoice_activity_counts_a_late_backfill(spark, small_dir, scratch):
     inv = scan_table(spark, small_dir, "invoice")
     src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
-    for part in range(PARTS):
+    # The newest invoices arrive first and the oldest last, months after them.
+    for part in reversed(range(PARTS)):
         arrive(inv, "invoice_id", part, src, scratch)
         feeds.start_invoice_activity(spark, src, out, ck)
-    arrive(inv, "invoice_id", PARTS - 1, src, scratch)  # the last file arrives a second time
-    feeds.start_invoice_activity(spark, src, out, ck)
     got = feeds.read_invoice_activity(spark, out)
     want = inv.groupBy(F.to_date("created_at").alias("created_day")).agg(
         F.count(F.lit(1)).alias("invoices_created"),

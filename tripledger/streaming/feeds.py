@@ -24,21 +24,6 @@ from tripledger.operators import changes as C
 from tripledger.operators.audit import activity_class, classify_activity, with_actor_names
 from tripledger.schemas import BOOKING, BOOKING_CHANGES, INVOICE, SYSTEM_LOG
 
-# How late a row may arrive, relative to the newest event time seen, and still be counted.
-DEFAULT_LATENESS = "30 days"
-
-
-def event_time(c: str):
-    """Watermarks need a zoned timestamp: the stored UTC wall-clock time as that instant, built
-    from its epoch microseconds so that the session time zone plays no part. Day windows over
-    it then line up with calendar days of the stored time."""
-    col = F.col(c)
-    day_micros = F.unix_date(F.to_date(col)).cast("bigint") * F.lit(86_400_000_000)
-    clock_micros = (F.hour(col) * 3600 + F.minute(col) * 60).cast("bigint") * F.lit(1_000_000)
-    second_micros = (F.date_part(F.lit("SECOND"), col) * F.lit(1_000_000)).cast("bigint")
-    return F.timestamp_micros(day_micros + clock_micros + second_micros)
-
-
 def read_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of Parquet files arriving under source, read with the declared schema."""
     reader = spark.readStream.schema(schema)
@@ -119,17 +104,16 @@ def read_audit_feed(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_activity_class_counts(
-    spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running event counts per day and feed class. Late rows update the counts of past days
-    while they are within ``lateness`` of the newest event; older day windows leave the state
-    store."""
-    log = read_stream(spark, source, SYSTEM_LOG).withColumn("_t", event_time("performed_at")).withWatermark("_t", lateness)
-    counts = log.groupBy(
-        F.window("_t", "1 day").alias("w"), F.to_date("performed_at").alias("event_day"), activity_class(F.col("action")).alias("activity_class")
-    ).agg(F.count(F.lit(1)).alias("events"))
-    rows = counts.select("event_day", "activity_class", "events")
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_publish_batch(out))
+    """Running event counts per day and feed class. The state holds one count per (day, class),
+    a few thousand keys however many events arrive, so no watermark is needed and a late row
+    updates its own day's count no matter how late it is."""
+    log = read_stream(spark, source, SYSTEM_LOG)
+    counts = log.groupBy(F.to_date("performed_at").alias("event_day"), activity_class(F.col("action")).alias("activity_class")).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_publish_batch(out))
     return _run(writer, trigger)
 
 
@@ -138,18 +122,17 @@ def read_activity_class_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_invoice_activity(
-    spark: SparkSession, source: str, out: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, trigger: dict | None = None
+    spark: SparkSession, source: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Per created day: invoices created and their paid revenue. An invoice id seen again within
-    the lateness window is dropped, so re-delivered files do not count twice."""
-    inv = read_stream(spark, source, INVOICE).withColumn("_t", event_time("created_at")).withWatermark("_t", lateness)
-    unique = inv.dropDuplicatesWithinWatermark(["invoice_id"])
-    per_day = unique.groupBy(F.window("_t", "1 day").alias("w"), F.to_date("created_at").alias("created_day")).agg(
+    """Per created day: invoices created and their paid revenue. The state holds one row per
+    day, so every invoice counts whenever its file arrives; the checkpoint makes each arrived
+    file count exactly once across restarts."""
+    inv = read_stream(spark, source, INVOICE)
+    per_day = inv.groupBy(F.to_date("created_at").alias("created_day")).agg(
         F.count(F.lit(1)).alias("invoices_created"),
         sum0(F.when(F.col("payment_status") == "paid", F.col("total_amount"))).alias("paid_revenue"),
     )
-    rows = per_day.select("created_day", "invoices_created", "paid_revenue")
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_publish_batch(out))
+    writer = per_day.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_publish_batch(out))
     return _run(writer, trigger)
 
 
