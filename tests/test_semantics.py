@@ -1,5 +1,6 @@
-"""Golden results on the original application's seed rows and edge cases of every rule that is
-easy to get wrong. The rows are built here; emails use example domains."""
+"""Golden results on a small seed of bookings, one invoice, settings and audit events, and edge
+cases of every rule that is easy to get wrong. The rows are made up here; emails use example
+domains."""
 
 import datetime as dt
 from decimal import Decimal

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters PHP's trim() strips: space, tab, newline, carriage return, NUL and vertical tab.
+# Characters trimmed from posted text: space, tab, newline, carriage return, NUL and vertical tab.
 TRIM_CHARS = " \t\n\r\x00\x0b"
 
 
@@ -18,15 +18,15 @@ def text_key(c: Column | str) -> Column:
     return F.lower(F.rtrim(_col(c)))
 
 
-def php_trim(c: Column | str) -> Column:
-    """Strip the characters PHP's trim() strips from both ends."""
+def trim_blanks(c: Column | str) -> Column:
+    """Strip spaces, tabs, newlines, carriage returns, NUL and vertical tabs from both ends."""
     return F.btrim(_col(c), F.lit(TRIM_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
     """True when the value is NULL or nothing but whitespace."""
     col = _col(c)
-    return col.isNull() | (F.length(php_trim(col)) == 0)
+    return col.isNull() | (F.length(trim_blanks(col)) == 0)
 
 
 def ucfirst(c: Column | str) -> Column:
@@ -92,7 +92,7 @@ def like_escape(term: str) -> str:
 
 
 def search_active(term: str | None) -> bool:
-    """An empty term and the term '0' switch the search off, as PHP's truthiness does."""
+    """An empty term and the term '0' both count as no search term."""
     return term is not None and term != "" and term != "0"
 
 

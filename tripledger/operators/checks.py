@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.text import email_shape_ok, is_blank, php_trim, text_key
-from tripledger.schemas import BOOKING_STATUSES, PAYMENT_STATUSES
+from tripledger.functions.text import email_shape_ok, is_blank, text_key, trim_blanks
+from tripledger.schemas import BOOKING_STATUSES, FOREIGN_KEYS, PAYMENT_STATUSES, PRIMARY_KEYS, UNIQUE_KEYS
 
 
 def _reasons(pairs: list[tuple[str, Column]]) -> Column:
@@ -17,7 +17,7 @@ def _reasons(pairs: list[tuple[str, Column]]) -> Column:
 def _stored_email_bad(c: Column, limit: int) -> Column:
     """A stored address breaks the rule when it is not already trimmed, not shaped like an
     address, or too long."""
-    return c.isNull() | (php_trim(c) != c) | ~email_shape_ok(c) | (F.length(c) > limit)
+    return c.isNull() | (trim_blanks(c) != c) | ~email_shape_ok(c) | (F.length(c) > limit)
 
 
 def validate_bookings(bk: DataFrame) -> DataFrame:
@@ -100,8 +100,6 @@ def orphans(child: DataFrame, table: str, column: str, parent: DataFrame, parent
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate primary keys, duplicate unique values and orphaned foreign keys across the
     stored tables, one row per (table, column, value, problem)."""
-    from tripledger.schemas import FOREIGN_KEYS, PRIMARY_KEYS, UNIQUE_KEYS
-
     parts = [duplicate_keys(tables[t], t, c) for t, c in PRIMARY_KEYS.items() if t in tables]
     parts += [duplicate_uniques(tables[t], t, c) for t, c in UNIQUE_KEYS if t in tables]
     parts += [orphans(tables[t], t, c, tables[p], pc) for t, c, p, pc in FOREIGN_KEYS if t in tables and p in tables]
@@ -120,7 +118,7 @@ def unique_conflicts(incoming: DataFrame, existing: DataFrame, columns: list[str
         req = incoming.select(
             request_id,
             F.col(id_col).alias("_own_id"),
-            F.lower(php_trim(F.col(column))).alias("_v"),
+            F.lower(trim_blanks(F.col(column))).alias("_v"),
         ).where(F.length("_v") > 0)
         have = existing.select(F.col(id_col).alias("conflicting_user_id"), F.lower(F.col(column)).alias("_v"))
         hits = req.join(have, "_v").where(~F.col("_own_id").eqNullSafe(F.col("conflicting_user_id")))
