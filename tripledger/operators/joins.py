@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 100_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, row_bound: int | None = None) -> DataFrame:
     """Mark a table for broadcast only when it has at most max_rows rows (checked by counting at
-    most max_rows + 1 of them); a larger one is left to a shuffled join. Use it on inputs that
-    are cheap to count (reference tables, checkpointed batches)."""
+    most max_rows + 1 of them, or proven by a known upper bound ``row_bound``); a larger one is
+    left to a shuffled join. Use it on inputs that are cheap to count (reference tables,
+    checkpointed batches)."""
+    if row_bound is not None and row_bound <= max_rows:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

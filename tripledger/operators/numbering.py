@@ -23,11 +23,12 @@ ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 4096
 
 
-def _cut_points(df: DataFrame, lead: str, rows_per_range: int, max_ranges: int) -> list[float]:
+def _cut_points(df: DataFrame, lead: str, rows_per_range: int, max_ranges: int, row_bound: int | None) -> list[float]:
     """Cut points of the leading key that split df into ranges of about rows_per_range rows.
-    A row count comes first; only when more than one range is needed does a second small job
-    compute the approximate quantiles, a list of at most max_ranges - 1 numbers."""
-    n = df.count()
+    A row count comes first (skipped when the caller knows a bound); only when more than one
+    range is needed does a second small job compute the approximate quantiles, a list of at
+    most max_ranges - 1 numbers."""
+    n = row_bound if row_bound is not None and row_bound <= rows_per_range else df.count()
     ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
     if ranges == 1:
         return []
@@ -43,15 +44,17 @@ def number_rows(
     start: Column | int = 0,
     rows_per_range: int = ROWS_PER_RANGE,
     max_ranges: int = MAX_RANGES,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Add column ``out`` = start + 1, start + 2, ... in the ascending order of ``order``.
 
     ``order`` must be a total order (unique over the rows) whose first column is numeric; the
     first column alone decides the range a row falls in, so ties stay together. Give a leading
     column that is unique or nearly so (an id, a sequence number): all rows sharing one leading
-    value are numbered by the same task."""
+    value are numbered by the same task. ``row_bound``, an upper bound on the row count known to
+    the caller, saves the counting job when it proves that one range suffices."""
     lead = order[0]
-    cuts = _cut_points(df, lead, rows_per_range, max_ranges)
+    cuts = _cut_points(df, lead, rows_per_range, max_ranges, row_bound)
     base = start if isinstance(start, Column) else F.lit(start)
     ordering = [F.col(c) for c in order]
     if not cuts:
