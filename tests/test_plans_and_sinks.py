@@ -145,3 +145,15 @@ def test_loading_files_with_other_columns_fails(spark, small_dir):
 
     with pytest.raises(ValueError):
         load_invoices(spark, table_path(small_dir, "booking"), new_output_dir(spark, "wrong-input"))
+
+
+def test_command_line_writes_a_job_result(spark, small_dir):
+    import tempfile
+
+    from tripledger.__main__ import JOBS, main
+
+    assert {"financial_summary", "list_invoices", "run_billing", "integrity_report"} <= set(JOBS)
+    out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "counts")
+    assert main(["table_counts", small_dir, "--out", out]) == 0
+    got = {r.table_name: r.row_count for r in spark.read.parquet(out).collect()}
+    assert got["invoice"] == scan_table(spark, small_dir, "invoice").count()
