@@ -157,3 +157,34 @@ def test_command_line_writes_a_job_result(spark, small_dir):
     assert main(["table_counts", small_dir, "--out", out]) == 0
     got = {r.table_name: r.row_count for r in spark.read.parquet(out).collect()}
     assert got["invoice"] == scan_table(spark, small_dir, "invoice").count()
+
+
+def test_billing_run_job_appends_once(spark, small_dir):
+    from tripledger.operators import billing as BO
+
+    paths = B.run_billing(spark, small_dir, as_of="2025-12-31", now="2025-12-31 12:00:00")
+    inv = spark.read.parquet(paths["invoice"])
+    log = spark.read.parquet(paths["system_log"])
+    before = scan_table(spark, small_dir, "invoice").count()
+    added = inv.count() - before
+    assert added > 0
+    assert log.count() - scan_table(spark, small_dir, "system_log").count() == added
+    assert inv.select("invoice_id").distinct().count() == inv.count()
+    assert inv.select(F.lower(F.rtrim("invoice_number"))).distinct().count() == inv.count()
+    again = BO.billing_run(
+        scan_table(spark, small_dir, "booking"), inv, scan_table(spark, small_dir, "package_catalog"), scan_table(spark, small_dir, "settings")
+    )
+    assert again.count() == 0
+
+
+def test_change_jobs_write_consistent_snapshots(spark, small_dir):
+    booking = C.run_booking_changes(spark, small_dir)
+    rejects = spark.read.parquet(booking["rejects"])
+    audit_added = spark.read.parquet(booking["system_log"]).count() - scan_table(spark, small_dir, "system_log").count()
+    changes = scan_table(spark, small_dir, "booking_changes").dropDuplicates(["change_id"])
+    assert audit_added + rejects.count() == changes.count()
+    invoice = C.run_invoice_changes(spark, small_dir)
+    assert spark.read.parquet(invoice["invoice_items"]).count() <= scan_table(spark, small_dir, "invoice_items").count()
+    settings = C.run_settings_changes(spark, small_dir)
+    keys = [r.setting_key for r in spark.read.parquet(settings["settings"]).collect()]
+    assert len(keys) == len(set(keys))
