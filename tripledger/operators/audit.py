@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import TimestampLike, feed_time, resolve_now, ts_lit
+from tripledger.operators.joins import broadcast_if_small
 from tripledger.schemas import SYSTEM_ACTOR
 
 
@@ -38,9 +39,12 @@ def classify_activity(log: DataFrame) -> DataFrame:
 
 def with_actor_names(log: DataFrame, users: DataFrame) -> DataFrame:
     """Adds performed_by_user: the username of user_id, or 'System' when the id is NULL or
-    unknown. Rows without a user skip the join, so they cannot crowd one partition."""
-    names = users.select("user_id", F.col("username").alias("performed_by_user"))
-    with_user = log.where(F.col("user_id").isNotNull()).join(names, "user_id", "left")
+    unknown. Rows without a user skip the join, so they cannot crowd one partition; names are
+    fetched once per distinct user and broadcast back after a size check, so a busy account is
+    not one hot partition either."""
+    ids = log.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    names = users.select("user_id", F.col("username").alias("performed_by_user")).join(ids, "user_id", "left_semi")
+    with_user = log.where(F.col("user_id").isNotNull()).join(broadcast_if_small(names), "user_id", "left")
     without = log.where(F.col("user_id").isNull()).withColumn("performed_by_user", F.lit(None).cast("string"))
     out = with_user.unionByName(without)
     return out.withColumn("performed_by_user", F.coalesce(F.col("performed_by_user"), F.lit(SYSTEM_ACTOR)))
