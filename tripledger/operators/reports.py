@@ -226,6 +226,33 @@ def package_revenue_series(inv: DataFrame, start: DateLike = None, end: DateLike
     return totals.orderBy(F.desc("total_revenue"), "package_key").limit(k).select("package_key", "package_name", "total_revenue")
 
 
+def first_purchase_customers(inv: DataFrame) -> DataFrame:
+    """Customers counted once, in the calendar month of their first invoice (all time, all
+    statuses; emails compare case-insensitively without trailing spaces). The first month per
+    customer is a hash aggregate (min of a date); months are then counted."""
+    firsts = inv.groupBy(text_key(F.col("customer_email")).alias("email_key")).agg(
+        F.min(month_start(F.col("invoice_date"))).alias("m")
+    )
+    agg = firsts.groupBy("m").agg(F.count(F.lit(1)).alias("first_time_customers"))
+    return agg.orderBy("m").select(month_text(F.col("m")).alias("month"), "first_time_customers")
+
+
+def stale_pending_invoices(inv: DataFrame, as_of: DateLike = None, days: int = 30) -> DataFrame:
+    """Invoices still exactly 'pending' more than ``days`` days after their invoice date at
+    as_of, oldest first: candidates to mark overdue, since no due date is stored. The status
+    and date bounds reach the Parquet scan."""
+    day = resolve_as_of(as_of)
+    rows = inv.where((F.col("payment_status") == "pending") & (F.col("invoice_date") < F.date_sub(date_lit(day), days)))
+    return rows.select(
+        "invoice_id",
+        "invoice_number",
+        "customer_email",
+        "invoice_date",
+        F.datediff(date_lit(day), F.col("invoice_date")).alias("age_days"),
+        "total_amount",
+    ).orderBy(F.desc("age_days"), "invoice_id")
+
+
 __all__ = [
     "report_range",
     "financial_summary",
@@ -243,4 +270,6 @@ __all__ = [
     "top_customers",
     "customer_spend_series",
     "package_revenue_series",
+    "first_purchase_customers",
+    "stale_pending_invoices",
 ]

@@ -93,6 +93,16 @@ def package_revenue_series(spark: SparkSession, base: str, start: DateLike = Non
     return R.package_revenue_series(_inv(spark, base), start, end, as_of)
 
 
+def first_purchase_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers counted in the month of their first invoice."""
+    return R.first_purchase_customers(_inv(spark, base))
+
+
+def stale_pending_invoices(spark: SparkSession, base: str, as_of: DateLike = None, days: int = 30) -> DataFrame:
+    """Pending invoices older than the given number of days at as_of."""
+    return R.stale_pending_invoices(_inv(spark, base), as_of, days)
+
+
 def approx_new_customers(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct customers per month over all time."""
     return E.approx_new_customers(_inv(spark, base))
@@ -205,3 +215,16 @@ SELECT package_key, package_name, total_revenue FROM ({PACKAGE_PERFORMANCE_SQL})
 ORDER BY total_revenue DESC, package_key LIMIT 8
 """
 
+
+FIRST_PURCHASE_CUSTOMERS_SQL = """
+SELECT strftime(m, '%Y-%m') AS month, COUNT(*) AS first_time_customers FROM (
+  SELECT lower(rtrim(customer_email)) AS k, MIN(date_trunc('month', invoice_date)) AS m FROM invoice GROUP BY 1)
+GROUP BY m ORDER BY m
+"""
+
+STALE_PENDING_INVOICES_SQL = """
+SELECT invoice_id, invoice_number, customer_email, invoice_date,
+       CAST(DATE '2025-12-31' - invoice_date AS INTEGER) AS age_days, total_amount
+FROM invoice WHERE payment_status = 'pending' AND invoice_date < DATE '2025-12-31' - INTERVAL 30 DAY
+ORDER BY age_days DESC, invoice_id
+"""
