@@ -86,8 +86,11 @@ def short_date(c: Column) -> Column:
 
 
 def feed_time(c: Column) -> Column:
-    """'Mar 5, 09:07', the activity feed's time label."""
-    return F.date_format(c, "MMM d, HH:mm")
+    """'Mar 5, 09:07', the activity feed's time label. Built from the stored wall-clock fields
+    of a timestamp without time zone, so the session time zone cannot shift it."""
+    hour = F.lpad(F.hour(c).cast("string"), 2, "0")
+    minute = F.lpad(F.minute(c).cast("string"), 2, "0")
+    return F.concat(F.date_format(F.to_date(c), "MMM d"), F.lit(", "), hour, F.lit(":"), minute)
 
 
 # A real calendar date written exactly as yyyy-MM-dd.

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripledger.functions.dates import TimestampLike
+from tripledger.functions.dates import TimestampLike, feed_time
 from tripledger.functions.money import sum0
 from tripledger.operators import changes as C
 from tripledger.operators.audit import activity_class, classify_activity, with_actor_names
@@ -89,7 +89,7 @@ def start_audit_log_stream(
         F.to_date("performed_at").alias("event_day"),
         activity_class(F.col("action")).alias("activity_class"),
         F.coalesce(F.col("action_details"), F.lit("No details")).alias("details"),
-        F.date_format("performed_at", "MMM d, HH:mm").alias("time_label"),
+        feed_time(F.col("performed_at")).alias("time_label"),
         F.coalesce(F.col("_user"), F.lit("System")).alias("performed_by_user"),
     )
     writer = feed.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("event_day").option("path", out)
