@@ -237,6 +237,7 @@ def test_numbers_never_truncate_or_reuse(spark):
     assert (codes.a, codes.b) == ("INV-10000", "INV-0042")
     inv = inv_rows(spark, [(1, "a@example.com", "A", "P", 1, "paid", d("2025-01-10")), (3, "a@example.com", "A", "P", 1, "paid", d("2025-01-10"))])
     assert one(B.numbering_base(inv)).number_base == 3
+    assert one(B.numbering_base(inv, start="count")).number_base == 2
 
 
 def test_exact_totals(spark):

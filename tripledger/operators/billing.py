@@ -216,18 +216,23 @@ def draft_invoices(bk: DataFrame, settings: DataFrame, as_of: DateLike = None) -
     )
 
 
-def numbering_base(inv: DataFrame) -> DataFrame:
-    """One row: the largest invoice_id and the number N new invoice numbers continue from,
-    the greater of the row count and the largest trailing number in use, so a number is never
-    reused after a delete."""
+def numbering_base(inv: DataFrame, start: str = "safe") -> DataFrame:
+    """One row: the largest invoice_id and the number N new invoice numbers continue from.
+
+    With ``start="safe"`` (the default) N is the greater of the row count and the largest
+    trailing number in use, so a number is never reused after a delete. ``start="count"`` uses
+    the row count alone; after a delete that can hand out a number already in use, which the
+    integrity report then lists as a duplicate."""
+    count = F.count(F.lit(1)).cast("decimal(38,0)")
+    if start == "count":
+        base = count
+    elif start == "safe":
+        base = F.greatest(count, F.coalesce(F.max(trailing_number(F.col("invoice_number"))), F.lit(0).cast("decimal(38,0)")))
+    else:
+        raise ValueError(f"unknown numbering start {start!r}; expected 'safe' or 'count'")
     return inv.agg(
         F.coalesce(F.max("invoice_id"), F.lit(0).cast("bigint")).alias("max_invoice_id"),
-        F.greatest(
-            F.count(F.lit(1)).cast("decimal(38,0)"),
-            F.coalesce(F.max(trailing_number(F.col("invoice_number"))), F.lit(0).cast("decimal(38,0)")),
-        )
-        .cast("bigint")
-        .alias("number_base"),
+        base.cast("bigint").alias("number_base"),
     )
 
 
