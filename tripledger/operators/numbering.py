@@ -13,6 +13,7 @@ same numbers.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -24,17 +25,40 @@ MAX_RANGES = 4096
 
 
 def _cut_points(df: DataFrame, lead: str, rows_per_range: int, max_ranges: int, row_bound: int | None) -> list[float]:
-    """Cut points of the leading key that split df into ranges of about rows_per_range rows.
-    A row count comes first (skipped when the caller knows a bound); only when more than one
-    range is needed does a second small job compute the approximate quantiles, a list of at
-    most max_ranges - 1 numbers."""
+    """Quantiles of the leading key at the range boundaries (repeats kept: a value repeated c
+    times holds about c ranges' worth of rows). A row count comes first (skipped when the caller
+    knows a bound); only when more than one range is needed does a second small job compute the
+    approximate quantiles, a list of at most max_ranges - 1 numbers."""
     n = row_bound if row_bound is not None and row_bound <= rows_per_range else df.count()
     ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
     if ranges == 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
     q = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, max(10_000, 20 * ranges)).alias("q")).first()["q"]
-    return sorted({p for p in (q or []) if p is not None and not math.isnan(p)})
+    return [p for p in (q or []) if p is not None and not math.isnan(p)]
+
+
+def _hot_splits(df: DataFrame, order: list[str], quantiles: list[float]) -> dict[float, list[float]]:
+    """For each leading value that fills several ranges on its own, cut points of the second
+    order column among that value's rows, so its rows are spread over several tasks too."""
+    if len(order) < 2:
+        return {}
+    lead, second = order[0], order[1]
+    repeats = Counter(quantiles)
+    out = {}
+    for value, times in repeats.items():
+        if times < 2:
+            continue
+        probs = [i / (times + 1) for i in range(1, times + 1)]
+        q = (
+            df.where(F.col(lead).cast("double") == F.lit(value))
+            .agg(F.percentile_approx(F.col(second).cast("double"), probs, 10_000).alias("q"))
+            .first()["q"]
+        )
+        cuts = sorted({p for p in (q or []) if p is not None and not math.isnan(p)})
+        if cuts:
+            out[value] = cuts
+    return out
 
 
 def number_rows(
@@ -48,35 +72,50 @@ def number_rows(
 ) -> DataFrame:
     """Add column ``out`` = start + 1, start + 2, ... in the ascending order of ``order``.
 
-    ``order`` must be a total order (unique over the rows) whose first column is numeric; the
-    first column alone decides the range a row falls in, so ties stay together. Give a leading
-    column that is unique or nearly so (an id, a sequence number): all rows sharing one leading
-    value are numbered by the same task. ``row_bound``, an upper bound on the row count known to
-    the caller, saves the counting job when it proves that one range suffices."""
+    ``order`` must be a total order (unique over the rows) whose first column is numeric. The
+    first column decides the range a row falls in; a leading value that holds several ranges'
+    worth of rows on its own is split further by the second column (numeric as well), so no
+    single value ends up in one task. ``row_bound``, an upper bound on the row count known to the
+    caller, saves the counting job when it proves that one range suffices."""
     lead = order[0]
-    cuts = _cut_points(df, lead, rows_per_range, max_ranges, row_bound)
+    quantiles = _cut_points(df, lead, rows_per_range, max_ranges, row_bound)
     base = start if isinstance(start, Column) else F.lit(start)
     ordering = [F.col(c) for c in order]
-    if not cuts:
+    if not quantiles:
         # At most rows_per_range rows (the count above proved it): one task numbers them all.
         return df.withColumn(out, (base + F.row_number().over(Window.orderBy(*ordering))).cast("bigint"))
+    cuts = sorted(set(quantiles))
     splits = [-math.inf] + cuts + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_nr_key", outputCol="_nr_range", handleInvalid="keep")
-    ranged = bucketizer.transform(df.withColumn("_nr_key", F.col(lead).cast("double"))).drop("_nr_key")
-    counts = ranged.groupBy("_nr_range").agg(F.count(F.lit(1)).alias("_nr_count"))
-    # One row per range (at most max_ranges rows), so an unpartitioned running sum is cheap.
+    ranged = bucketizer.transform(df.withColumn("_nr_key", F.col(lead).cast("double")))
+    # Within the range that starts at a hot value: that value's rows are cut by the second
+    # column, and the range's other (larger) leading values come after all of them.
+    sub = F.lit(0)
+    for value, sub_cuts in _hot_splits(df, order, quantiles).items():
+        second = F.col(order[1]).cast("double")
+        position = sum((F.when(second >= F.lit(c), 1).otherwise(0) for c in sub_cuts), F.lit(0))
+        sub = (
+            F.when(F.col("_nr_key") == F.lit(value), position)
+            .when((F.col("_nr_range") == F.lit(float(cuts.index(value) + 1))), F.lit(len(sub_cuts) + 1))
+            .otherwise(sub)
+        )
+    ranged = ranged.withColumn("_nr_sub", sub).drop("_nr_key")
+    counts = ranged.groupBy("_nr_range", "_nr_sub").agg(F.count(F.lit(1)).alias("_nr_count"))
+    # One row per range (at most a few times max_ranges rows), so an unpartitioned running sum
+    # is cheap.
     offsets = counts.select(
         "_nr_range",
+        "_nr_sub",
         F.coalesce(
-            F.sum("_nr_count").over(Window.orderBy("_nr_range").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_nr_count").over(Window.orderBy("_nr_range", "_nr_sub").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_nr_offset"),
     )
-    within = Window.partitionBy("_nr_range").orderBy(*ordering)
-    numbered = ranged.join(F.broadcast(offsets), "_nr_range").withColumn(
+    within = Window.partitionBy("_nr_range", "_nr_sub").orderBy(*ordering)
+    numbered = ranged.join(F.broadcast(offsets), ["_nr_range", "_nr_sub"]).withColumn(
         out, (base + F.col("_nr_offset") + F.row_number().over(within)).cast("bigint")
     )
-    return numbered.drop("_nr_range", "_nr_offset")
+    return numbered.drop("_nr_range", "_nr_sub", "_nr_offset")
 
 
 def format_number_code(prefix: Column, n: Column) -> Column:
