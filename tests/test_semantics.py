@@ -317,3 +317,11 @@ def test_numbering_across_many_ranges_is_consecutive(spark):
     numbered = number_rows(df, ["k"], "n", start=100, rows_per_range=300)
     got = sorted((r.k, r.n) for r in numbered.collect())
     assert [n for _, n in got] == list(range(101, 5101))
+
+
+def test_newest_invoices_without_links_keep_null_dates(spark):
+    inv = inv_rows(spark, [(i, "a@example.com", "A", "P", 1, "paid", d("2025-11-10"), ts(f"2025-11-10 10:0{i}:00")) for i in range(1, 8)])
+    bk = spark.createDataFrame([(1, "a@example.com", 1, "P", d("2025-12-01"), d("2025-12-05"), "confirmed", NOW)], S.BOOKING)
+    rows = D.recent_invoices(inv, bk).collect()
+    assert [r.invoice_id for r in rows] == [7, 6, 5, 4, 3]
+    assert all(r.from_date is None and r.to_date is None for r in rows)
