@@ -188,3 +188,9 @@ def test_change_jobs_write_consistent_snapshots(spark, small_dir):
     settings = C.run_settings_changes(spark, small_dir)
     keys = [r.setting_key for r in spark.read.parquet(settings["settings"]).collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_chart_payloads_of_an_empty_range_are_empty_arrays(spark, small_dir):
+    rows = X.chart_payloads(scan_table(spark, small_dir, "invoice"), "1990-01-01", "1990-01-31").collect()
+    assert len(rows) == 5
+    assert all(r.labels == [] and r.data_values == [] for r in rows)
