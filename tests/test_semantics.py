@@ -325,3 +325,15 @@ def test_newest_invoices_without_links_keep_null_dates(spark):
     rows = D.recent_invoices(inv, bk).collect()
     assert [r.invoice_id for r in rows] == [7, 6, 5, 4, 3]
     assert all(r.from_date is None and r.to_date is None for r in rows)
+
+
+def test_settings_defaults_for_missing_null_and_empty_values(spark):
+    settings = spark.createDataFrame(
+        [(1, "currency", "USD", NOW), (2, "invoice_prefix", "", NOW)], S.SETTINGS
+    )
+    got = {r.setting_key: (r.setting_value, r.is_default) for r in B.effective_settings(settings).collect()}
+    assert got == {"currency": ("USD", False), "invoice_prefix": ("", False), "tax_rate": ("10", True)}
+    value = spark.range(1).select(B.billing_tax_rate(settings).alias("t"), B.invoice_prefix(settings).alias("p")).first()
+    assert (value.t, value.p) == (Decimal("10.00"), "")
+    odd = spark.createDataFrame([(1, "tax_rate", "abc", NOW)], S.SETTINGS)
+    assert spark.range(1).select(B.billing_tax_rate(odd).alias("t")).first().t == Decimal("0.00")
