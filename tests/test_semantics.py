@@ -337,3 +337,16 @@ def test_settings_defaults_for_missing_null_and_empty_values(spark):
     assert (value.t, value.p) == (Decimal("10.00"), "")
     odd = spark.createDataFrame([(1, "tax_rate", "abc", NOW)], S.SETTINGS)
     assert spark.range(1).select(B.billing_tax_rate(odd).alias("t")).first().t == Decimal("0.00")
+
+
+def test_keyword_rule_takes_the_first_listed_keyword(spark):
+    bk = spark.createDataFrame(
+        [
+            (1, "a@example.com", 3, "Japan & Thailand", d("2025-01-01"), d("2025-01-08"), None, NOW),
+            (2, "a@example.com", 1, "bali escape", d("2025-01-01"), d("2025-01-08"), None, NOW),
+            (3, "a@example.com", 8, "USA West Coast", d("2025-01-01"), d("2025-01-08"), None, NOW),
+        ],
+        S.BOOKING,
+    )
+    got = {r.booking_id: (r.derived_package_id, r.matches) for r in B.assign_package_ids(bk).collect()}
+    assert got == {1: (3, True), 2: (9, False), 3: (8, True)}
