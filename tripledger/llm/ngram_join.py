@@ -20,9 +20,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripledger.llm.components import connected_components
-from tripledger.llm.tables import lookup, saved
+from tripledger.llm.tables import fresh_name, lookup, saved
 from tripledger.llm.wordhash import SPACES, Words, hash_words, mix, ngram_hashes
 
 ROW_BITS = np.uint64(12)
@@ -154,8 +155,43 @@ def near_duplicates(
 
     A link inside an already connected group may go untested, since it can't change a group.
     """
-    similarity = Similarity(percent)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    return _grouped(texts, shingle, percent, parts, spare).select("doc_id", "n_shingles", "component_id")
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """docs with all their columns, but of each group of near duplicates only the document with the
+    smallest id; see ``near_duplicates``. Of rows that repeat an id and a text, one stays."""
+    texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    found = _grouped(texts, shingle, percent, 3, 1)
+    chosen = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    rows = found.groupBy("doc_id", "set_id").agg(F.first(chosen).alias("chosen"), F.count("*").alias("n"))
+    rows = saved(rows.where("not chosen or n > 1"), "repeated-texts")
+    identity, number, gone, again = (fresh_name(docs, c) for c in ("_set", "_id", "_gone", "_again"))
+    marks = lookup(rows.select(F.col("doc_id").alias(number), F.col("set_id").alias(identity), (~F.col("chosen")).alias(gone)))
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = hash_words(batch.column(text_column), SPACES)
+            ids = [_set_ids(words, *shingle_sets(words, shingle)).view(np.int64) for words in chunks]
+            if ids:
+                yield batch.append_column(again, pa.array(np.concatenate(ids)))
+
+    known = docs.mapInArrow(identify, StructType([*docs.schema.fields, StructField(again, LongType())]))
+    own_id = F.col(id_column).cast("long")
+    set_id = F.when(F.col(again) != 0, F.col(again)).otherwise(F.xxhash64(F.lit("empty"), own_id))
+    marked = known.join(marks, (set_id == F.col(identity)) & own_id.eqNullSafe(F.col(number)), "left")
+    once = marked.where(F.col(gone).isNull()).select(*docs.columns)
+    if rows.where("chosen").isEmpty():
+        return once
+    return once.unionByName(marked.where(~F.col(gone)).dropDuplicates([number, identity]).select(*docs.columns))
+
+
+def _grouped(texts: DataFrame, shingle: int, percent: int, parts: int, spare: int) -> DataFrame:
+    """near_duplicates with the id of each document's set."""
+    similarity = Similarity(percent)
     rows = saved(
         texts.mapInArrow(_each(shingle, _identify), "doc_id long, n_shingles long, set_id long"), "shingle-sets"
     ).withColumn("set_id", F.coalesce("set_id", F.xxhash64(F.lit("empty"), "doc_id")))
@@ -178,7 +214,7 @@ def near_duplicates(
     classes = classes.withColumn("group_id", F.coalesce("group_id", "set_id"))
     smallest = classes.groupBy("group_id").agg(F.min("class_id").alias("component_id"))
     labels = saved(classes.join(smallest, "group_id").select("set_id", "component_id"), "near-duplicate-groups")
-    return rows.join(labels, "set_id", "left").select("doc_id", "n_shingles", "component_id")
+    return rows.join(labels, "set_id", "left").select("doc_id", "n_shingles", "set_id", "component_id")
 
 
 def _each(shingle: int, emit: Callable) -> Callable:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +35,14 @@ def fresh_name(df: DataFrame, wish: str) -> str:
     """A column name that df doesn't have."""
     taken = {c.lower() for c in df.columns}
     return wish if wish.lower() not in taken else f"{wish}_{uuid.uuid4().hex}"
+
+
+def keep_texts(docs: DataFrame, text_column: str, judge: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of docs, with all their columns, for whose texts ``judge`` is true."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield batch.filter(pa.array(judge(batch.column(text_column))))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -25,7 +25,8 @@ CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1 << 12
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+EXACT_BYTES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BYTE_VALUES = EXACT_BYTES.copy()
 _BYTE_VALUES[ord("A") : ord("Z") + 1] = _BYTE_VALUES[ord("a") : ord("z") + 1]
 
 
@@ -70,9 +71,22 @@ class Words:
         return np.diff(self.offsets)
 
 
-def hash_words(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
-    """Hashes of the words of every text, in chunks of whole rows with about CHUNK_BYTES of
-    text (a longer text is a chunk of its own) and at most CHUNK_ROWS rows. A null text has no words."""
+class SpanHasher:
+    """Hashes of any spans of some bytes, from one running sum over all of them."""
+
+    def __init__(self, data: np.ndarray, byte_values: np.ndarray = _BYTE_VALUES) -> None:
+        up, self.down = _POWERS.upto(len(data))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(byte_values[data] * up, dtype=np.uint64, out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+
+
+def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The UTF-8 bytes of some consecutive texts at a time: first row, bytes, row bounds. A chunk
+    has about CHUNK_BYTES (a longer text is a chunk of its own) and at most CHUNK_ROWS rows. A
+    null text is empty."""
     texts = texts.cast(pa.large_binary()) if not pa.types.is_large_binary(texts.type) else texts
     if texts.null_count:
         texts = texts.fill_null(b"")
@@ -84,13 +98,19 @@ def hash_words(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
     while row < len(texts):
         stop = max(row + 1, int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, "right")) - 1)
         stop = min(stop, row + CHUNK_ROWS)
-        yield _hash_chunk(data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row], separators, row)
+        yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
 
 
-def _hash_chunk(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray, first_row: int) -> Words:
-    if not len(data):
-        return Words(first_row, np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64))
+def hash_words(texts: pa.Array, separators: np.ndarray) -> Iterator[Words]:
+    """Hashes of the words of every text, chunk by chunk. A null text has no words."""
+    for first_row, data, bounds in text_chunks(texts):
+        starts, ends = word_spans(data, bounds, separators)
+        yield Words(first_row, SpanHasher(data)(starts, ends), np.searchsorted(starts, bounds))
+
+
+def word_spans(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a chunk start and end."""
     inside = ~separators[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
@@ -100,12 +120,7 @@ def _hash_chunk(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray, fi
     opens[starts_of_rows] = inside[starts_of_rows]
     last_of_rows = starts_of_rows[1:] - 1
     closes[last_of_rows] = inside[last_of_rows]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    up, down = _POWERS.upto(len(data))
-    values = _BYTE_VALUES[data] * up
-    sums = np.cumsum(values, dtype=np.uint64)
-    hashes = mix((sums[ends] - sums[starts] + values[starts]) * down[starts])
-    return Words(first_row, hashes, np.searchsorted(starts, bounds))
+    return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
 def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -117,7 +132,3 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
             total += hashes[i : i + len(total)]
     return mix(total)
 
-
-def sequence_hash(hashes: np.ndarray) -> int:
-    """The hash of a whole word sequence, equal to its ngram_hashes of the same length."""
-    return int(ngram_hashes(hashes, len(hashes))[0])
