@@ -53,10 +53,10 @@ def scan_licenses(
     counts = _word_counts(spaced, sorted({w for n in notices.values() for w in n.split()}))
     joined = {name: _NoticeJoin(notice, containment, counts) for name, notice in notices.items()}
 
-    words = F.split("_spaced", " ")
     has = {phrase: F.contains(F.concat(F.lit(" "), "_spaced", F.lit(" ")), F.lit(f" {phrase} ")) for phrase in phrases}
-    any_phrase = reduce(Column.__or__, has.values())
-    places = F.when(any_phrase, F.concat(*(F.when(has[p], _places(words, p)).otherwise(_none("int")) for p in phrases)))
+    # A column of its own, since a lambda would split the text again for every word.
+    spaced = spaced.withColumn("_words", F.when(reduce(Column.__or__, has.values()), F.split("_spaced", " ")))
+    places = F.concat(*(F.when(has[p], _places(F.col("_words"), p)).otherwise(_none("int")) for p in phrases))
     rare = "|".join(sorted({w for j in joined.values() for w in j.prefix}))
     lines = F.when(
         F.col("_spaced").rlike(rf"(^| )({rare})( |$)"),
@@ -68,7 +68,7 @@ def scan_licenses(
         .otherwise(F.length("_spaced") - F.length(F.replace("_spaced", F.lit(" "), F.lit(""))) + 1)
         .cast("long")
         .alias("n_words"),
-        F.coalesce(places, _none("int")).alias("_places"),
+        places.alias("_places"),
         F.array_compact(F.array(*(F.when(has[p], F.lit(label)) for p, label in phrases.items()))).alias("_base"),
         F.coalesce(lines, _none("array<string>")).alias("_lines"),
     )
