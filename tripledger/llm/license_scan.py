@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases that name a license wherever their words stand side by side, and its label.
@@ -47,7 +46,8 @@ def scan_licenses(
     at least ``containment`` of the distinct words; ``score`` is the largest share of a notice
     found in a line, or 1 where a phrase stands. Columns of these names are replaced.
     """
-    text = F.translate(F.coalesce(F.col(text_column), F.lit("")), UPPER, LOWER)
+    # Of all other letters only the Kelvin sign would become a plain one, and no phrase has a k.
+    text = F.lower(F.coalesce(F.col(text_column), F.lit("")))
     kept = [c for c in docs.columns if c not in ADDED]
     spaced = docs.select(*kept, text.alias("_lower"), _words(text).alias("_spaced"))
     counts = _word_counts(spaced, sorted({w for n in notices.values() for w in n.split()}))

@@ -7,14 +7,16 @@ fills it closest to its capacity, and the counts of each length are traced back.
 
 from __future__ import annotations
 
-import os
+import json
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,22 +33,39 @@ SCHEMA = (
 )
 
 
+# How a byte-level BPE splits text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_level_encoding(tokenizer_file: str) -> tiktoken.Encoding:
+    """The byte-level BPE of a ``tokenizers`` file, whose ids are in the order of its merges, for the
+    faster encoder. Special tokens in a text are ordinary text.
+
+    The file writes every byte as a printable character: itself where it is one, else the next
+    free one from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(rest)}
+    with open(tokenizer_file, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"] for t in content.get("added_tokens", ())}
+    vocabulary = {t: i for t, i in content["model"]["vocab"].items() if t not in special}
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class WordEncoder:
     """Token ids of texts. Text is cut where white space follows a visible character, where no
     token of a byte-level BPE can lie; each distinct piece is encoded once and remembered."""
 
     def __init__(self, tokenizer_file: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.encoding = byte_level_encoding(tokenizer_file)
         self._clear()
 
     def _clear(self) -> None:
         self.known: dict[int, int] = {}
-        self.ids = [np.array([END_OF_DOCUMENT], np.uint32)]
-        self.held = 0
+        # All remembered ids in a row, and where each piece's start; piece 0 ends a document.
+        self.ids, self.starts, self.sizes = np.array([END_OF_DOCUMENT], np.uint32), np.array([0]), np.array([1])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each chunk of rows: its first row, all ids, and where each row's ids end. Every row
@@ -55,15 +74,11 @@ class WordEncoder:
             starts, pieces = self._pieces(data, bounds)
             rows_end = np.searchsorted(starts, bounds[1:])
             order = np.insert(pieces, rows_end, 0)
-            used, places = np.unique(order, return_inverse=True)
-            pool = [self.ids[i] for i in used]
-            sizes = np.array([len(p) for p in pool])
-            firsts = np.cumsum(sizes) - sizes
-            lengths = sizes[places]
+            lengths = self.sizes[order]
             ends = np.cumsum(lengths)
-            take = np.arange(ends[-1]) + np.repeat(firsts[places] - (ends - lengths), lengths)
-            yield first_row, np.concatenate(pool)[take], ends[rows_end + np.arange(len(rows_end))]
-            if self.held > CACHED_IDS:
+            take = np.arange(ends[-1]) + np.repeat(self.starts[order] - (ends - lengths), lengths)
+            yield first_row, self.ids[take], ends[rows_end + np.arange(len(rows_end))]
+            if len(self.ids) > CACHED_IDS:
                 self._clear()
 
     def _pieces(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,10 +97,13 @@ class WordEncoder:
         numbers = np.array([self.known.get(h, -1) for h in hashes.tolist()])
         new = np.flatnonzero(numbers < 0)
         texts = [data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
-        for i, encoded in zip(new.tolist(), self.tokenizer.encode_batch(texts, add_special_tokens=False)):
-            numbers[i] = self.known[int(hashes[i])] = len(self.ids)
-            self.ids.append(np.array(encoded.ids, np.uint32))
-            self.held += len(encoded.ids) + 20
+        encoded = [self.encoding.encode_ordinary(t) for t in texts]
+        numbers[new] = np.arange(len(new)) + len(self.sizes)
+        self.known.update(zip(hashes[new].tolist(), numbers[new].tolist()))
+        sizes = np.array([len(e) for e in encoded], np.int64)
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, sizes.sum()))
         return starts, numbers[places]
 
 
@@ -104,14 +122,19 @@ def fullest_choice(counts: dict[int, int], capacity: int) -> dict[int, int]:
     ``counts`` holds how many there are of each length. Bit s of the bitset says that s is a
     reachable sum; each step adds some copies of one length, and is undone while tracing back."""
     reachable, steps = 1, []
-    limit = (1 << (capacity + 1)) - 1
-    for length in sorted(counts, reverse=True):
+    limit, full = (1 << (capacity + 1)) - 1, 1 << capacity
+    lengths = sorted(n for n in counts if n <= capacity)
+    # Long and short ones in turn, which soon fill a sequence wholly.
+    for i in range(len(lengths)):
+        length = lengths[i // 2] if i % 2 else lengths[-1 - i // 2]
         left, copies = min(counts[length], capacity // length), 1
-        while left and not reachable >> capacity & 1:
+        while left and not reachable & full:
             copies = min(copies, left)
             steps.append((reachable, length, copies))
             reachable |= reachable << length * copies & limit
             left, copies = left - copies, copies * 2
+        if reachable & full:
+            break
     total, taken = reachable.bit_length() - 1, defaultdict(int)
     for before, length, copies in reversed(steps):
         if not before >> total & 1:
@@ -126,7 +149,8 @@ class _Packer:
     def __init__(self, capacity: int, first_sequence: int) -> None:
         self.capacity, self.sequence = capacity, first_sequence
         self.rests: dict[int, list[Piece]] = defaultdict(list)
-        self.waiting = 0
+        self.counts: dict[int, int] = {}
+        self.waiting = self.waiting_ids = 0
         self.rows: list[tuple] = []
 
     def add(self, piece: Piece) -> None:
@@ -137,8 +161,11 @@ class _Packer:
             self._wait(piece._replace(start=piece.start + whole, ids=piece.ids[whole:].copy()))
 
     def _wait(self, piece: Piece) -> None:
-        self.rests[len(piece.ids)].append(piece)
+        length = len(piece.ids)
+        self.rests[length].append(piece)
+        self.counts[length] = len(self.rests[length])
         self.waiting += 1
+        self.waiting_ids += length
 
     def _fill(self, pieces: list[Piece]) -> None:
         offset, total = 0, sum(len(p.ids) for p in pieces)
@@ -150,9 +177,11 @@ class _Packer:
 
     def _take(self, length: int) -> Piece:
         piece = self.rests[length].pop()
-        if not self.rests[length]:
-            del self.rests[length]
+        self.counts[length] -= 1
+        if not self.counts[length]:
+            del self.rests[length], self.counts[length]
         self.waiting -= 1
+        self.waiting_ids -= length
         return piece
 
     def pack(self, keep: int) -> None:
@@ -160,11 +189,9 @@ class _Packer:
         takes the first part of one more; what is left at the very end goes into sequences whose
         lengths are powers of two, which need no padding."""
         while self.waiting > keep:
-            counts = {length: len(pieces) for length, pieces in self.rests.items()}
-            room = self.capacity
-            if sum(n * c for n, c in counts.items()) < room:
-                room = 1 << sum(n * c for n, c in counts.items()).bit_length() - 1
-            chosen = [self._take(n) for n, copies in fullest_choice(counts, room).items() for _ in range(copies)]
+            few = self.waiting_ids < self.capacity
+            room = 1 << self.waiting_ids.bit_length() - 1 if few else self.capacity
+            chosen = [self._take(n) for n, copies in fullest_choice(self.counts, room).items() for _ in range(copies)]
             gap = room - sum(len(p.ids) for p in chosen)
             if gap:
                 longest = self._take(max(self.rests))
