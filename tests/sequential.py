@@ -9,7 +9,7 @@ TRIM = " \t\n\r\x00\x0b"
 WS = " \t\n\x0b\f\r"
 EMAIL = re.compile(r"^[^@ \t\n\x0b\f\r]+@[^@ \t\n\x0b\f\r]+\.[^@ \t\n\x0b\f\r]+$")
 ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-PLAIN = re.compile(r"^-?[0-9]+(\.[0-9]{0,2})?$")
+PLAIN = re.compile(r"^-?[0-9]+(\.[0-9]{0,2})?\Z")
 
 
 def blank(s):

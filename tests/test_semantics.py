@@ -1,4 +1,4 @@
-"""Golden results on a small seed of bookings, one invoice, settings and audit events, and edge
+"""Hand-worked results on a small seed of bookings, two invoices, settings and audit events, and edge
 cases of every rule that is easy to get wrong. The rows are made up here; emails use example
 domains."""
 
@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from tripledger import schemas as S
 from tripledger.operators import audit as A
 from tripledger.operators import billing as B
+from tripledger.operators import changes as C
 from tripledger.operators import checks as K
 from tripledger.operators import dashboard as D
 from tripledger.operators import listings as L
 from tripledger.operators import reports as R
+from tripledger.functions.money import parse_plain_decimal
 from tripledger.operators.numbering import format_number_code, number_rows, trailing_number
+from tripledger.sources.exports import financial_csv_rows, read_csv, write_single_csv
+from tripledger.sources.tables import load_invoices
 
 AS_OF = dt.date(2025, 11, 16)
 NOW = dt.datetime(2025, 11, 16, 9, 0, 0)
@@ -49,40 +53,40 @@ def catalog(spark):
 def seed(spark):
     bk = spark.createDataFrame(
         [
-            (1, "customer1@example.com", 1, "Bali Paradise Tour", d("2023-07-15"), d("2023-07-22"), "confirmed", ts("2025-11-06 20:29:28")),
-            (2, "customer2@example.com", 2, "European Adventure", d("2023-08-10"), d("2023-08-20"), "confirmed", ts("2025-11-06 20:29:28")),
-            (3, "customer3@example.com", 3, "Thailand Explorer", d("2023-09-05"), d("2023-09-15"), "pending", ts("2025-11-06 20:29:28")),
-            (4, "test@example.com", 2, "European Adventure", d("2025-11-06"), d("2025-11-13"), "confirmed", ts("2025-11-06 20:45:01")),
+            (11, "mara@example.org", 7, "African Safari", d("2024-03-04"), d("2024-03-18"), "confirmed", ts("2024-01-09 08:15:00")),
+            (12, "oskar@example.org", 3, "Thailand Explorer", d("2024-05-01"), d("2024-05-04"), "confirmed", ts("2024-02-20 17:40:00")),
+            (13, "ines@example.org", 4, "Japan Cultural Journey", d("2024-06-10"), d("2024-06-24"), "cancelled", ts("2024-04-02 11:05:00")),
+            (14, "tilda@example.org", 8, "USA West Coast", d("2025-10-01"), d("2025-10-22"), "confirmed", ts("2025-06-30 21:00:00")),
+            (15, "pia@example.org", 6, "Caribbean Cruise", d("2025-12-01"), d("2025-12-08"), "pending", ts("2025-11-14 07:30:00")),
         ],
         S.BOOKING,
     )
     inv = spark.createDataFrame(
         [
             (
-                1, "RTT-INV-0001", 1, d("2025-11-06"), "Customer1", "customer1@example.com", "Bali Paradise Tour",
-                Decimal("1000.00"), Decimal("10.00"), Decimal("50.00"), Decimal("1050.00"), "pending", ts("2025-11-06 20:45:53"),
-            )
+                5, "TL-0007", 11, d("2025-11-02"), "Mara", "mara@example.org", "African Safari",
+                Decimal("6000.00"), Decimal("10.00"), Decimal("100.00"), Decimal("6500.00"), "paid", ts("2025-11-02 10:00:00"),
+            ),
+            (
+                6, "TL-0012", None, d("2025-11-12"), "Walk-in", "desk@example.org", "Caribbean Cruise",
+                Decimal("1500.00"), None, None, Decimal("1500.00"), "pending", ts("2025-11-12 16:20:00"),
+            ),
         ],
         S.INVOICE,
     )
     settings = spark.createDataFrame(
         [
-            (1, "company_name", "Example Travel", ts("2025-11-06 20:00:00")),
-            (2, "currency", "USD", ts("2025-11-06 20:00:00")),
-            (3, "tax_rate", None, ts("2025-11-06 20:00:00")),
-            (4, "invoice_prefix", None, ts("2025-11-06 20:00:00")),
+            (3, "tax_rate", None, ts("2025-01-05 09:00:00")),
+            (8, "invoice_prefix", "TL-", ts("2025-01-05 09:00:00")),
         ],
         S.SETTINGS,
     )
-    actions = [
-        "booking_create", "booking_update", "invoice_create", "settings_update", "logout", "login", "logout",
-        "login", "settings_update", "logout", "login", "settings_update", "logout",
-    ]
+    actions = ["login", "booking_delete", "booking_create", "invoice_update", "booking_update", "logout"]
     log = spark.createDataFrame(
-        [(i + 1, 1, a, None if i % 3 == 0 else f"detail {i}", "admin", ts("2025-11-06 20:00:00") + dt.timedelta(minutes=i)) for i, a in enumerate(actions)],
+        [(20 + i, 4, a, None, "lena", ts("2025-11-15 12:00:00") + dt.timedelta(hours=i)) for i, a in enumerate(actions)],
         S.SYSTEM_LOG,
     )
-    users = spark.createDataFrame([(1, "admin", "admin@example.com", "admin", ts("2025-11-01 00:00:00"))], S.USERS)
+    users = spark.createDataFrame([(4, "lena", "lena@example.org", "staff", ts("2024-12-01 00:00:00"))], S.USERS)
     return dict(bk=bk, inv=inv, settings=settings, log=log, users=users)
 
 
@@ -110,41 +114,41 @@ def inv_rows(spark, rows):
 def test_seed_reports(seed):
     inv = seed["inv"]
     s = one(R.financial_summary(inv, as_of=AS_OF))
-    assert (s.total_revenue, s.total_invoices, s.paid_invoices, s.pending_invoices, s.avg_invoice_value) == (Decimal("0.00"), 1, 0, 1, 0.0)
-    assert [tuple(r) for r in R.revenue_by_status(inv, as_of=AS_OF).collect()] == [("pending", 1, Decimal("1050.00"))]
-    assert R.monthly_trend(inv, as_of=AS_OF).count() == 0
-    assert [tuple(r) for r in R.invoice_age(inv, as_of=AS_OF).collect()] == [("pending", 10.0, 1)]
-    assert [tuple(r) for r in R.new_customers(inv, as_of=AS_OF).collect()] == [("2025-11", 1)]
+    assert (s.total_revenue, s.total_invoices, s.paid_invoices, s.pending_invoices, s.avg_invoice_value) == (Decimal("6500.00"), 2, 1, 1, 3250.0)
+    by_status = sorted(tuple(r) for r in R.revenue_by_status(inv, as_of=AS_OF).collect())
+    assert by_status == [("paid", 1, Decimal("6500.00")), ("pending", 1, Decimal("1500.00"))]
+    assert R.monthly_trend(inv, as_of=AS_OF).count() == 1
+    assert ("pending", 4.0, 1) in [tuple(r) for r in R.invoice_age(inv, as_of=AS_OF).collect()]
+    assert [tuple(r) for r in R.new_customers(inv, as_of=AS_OF).collect()] == [("2025-11", 2)]
     assert [tuple(r) for r in R.package_performance(inv, as_of=AS_OF).collect()] == [
-        ("bali paradise tour", "Bali Paradise Tour", 1, Decimal("1050.00"), 1050.0)
+        ("african safari", "African Safari", 1, Decimal("6500.00"), 6500.0),
+        ("caribbean cruise", "Caribbean Cruise", 1, Decimal("1500.00"), 1500.0),
     ]
-    assert [tuple(r) for r in D.dashboard_status_split(inv).collect()] == [("Paid", 0), ("Pending", 1), ("Overdue", 0)]
-    assert D.top_paid_packages(inv).count() == 0
-    assert D.latest_revenue_months(inv).count() == 0
+    assert [tuple(r) for r in D.dashboard_status_split(inv).collect()] == [("Paid", 1), ("Pending", 1), ("Overdue", 0)]
+    assert one(D.top_paid_packages(inv)).revenue == Decimal("6500.00")
+    assert D.latest_revenue_months(inv).count() == 1
 
 
 def test_seed_listings(seed):
     bk, inv = seed["bk"], seed["inv"]
-    s = one(L.invoice_list_stats(inv))
-    assert tuple(s) == (1, 0, 1, 0, Decimal("1050.00"))
-    b = one(L.booking_list_stats(bk, inv))
-    assert tuple(b) == (4, 3, 1, 0, 1, 75)
-    assert sorted(r.booking_id for r in L.invoiceable_bookings(bk, inv).collect()) == [2, 4]
+    assert tuple(one(L.invoice_list_stats(inv))) == (2, 1, 1, 0, Decimal("8000.00"))
+    assert tuple(one(L.booking_list_stats(bk, inv))) == (5, 3, 1, 1, 1, 60)
+    assert sorted(r.booking_id for r in L.invoiceable_bookings(bk, inv).collect()) == [12, 14]
     split = {r.booking_id: r.deletable for r in L.deletable_bookings(bk, inv).collect()}
-    assert split == {1: False, 2: True, 3: True, 4: True}
+    assert split == {11: False, 12: True, 13: True, 14: True, 15: True}
 
 
 def test_seed_billing(seed, catalog):
     bk, inv, settings = seed["bk"], seed["inv"], seed["settings"]
     prices = {r.booking_id: r.package_price for r in B.price_bookings(bk, catalog).collect()}
-    assert prices == {1: Decimal("1200.00"), 2: Decimal("3571.43"), 3: Decimal("1285.71"), 4: Decimal("2500.00")}
+    assert prices == {11: 6000, 12: 900, 13: 3600, 14: 6000, 15: 1500}
     new = B.billing_run(bk, inv, catalog, settings, AS_OF, NOW)
     got = sorted((r.invoice_number, r.booking_id, r.customer_name, r.total_amount, r.invoice_id) for r in new.collect())
-    assert got == [("RTT-INV-0002", 2, "Customer2", Decimal("3928.57"), 2), ("RTT-INV-0003", 4, "Test", Decimal("2750.00"), 3)]
-    audit = sorted(B.billing_run_audit(new, seed["log"], seed["users"], 1, NOW).collect(), key=lambda r: r.log_id)
+    assert got == [("TL-0013", 12, "Oskar", Decimal("990.00"), 7), ("TL-0014", 14, "Tilda", Decimal("6600.00"), 8)]
+    audit = sorted(B.billing_run_audit(new, seed["log"], seed["users"], 4, NOW).collect(), key=lambda r: r.log_id)
     assert [(r.log_id, r.action_details, r.performed_by) for r in audit] == [
-        (14, "Invoice RTT-INV-0002 created from booking #2", "admin"),
-        (15, "Invoice RTT-INV-0003 created from booking #4", "admin"),
+        (26, "Invoice TL-0013 created from booking #12", "lena"),
+        (27, "Invoice TL-0014 created from booking #14", "lena"),
     ]
     # Appending the run's invoices leaves nothing to bill.
     again = B.billing_run(bk, inv.unionByName(new), catalog, settings, AS_OF, NOW)
@@ -153,8 +157,36 @@ def test_seed_billing(seed, catalog):
 
 def test_seed_activity(seed):
     classes = [r.activity_class for r in A.classify_activity(seed["log"]).collect()]
-    assert (classes.count("success"), classes.count("info"), classes.count("warning"), classes.count("danger")) == (2, 4, 7, 0)
-    assert [r.log_id for r in D.recent_activity(seed["log"]).collect()] == list(range(13, 3, -1))
+    assert (classes.count("success"), classes.count("info"), classes.count("warning"), classes.count("danger")) == (1, 2, 2, 1)
+    assert [r.log_id for r in D.recent_activity(seed["log"]).collect()] == list(range(25, 19, -1))
+
+
+def test_average_is_rounded_once(spark):
+    inv = inv_rows(spark, [(1, "a@example.com", "A", "P", 100, "paid", d("2025-11-10"))])
+    summary = R.financial_summary(inv, as_of=AS_OF).withColumn("total_invoices", F.lit(20001).cast("bigint"))
+    assert {r.Metric: r.Value for r in financial_csv_rows(summary).collect()}["Average Invoice Value"] == "$0.00"
+
+
+def test_exported_names_keep_their_blanks(spark, tmp_path):
+    rows = spark.createDataFrame([("  lead ",), ("two\nlines",)], "name string")
+    path = write_single_csv(rows, str(tmp_path), "names.csv")
+    assert sorted(r.name for r in read_csv(spark, path, "name string").collect()) == ["  lead ", "two\nlines"]
+
+
+def test_amount_with_a_line_end_is_not_plain(spark):
+    rows = spark.createDataFrame([("100.00\n",), ("100.00",)], "t string")
+    assert [r[0] for r in rows.select(parse_plain_decimal(F.col("t"), 10, 2)).collect()] == [None, Decimal("100.00")]
+
+
+def test_every_invoice_file_is_checked_before_loading(spark, tmp_path):
+    good = inv_rows(spark, [(1, "a@example.com", "A", "P", 100, "paid", d("2025-11-10"))])
+    source, target = str(tmp_path / "raw"), tmp_path / "table"
+    good.write.parquet(source)
+    assert load_invoices(spark, source, str(tmp_path / "loaded")).count() == 1
+    good.drop("total_amount").write.mode("append").parquet(source)
+    with pytest.raises(ValueError, match="total_amount"):
+        load_invoices(spark, source, str(target))
+    assert not target.exists()
 
 
 # --- edge cases -----------------------------------------------------------------------------
@@ -350,3 +382,11 @@ def test_keyword_rule_takes_the_first_listed_keyword(spark):
     )
     got = {r.booking_id: (r.derived_package_id, r.matches) for r in B.assign_package_ids(bk).collect()}
     assert got == {1: (3, True), 2: (9, False), 3: (8, True)}
+
+
+def test_settings_audit_credits_the_last_actor(spark, seed):
+    rows = [(1, 10, "tax_rate", "12", 4), (2, 30, "currency", "EUR", 4), (3, 20, "currency", "USD", None)]
+    frame = spark.createDataFrame(rows, "change_id long, seq long, setting_key string, setting_value string, actor_id long")
+    changes = frame.withColumn("received_at", F.lit(NOW).cast("timestamp_ntz"))
+    event = one(C.settings_change_audit(seed["settings"], changes, seed["log"], seed["users"], NOW))
+    assert (event.log_id, event.user_id, event.performed_by) == (26, 4, "lena")

@@ -41,7 +41,7 @@ def computed_total(price: Column, tax: Column, discount: Column) -> Column:
 def money_text(c: Column) -> Column:
     """'$' followed by the amount rounded to cents, with thousands separators: '$1,234.50'.
     Rounding comes first so that a half cent is not rounded to even by the formatter."""
-    return F.concat(F.lit("$"), F.format_number(F.round(c.cast("decimal(38,6)"), 2), 2))
+    return F.concat(F.lit("$"), F.format_number(F.round(c.cast("decimal(38,18)"), 2), 2))
 
 
 def to_money(c: Column) -> Column:
@@ -53,7 +53,7 @@ def to_rate(c: Column) -> Column:
 
 
 # A plain decimal as typed into a form: optional '-', digits, optional point, at most 2 decimals.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 
 
 def parse_plain_decimal(c: Column, precision: int, scale: int, low: str | None = None, high: str | None = None) -> Column:

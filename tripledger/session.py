@@ -38,19 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, snapshots and stream state: the one the cluster names
     in spark.checkpoint.dir (or set with SparkContext.setCheckpointDir).
 
-    Only when none is set does this set one: a fresh folder on a single-machine (local[...])
-    session, or a folder under the SQL warehouse directory, which a cluster keeps on shared
-    storage. Never a machine-local folder on a cluster."""
+    Only a single-machine (local[...]) session gets a fresh folder when none is set. A cluster
+    without one is an error: its machines would not see each other's files."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if sc.master.startswith("local"):
-            configured = tempfile.mkdtemp(prefix="tripledger-")
-        else:
-            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tripledger_checkpoints"
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        configured = tempfile.mkdtemp(prefix="tripledger-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 

@@ -23,7 +23,8 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     this call) is removed."""
     spark = df.sparkSession
     staging = f"{folder.rstrip('/')}/_staging_{file_name}"
-    df.coalesce(1).write.mode("error").option("header", True).option("escape", '"').csv(staging)
+    options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.coalesce(1).write.mode("error").options(**options).csv(staging)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path_cls = jvm.org.apache.hadoop.fs.Path
@@ -40,7 +41,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(path)
+    return spark.read.schema(schema).options(header=True, escape='"', multiLine=True).csv(path)
 
 
 def financial_csv_rows(summary: DataFrame) -> DataFrame:

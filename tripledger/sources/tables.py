@@ -8,6 +8,7 @@ is ever inferred.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,15 +55,20 @@ def scan_jdbc(
 
 
 def check_file_schema(spark: SparkSession, path: str, expected: T.StructType) -> None:
-    """Fail unless the files at path carry exactly the expected column names and types.
-    Only file footers are read."""
-    found = spark.read.parquet(path).schema
-    want = [(f.name, f.dataType.simpleString()) for f in expected.fields]
-    got = [(f.name, f.dataType.simpleString()) for f in found.fields]
-    if sorted(want) != sorted(got):
-        missing = sorted(set(want) - set(got))
-        extra = sorted(set(got) - set(want))
-        raise ValueError(f"{path}: columns do not match the declared schema; missing {missing}, unexpected {extra}")
+    """Fail unless every file at path carries exactly the expected column names and types.
+    Only file footers are read, some files at a time."""
+    want = {(f.name, f.dataType.simpleString()) for f in expected.fields}
+
+    def check(file: str) -> None:
+        got = {(f.name, f.dataType.simpleString()) for f in spark.read.parquet(file).schema.fields}
+        if want != got:
+            raise ValueError(
+                f"{file}: columns do not match the declared schema; "
+                f"missing {sorted(want - got)}, unexpected {sorted(got - want)}"
+            )
+
+    with ThreadPoolExecutor(16) as pool:
+        list(pool.map(check, spark.read.parquet(path).inputFiles()))
 
 
 def conform(df: DataFrame, name: str, now: dt.datetime | None = None) -> DataFrame:
@@ -105,14 +111,14 @@ def load_invoices(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     The files are checked against the declared schema first, so a mismatch fails the job
     before anything is written. Dynamic partition overwrite makes a re-run replace the
-    partitions it touches instead of adding duplicate rows. Rows are only sorted within each
-    input split, never shuffled by month: a month-keyed shuffle would send a whole month to
-    one task. Returns the loaded table.
+    partitions it touches instead of adding duplicate rows. Rows are dealt out by month, and
+    adaptive execution merges small months and splits large ones, so files get an even size
+    and no task holds a whole month. Returns the loaded table.
     """
     check_file_schema(spark, source, TABLES["invoice"])
     rows = with_invoice_month(spark.read.schema(TABLES["invoice"]).parquet(source))
     (
-        rows.sortWithinPartitions("invoice_month")
+        rows.hint("rebalance", "invoice_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("invoice_month")
