@@ -98,12 +98,19 @@ def test_random_batches_with_a_hot_key(spark, seed):
 def test_numbering_splits_a_hot_leading_key(spark):
     from pyspark.sql import functions as F
 
-    from tripledger.operators.numbering import _cut_points, _hot_splits, number_rows
+    from tripledger.operators.numbering import in_order, number_positions, number_rows
 
     # A third of the rows share one leading key; the second column breaks the ties.
     df = spark.range(0, 3000).select(F.when(F.col("id") % 3 == 0, F.lit(500)).otherwise(F.col("id")).alias("k"), F.col("id").alias("t"))
-    got = sorted((r.k, r.t, r.n) for r in number_rows(df, ["k", "t"], "n", rows_per_range=200).collect())
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        got = sorted((r.k, r.t, r.n) for r in number_rows(df, ["k", "t"], "n").collect())
+        rows = in_order(df, ["k", "t"], "p")
+    finally:
+        spark.conf.set(merging, "true")
     assert [n for _, _, n in got] == list(range(1, 3001))
-    quantiles = _cut_points(df, "k", 200, 4096, None)
-    splits = _hot_splits(df, ["k", "t"], quantiles)
-    assert 500.0 in splits and len(splits[500.0]) >= 3
+    tasks = F.count_distinct(F.shiftright("p", 33))
+    assert rows.agg(tasks).first()[0] > 2 and rows.where("k = 500").agg(tasks).first()[0] > 1
+    even = sorted((r.k, r.t, r.n) for r in number_positions(rows.where("t % 2 = 0"), "p", "n", 10).collect())
+    assert [n for _, _, n in even] == list(range(11, 1511))

@@ -163,12 +163,9 @@ def test_billing_run_job_appends_once(spark, small_dir):
     from tripledger.operators import billing as BO
 
     paths = B.run_billing(spark, small_dir, as_of="2025-12-31", now="2025-12-31 12:00:00")
-    inv = spark.read.parquet(paths["invoice"])
-    log = spark.read.parquet(paths["system_log"])
-    before = scan_table(spark, small_dir, "invoice").count()
-    added = inv.count() - before
-    assert added > 0
-    assert log.count() - scan_table(spark, small_dir, "system_log").count() == added
+    new = spark.read.parquet(paths["new_invoices"])
+    inv = scan_table(spark, small_dir, "invoice").unionByName(new)
+    assert spark.read.parquet(paths["new_events"]).count() == new.count() > 0
     assert inv.select("invoice_id").distinct().count() == inv.count()
     assert inv.select(F.lower(F.rtrim("invoice_number"))).distinct().count() == inv.count()
     again = BO.billing_run(
@@ -180,7 +177,7 @@ def test_billing_run_job_appends_once(spark, small_dir):
 def test_change_jobs_write_consistent_snapshots(spark, small_dir):
     booking = C.run_booking_changes(spark, small_dir)
     rejects = spark.read.parquet(booking["rejects"])
-    audit_added = spark.read.parquet(booking["system_log"]).count() - scan_table(spark, small_dir, "system_log").count()
+    audit_added = spark.read.parquet(booking["new_events"]).count()
     changes = scan_table(spark, small_dir, "booking_changes").dropDuplicates(["change_id"])
     assert audit_added + rejects.count() == changes.count()
     invoice = C.run_invoice_changes(spark, small_dir)

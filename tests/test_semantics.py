@@ -346,7 +346,7 @@ def test_user_conflicts_skip_own_row(spark):
 
 def test_numbering_across_many_ranges_is_consecutive(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"), F.col("id").alias("v"))
-    numbered = number_rows(df, ["k"], "n", start=100, rows_per_range=300)
+    numbered = number_rows(df, ["k"], "n", start=100)
     got = sorted((r.k, r.n) for r in numbered.collect())
     assert [n for _, n in got] == list(range(101, 5101))
 

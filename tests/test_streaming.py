@@ -1,6 +1,7 @@
 """Streams restarted after every arrival must end where a batch job over all input ends: nothing
 lost, nothing counted twice."""
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from tests.helpers import spark_rows
 from tripledger.operators import audit as A
 from tripledger.operators import changes as C
-from tripledger.schemas import BOOKING
+from tripledger.schemas import BOOKING, BOOKING_CHANGES, INVOICE, SYSTEM_LOG, USERS
 from tripledger.sources.tables import scan_table, table_path
 from tripledger.streaming import feeds
 
 PARTS = 3
+DAY = dt.datetime(2025, 1, 1)
 
 
 def arrive(df, column, part, source, scratch):
@@ -85,6 +87,32 @@ def test_booking_change_stream_ends_like_one_batch(spark, small_dir, scratch):
         feeds.start_booking_change_stream(
             spark, src, table_path(small_dir, "booking"), inv, table_path(small_dir, "system_log"), users, out, ck
         )
-    got = feeds.latest_snapshot(spark, out, "booking", BOOKING)
+    got = feeds.current_bookings(spark, table_path(small_dir, "booking"), out)
     want = C.apply_booking_changes(bk, inv, changes, log, users).table
     assert Counter(spark_rows(got)) == Counter(spark_rows(want))
+
+
+def test_repeated_changes_and_deleted_ids_are_not_used_again(spark, scratch):
+    """Change lines made up for this test: a create that arrives twice, a delete, and another create."""
+    bk = spark.createDataFrame([(1000, "a@example.com", 1, "P", DAY.date(), DAY.date(), None, DAY)], BOOKING)
+    bk.write.parquet(f"{scratch}/booking")
+    spark.createDataFrame([], SYSTEM_LOG).write.parquet(f"{scratch}/log")
+    create = {"package_id": "1", "package_name": "P", "from_date": "2025-01-01", "to_date": "2025-01-08", "op": "create"}
+    posted = {"received_at": DAY}
+    arrivals = [
+        {"change_id": 1, "seq": 1, "user_email": "b@example.com", **create},
+        {"change_id": 1, "seq": 1, "user_email": "b@example.com", **create},
+        {"change_id": 2, "seq": 2, "op": "delete", "booking_id": 1001},
+        {"change_id": 3, "seq": 3, "user_email": "c@example.com", **create},
+    ]
+    for change in arrivals:
+        row = [tuple({**posted, **change}.get(f.name) for f in BOOKING_CHANGES.fields)]
+        spark.createDataFrame(row, BOOKING_CHANGES).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+        feeds.start_booking_change_stream(
+            spark, f"{scratch}/src", f"{scratch}/booking", spark.createDataFrame([], INVOICE), f"{scratch}/log",
+            spark.createDataFrame([], USERS), f"{scratch}/out", f"{scratch}/ck",
+        )
+    got = feeds.current_bookings(spark, f"{scratch}/booking", f"{scratch}/out").collect()
+    assert sorted((r.booking_id, r.user_email) for r in got) == [(1000, "a@example.com"), (1002, "c@example.com")]
+    events = spark.read.parquet(f"{scratch}/out/new_events").collect()
+    assert sorted(r.log_id for r in events) == [1, 2, 3]

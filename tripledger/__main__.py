@@ -15,11 +15,11 @@ import inspect
 import json
 import sys
 
-from tripledger.plans import billing, bundles, changes, checks, dashboard, listings, reports
+from tripledger.plans import accounts, billing, bundles, changes, checks, dashboard, listings, reports
 from tripledger.session import local_session
 
 JOBS = {}
-for module in (reports, dashboard, listings, billing, changes, checks, bundles):
+for module in (reports, dashboard, listings, billing, changes, checks, bundles, accounts):
     for name, fn in inspect.getmembers(module, inspect.isfunction):
         params = list(inspect.signature(fn).parameters)
         if fn.__module__ == module.__name__ and params[:2] == ["spark", "base"] and not name.startswith("_"):

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripledger.schemas import MONEY, RATE, SUM_MONEY
+from tripledger.schemas import SUM_MONEY
 
 
 def dec(value: str | int, precision: int = 10, scale: int = 2) -> Column:
@@ -17,10 +17,6 @@ def dec(value: str | int, precision: int = 10, scale: int = 2) -> Column:
     return F.lit(str(value)).cast(f"decimal({precision},{scale})")
 
 
-def zero_money() -> Column:
-    return dec("0.00")
-
-
 def sum0(c: Column) -> Column:
     """Sum of a money column as decimal(20,2); 0 when there is nothing to add."""
     return F.coalesce(F.sum(c), dec("0", 20, 2)).cast(SUM_MONEY)
@@ -44,14 +40,6 @@ def money_text(c: Column) -> Column:
     return F.concat(F.lit("$"), F.format_number(F.round(c.cast("decimal(38,18)"), 2), 2))
 
 
-def to_money(c: Column) -> Column:
-    return c.cast(MONEY)
-
-
-def to_rate(c: Column) -> Column:
-    return c.cast(RATE)
-
-
 # A plain decimal as typed into a form: optional '-', digits, optional point, at most 2 decimals.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 

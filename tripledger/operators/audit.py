@@ -1,13 +1,11 @@
-"""The audit trail: activity-feed classification, generic audit events for applied changes and
-the per-day activity counts."""
+"""The audit trail: activity-feed classification and the per-day activity counts."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripledger.functions.dates import TimestampLike, feed_time, resolve_now, ts_lit
-from tripledger.operators.joins import broadcast_if_small
+from tripledger.functions.dates import feed_time
 from tripledger.schemas import SYSTEM_ACTOR
 
 
@@ -39,31 +37,11 @@ def classify_activity(log: DataFrame) -> DataFrame:
 
 def with_actor_names(log: DataFrame, users: DataFrame) -> DataFrame:
     """Adds performed_by_user: the username of user_id, or 'System' when the id is NULL or
-    unknown. Rows without a user skip the join, so they cannot crowd one partition; names are
-    fetched once per distinct user and broadcast back after a size check, so a busy account is
-    not one hot partition either."""
-    ids = log.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    names = users.select("user_id", F.col("username").alias("performed_by_user")).join(ids, "user_id", "left_semi")
-    with_user = log.where(F.col("user_id").isNotNull()).join(broadcast_if_small(names), "user_id", "left")
-    without = log.where(F.col("user_id").isNull()).withColumn("performed_by_user", F.lit(None).cast("string"))
-    out = with_user.unionByName(without)
-    return out.withColumn("performed_by_user", F.coalesce(F.col("performed_by_user"), F.lit(SYSTEM_ACTOR)))
-
-
-def audit_events(
-    changes: DataFrame, log: DataFrame, action: Column, details: Column, actor: Column, actor_name: Column, now: TimestampLike = None
-) -> DataFrame:
-    """One audit event per change row, numbered after the largest existing log_id in the order
-    of the rows' ``_a`` column: user_id, action, action_details, performed_by, performed_at."""
-    max_log = log.agg(F.coalesce(F.max("log_id"), F.lit(0).cast("bigint"))).scalar()
-    return changes.select(
-        (max_log + F.col("_a")).cast("bigint").alias("log_id"),
-        actor.cast("bigint").alias("user_id"),
-        action.alias("action"),
-        details.alias("action_details"),
-        F.coalesce(actor_name, F.lit(SYSTEM_ACTOR)).alias("performed_by"),
-        ts_lit(resolve_now(now)).alias("performed_at"),
-    )
+    unknown. Rows without a user join on their own negative id, which matches nobody, so they
+    cannot crowd one partition."""
+    names = users.select(F.col("user_id").alias("_who"), F.col("username").alias("performed_by_user"))
+    named = log.withColumn("_who", F.coalesce(F.col("user_id"), -F.col("log_id"))).join(names, "_who", "left").drop("_who")
+    return named.withColumn("performed_by_user", F.coalesce(F.col("performed_by_user"), F.lit(SYSTEM_ACTOR)))
 
 
 def activity_class_counts(log: DataFrame) -> DataFrame:

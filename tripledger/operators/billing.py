@@ -2,7 +2,7 @@
 
 Money is exact decimal arithmetic rounded half away from zero. Settings and the package
 catalog are small reference tables: settings reach the rows as scalar subqueries (one value
-each, computed once), and the catalog is broadcast only after its size is checked.
+each, computed once), and Spark broadcasts the catalog as long as its stored size is small.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from tripledger.functions.dates import (
     short_date,
     ts_lit,
 )
-from tripledger.functions.money import computed_total, dec, tax_amount
+from tripledger.functions.money import computed_total, dec, money_text, tax_amount
 from tripledger.functions.text import email_local_part, ucfirst, ucwords_ascii
-from tripledger.operators.joins import broadcast_if_small
 from tripledger.operators.listings import invoiceable_bookings, with_travel_dates
 from tripledger.operators.numbering import format_number_code, number_rows, trailing_number
 from tripledger.schemas import (
@@ -36,6 +35,11 @@ from tripledger.schemas import (
     SYSTEM_ACTOR,
     UNKNOWN_PACKAGE_BASE_PRICE,
 )
+from tripledger.session import materialize
+
+# Printed where the settings hold no address or phone.
+DEFAULT_COMPANY_ADDRESS = "123 Travel Street, Tourism City"
+DEFAULT_COMPANY_PHONE = "+1 (555) 123-4567"
 
 # --- settings -------------------------------------------------------------------------------
 
@@ -77,9 +81,7 @@ def effective_settings(settings: DataFrame) -> DataFrame:
 
 def _catalog_by_name(catalog: DataFrame) -> DataFrame:
     """One base price per exact package name (the lowest package_id wins if a name repeats)."""
-    return broadcast_if_small(
-        catalog.groupBy("package_name").agg(F.min_by("base_price", "package_id").alias("base_price"))
-    )
+    return catalog.groupBy("package_name").agg(F.min_by("base_price", "package_id").alias("base_price"))
 
 
 def _base_price(rows: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -261,7 +263,7 @@ def billing_run(
     priced = _base_price(eligible, catalog).withColumn(
         "package_price", _per_week_price(F.col("_base"), F.abs(F.datediff(F.col("to_date"), F.col("from_date"))))
     )
-    ranked = number_rows(priced, ["booking_id"], "_r")
+    ranked = number_rows(materialize(priced, "billable-bookings"), ["booking_id"], "_r")
     tax = billing_tax_rate(settings)
     return ranked.select(
         (max_id + F.col("_r")).cast("bigint").alias("invoice_id"),
@@ -290,12 +292,12 @@ def actor_name(users: DataFrame, actor_id: int | None) -> Column:
 
 def billing_run_audit(new_invoices: DataFrame, log: DataFrame, users: DataFrame, actor_id: int | None = None, now: TimestampLike = None) -> DataFrame:
     """One 'invoice_from_booking' audit event per invoice of a billing run, numbered after the
-    largest existing log_id in the run's booking_id order."""
+    largest existing log_id in the run's booking_id order, which its consecutive invoice ids hold."""
     ts = resolve_now(now)
     max_log = log.agg(F.coalesce(F.max("log_id"), F.lit(0).cast("bigint"))).scalar()
-    ranked = number_rows(new_invoices.select("booking_id", "invoice_number"), ["booking_id"], "_r")
-    return ranked.select(
-        (max_log + F.col("_r")).cast("bigint").alias("log_id"),
+    first = new_invoices.agg(F.min("invoice_id")).scalar()
+    return new_invoices.select(
+        (max_log + F.col("invoice_id") - first + 1).cast("bigint").alias("log_id"),
         F.lit(actor_id).cast("bigint").alias("user_id"),
         F.lit("invoice_from_booking").alias("action"),
         F.format_string("Invoice %s created from booking #%d", F.col("invoice_number"), F.col("booking_id")).alias("action_details"),
@@ -326,3 +328,34 @@ def invoice_statements(inv: DataFrame, bk: DataFrame) -> DataFrame:
         F.when(F.col("discount") > 0, F.col("discount")).alias("discount"),
         F.col("total_amount").alias("total"),
     )
+
+
+def invoice_documents(inv: DataFrame, bk: DataFrame, settings: DataFrame) -> DataFrame:
+    """Every invoice as the customer gets it printed: the company's details from settings, the statement's
+    labels, travel dates, amounts as text and the closing lines. A missing address or phone takes its
+    default; a missing company name or email leaves out the line that needs it."""
+    company = {
+        "company_name": setting_value(settings, "company_name"),
+        "company_address": F.coalesce(setting_value(settings, "company_address"), F.lit(DEFAULT_COMPANY_ADDRESS)),
+        "company_phone": F.coalesce(setting_value(settings, "company_phone"), F.lit(DEFAULT_COMPANY_PHONE)),
+        "company_email": setting_value(settings, "company_email"),
+    }
+    rate = F.coalesce(F.col("tax"), dec("0.00", 5, 2))
+    return with_travel_dates(inv, bk).select(
+        "invoice_id",
+        *[value.alias(name) for name, value in company.items()],
+        "invoice_number",
+        long_date(F.col("invoice_date")).alias("date_label"),
+        F.coalesce(ucfirst(F.col("payment_status")), F.lit("")).alias("status_label"),
+        "customer_name",
+        "customer_email",
+        F.concat(short_date(F.col("from_date")), F.lit(" - "), short_date(F.col("to_date"))).alias("travel_dates"),
+        "package_name",
+        money_text(F.col("package_price")).alias("subtotal"),
+        F.concat(F.lit("Tax ("), rate.cast(RATE).cast("string"), F.lit("%)")).alias("tax_label"),
+        money_text(F.col("package_price") * rate / F.lit(100)).alias("tax_amount"),
+        F.when(F.col("discount") > 0, F.concat(F.lit("-"), money_text(F.col("discount")))).alias("discount"),
+        money_text(F.col("total_amount")).alias("total"),
+        F.concat(F.lit("Thank you for choosing "), company["company_name"], F.lit("!")).alias("thanks_line"),
+        F.concat(F.lit("For questions, contact us at "), company["company_email"]).alias("contact_line"),
+    )

@@ -153,6 +153,40 @@ def latest_revenue_months(inv: DataFrame, k: int = 12) -> DataFrame:
     )
 
 
+def dashboard_page(inv: DataFrame, bk: DataFrame, as_of: DateLike = None) -> DataFrame:
+    """The whole dashboard as one row: headline and today's figures, both charts as labels and data, the
+    newest invoices and the top packages. Every list is a short top-k result, folded into an array."""
+    months = F.array_sort(F.collect_list(F.struct("month", "month_label", "revenue")))
+    newest = recent_invoices(inv, bk)
+    recent = F.array_sort(F.collect_list(F.struct("created_at", "invoice_id", F.struct(*newest.columns).alias("row"))))
+    packages = F.array_sort(
+        F.collect_list(F.struct((-F.col("revenue")).alias("rank"), "package_key", "package_name", "booking_count", "revenue"))
+    )
+    page = dashboard_snapshot(inv, as_of).select(
+        "*",
+        latest_revenue_months(inv).agg(months).scalar().alias("months"),
+        newest.agg(recent).scalar().alias("recent"),
+        top_paid_packages(inv).agg(packages).scalar().alias("packages"),
+    )
+    return page.select(
+        "total_invoices",
+        "paid_invoices",
+        "pending_invoices",
+        "total_revenue",
+        "today_invoices",
+        "today_revenue",
+        F.col("months.month_label").alias("revenue_labels"),
+        F.col("months.revenue").alias("revenue_data"),
+        F.array(F.lit("Paid"), F.lit("Pending"), F.lit("Overdue")).alias("status_labels"),
+        F.array("paid_invoices", "pending_invoices", "overdue_invoices").alias("status_data"),
+        F.reverse(F.col("recent.row")).alias("recent_invoices"),
+        F.col("packages.package_key").alias("top_package_keys"),
+        F.col("packages.package_name").alias("top_package_names"),
+        F.col("packages.booking_count").alias("top_package_counts"),
+        F.col("packages.revenue").alias("top_package_revenue"),
+    )
+
+
 def recent_activity(log: DataFrame, k: int = 10) -> DataFrame:
     """The k newest audit events by performed_at (ties by higher log_id), all columns."""
     return log.orderBy(F.desc("performed_at"), F.desc("log_id")).limit(k).select(

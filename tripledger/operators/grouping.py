@@ -26,13 +26,6 @@ def status_rank(c: Column | str) -> Column:
     )
 
 
-def spellings_of(per_raw: DataFrame, keys: list[str], raws: list[str]) -> DataFrame:
-    """One stored spelling of each raw column per key tuple, from an aggregate that already
-    holds one row per distinct (keys, raws) combination. Only those distinct rows are sorted
-    by the per-key pick, never the underlying table rows."""
-    return per_raw.groupBy(*keys).agg(*[F.min(r).alias(r) for r in raws])
-
-
 def top_groups(
     rows: DataFrame,
     keys: dict[str, Column],
@@ -44,14 +37,9 @@ def top_groups(
     """The k groups of text keys that come first in ``order``, with their measures and one
     stored spelling per raw column.
 
-    Rows are aggregated once per distinct (keys, raw spellings) with a hash aggregate; the
-    groups' totals fold those partial rows, the top k are taken with TakeOrderedAndProject,
-    and the spellings are picked from the partial rows of just those k groups (a broadcast
-    semi join of at most k keys)."""
-    key_names = list(keys)
+    Rows are read once: they are aggregated per distinct (keys, raw spellings) with a hash aggregate,
+    and those partial rows are folded per group."""
     partial_exprs = [m.alias(f"_p_{n}") for n, m in measures.items()]
     per_raw = rows.groupBy(*[c.alias(n) for n, c in keys.items()], *raws).agg(*partial_exprs)
-    totals = per_raw.groupBy(*key_names).agg(*[F.sum(f"_p_{n}").alias(n) for n in measures])
-    top = totals.orderBy(*order).limit(k)
-    chosen = per_raw.join(F.broadcast(top.select(*key_names)), key_names, "left_semi")
-    return top.join(F.broadcast(spellings_of(chosen, key_names, raws)), key_names, "left")
+    totals = per_raw.groupBy(*keys).agg(*[F.sum(f"_p_{n}").alias(n) for n in measures], *[F.min(r).alias(r) for r in raws])
+    return totals.orderBy(*order).limit(k)

@@ -83,19 +83,17 @@ def newest_first(df: DataFrame, id_col: str) -> DataFrame:
     return df.orderBy(F.desc("created_at"), F.desc(id_col))
 
 
+def booking_link() -> Column:
+    """An invoice's booking_id as a join key. Invoices without one get their own negative id: it matches
+    no booking, and a common NULL can't send them all to one task."""
+    return F.coalesce(F.col("booking_id"), -F.col("invoice_id"))
+
+
 def with_travel_dates(inv: DataFrame, bk: DataFrame) -> DataFrame:
     """Invoices plus the from_date and to_date of their linked booking, NULL when unlinked.
-
-    Unlinked invoices skip the join entirely: a NULL join key would send every one of them to
-    the same shuffle partition. Linked invoices join the booking dates on booking_id, which is
-    unique in booking, so no invoice is repeated."""
-    dates = bk.select("booking_id", "from_date", "to_date")
-    linked = inv.where(F.col("booking_id").isNotNull()).join(dates, "booking_id", "left")
-    unlinked = inv.where(F.col("booking_id").isNull()).select(
-        "*", F.lit(None).cast("date").alias("from_date"), F.lit(None).cast("date").alias("to_date")
-    )
-    cols = inv.columns + ["from_date", "to_date"]
-    return linked.select(cols).unionByName(unlinked.select(cols))
+    booking_id is unique in booking, so no invoice is repeated."""
+    dates = bk.select(F.col("booking_id").alias("_link"), "from_date", "to_date")
+    return inv.withColumn("_link", booking_link()).join(dates, "_link", "left").drop("_link")
 
 
 def list_invoices(inv: DataFrame, bk: DataFrame, **filters) -> DataFrame:

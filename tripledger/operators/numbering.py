@@ -1,121 +1,55 @@
-"""Consecutive numbering of rows in a total order, without funnelling all rows into one task.
-
-An unpartitioned ``row_number()`` window sorts every row in a single task, and
-``monotonically_increasing_id`` leaves gaps. Instead the order key is cut into ranges at
-approximate quantiles (a row count, then for large inputs one small aggregate job whose result
-is a bounded list of cut points),
-each range is numbered with a partitioned ``row_number()``, and each range's offset is the
-running total of the smaller per-range counts, broadcast back as a table with one row per
-range. Range membership is a fixed function of the key, so re-running a lost task gives the
-same numbers.
+"""Consecutive numbering of rows in a total order, without one task ever holding all rows.
+
+Rows are range-sorted and saved with their position: the sort task's number in the high bits, the
+row's place in that task in the low ones. Positions grow in the wanted order but have gaps. A number
+is the count of rows in earlier tasks, a table of one row per task, plus the place in the own task.
+The saved positions never change, so a task that runs again gives the same numbers.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows numbered together in one task; cut points are planned for at most MAX_RANGES ranges.
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 4096
-
-
-def _cut_points(df: DataFrame, lead: str, rows_per_range: int, max_ranges: int, row_bound: int | None) -> list[float]:
-    """Quantiles of the leading key at the range boundaries (repeats kept: a value repeated c
-    times holds about c ranges' worth of rows). A row count comes first (skipped when the caller
-    knows a bound); only when more than one range is needed does a second small job compute the
-    approximate quantiles, a list of at most max_ranges - 1 numbers."""
-    n = row_bound if row_bound is not None and row_bound <= rows_per_range else df.count()
-    ranges = min(max_ranges, max(1, math.ceil(n / rows_per_range)))
-    if ranges == 1:
-        return []
-    probs = [i / ranges for i in range(1, ranges)]
-    q = df.agg(F.percentile_approx(F.col(lead).cast("double"), probs, max(10_000, 20 * ranges)).alias("q")).first()["q"]
-    return [p for p in (q or []) if p is not None and not math.isnan(p)]
-
-
-def _hot_splits(df: DataFrame, order: list[str], quantiles: list[float]) -> dict[float, list[float]]:
-    """For each leading value that fills several ranges on its own, cut points of the second
-    order column among that value's rows, so its rows are spread over several tasks too."""
-    if len(order) < 2:
-        return {}
-    lead, second = order[0], order[1]
-    repeats = Counter(quantiles)
-    out = {}
-    for value, times in repeats.items():
-        if times < 2:
-            continue
-        probs = [i / (times + 1) for i in range(1, times + 1)]
-        q = (
-            df.where(F.col(lead).cast("double") == F.lit(value))
-            .agg(F.percentile_approx(F.col(second).cast("double"), probs, 10_000).alias("q"))
-            .first()["q"]
-        )
-        cuts = sorted({p for p in (q or []) if p is not None and not math.isnan(p)})
-        if cuts:
-            out[value] = cuts
-    return out
-
-
-def number_rows(
-    df: DataFrame,
-    order: list[str],
-    out: str,
-    start: Column | int = 0,
-    rows_per_range: int = ROWS_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
-    row_bound: int | None = None,
-) -> DataFrame:
-    """Add column ``out`` = start + 1, start + 2, ... in the ascending order of ``order``.
-
-    ``order`` must be a total order (unique over the rows) whose first column is numeric. The
-    first column decides the range a row falls in; a leading value that holds several ranges'
-    worth of rows on its own is split further by the second column (numeric as well), so no
-    single value ends up in one task. ``row_bound``, an upper bound on the row count known to the
-    caller, saves the counting job when it proves that one range suffices."""
-    lead = order[0]
-    quantiles = _cut_points(df, lead, rows_per_range, max_ranges, row_bound)
-    base = start if isinstance(start, Column) else F.lit(start)
-    ordering = [F.col(c) for c in order]
-    if not quantiles:
-        # At most rows_per_range rows (the count above proved it): one task numbers them all.
-        return df.withColumn(out, (base + F.row_number().over(Window.orderBy(*ordering))).cast("bigint"))
-    cuts = sorted(set(quantiles))
-    splits = [-math.inf] + cuts + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_nr_key", outputCol="_nr_range", handleInvalid="keep")
-    ranged = bucketizer.transform(df.withColumn("_nr_key", F.col(lead).cast("double")))
-    # Within the range that starts at a hot value: that value's rows are cut by the second
-    # column, and the range's other (larger) leading values come after all of them.
-    sub = F.lit(0)
-    for value, sub_cuts in _hot_splits(df, order, quantiles).items():
-        second = F.col(order[1]).cast("double")
-        position = sum((F.when(second >= F.lit(c), 1).otherwise(0) for c in sub_cuts), F.lit(0))
-        sub = (
-            F.when(F.col("_nr_key") == F.lit(value), position)
-            .when((F.col("_nr_range") == F.lit(float(cuts.index(value) + 1))), F.lit(len(sub_cuts) + 1))
-            .otherwise(sub)
-        )
-    ranged = ranged.withColumn("_nr_sub", sub).drop("_nr_key")
-    counts = ranged.groupBy("_nr_range", "_nr_sub").agg(F.count(F.lit(1)).alias("_nr_count"))
-    # One row per range (at most a few times max_ranges rows), so an unpartitioned running sum
-    # is cheap.
-    offsets = counts.select(
-        "_nr_range",
-        "_nr_sub",
-        F.coalesce(
-            F.sum("_nr_count").over(Window.orderBy("_nr_range", "_nr_sub").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_nr_offset"),
-    )
-    within = Window.partitionBy("_nr_range", "_nr_sub").orderBy(*ordering)
-    numbered = ranged.join(F.broadcast(offsets), ["_nr_range", "_nr_sub"]).withColumn(
-        out, (base + F.col("_nr_offset") + F.row_number().over(within)).cast("bigint")
-    )
-    return numbered.drop("_nr_range", "_nr_sub", "_nr_offset")
+from tripledger.session import materialize
+
+# monotonically_increasing_id keeps a row's place in its task in this many low bits.
+PLACE_BITS = 33
+
+
+def in_order(df: DataFrame, order: list[str], position: str) -> DataFrame:
+    """df's rows, saved, with column ``position``, which grows in the ascending order of ``order`` but
+    has gaps. ``order`` must be unique over the rows. df is read twice, once for the range bounds."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranged.withColumn(position, F.monotonically_increasing_id()), "ordered-rows")
+
+
+def _with_earlier(rows: DataFrame, position: str) -> DataFrame:
+    """rows with ``_task``, the sort task of a position, and ``_earlier``, the rows in tasks before it."""
+    tasked = rows.withColumn("_task", F.shiftright(position, PLACE_BITS))
+    counts = tasked.groupBy("_task").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_task", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    return tasked.join(F.broadcast(offsets), "_task")
+
+
+def number_rows(df: DataFrame, order: list[str], out: str, start: Column | int = 0) -> DataFrame:
+    """Add column ``out`` = start + 1, start + 2, ... in the ascending order of ``order``, which must
+    be unique over the rows."""
+    rows = _with_earlier(in_order(df, order, "_position"), "_position")
+    place = F.col("_position").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return rows.select(*df.columns, (_column(start) + F.col("_earlier") + place + 1).cast("bigint").alias(out))
+
+
+def number_positions(rows: DataFrame, position: str, out: str, start: Column | int = 0) -> DataFrame:
+    """Number any part of the rows that ``in_order`` returned, in the order of their positions."""
+    place = F.row_number().over(Window.partitionBy("_task").orderBy(position))
+    numbered = _with_earlier(rows, position).withColumn("_place", place)
+    return numbered.select(*rows.columns, (_column(start) + F.col("_earlier") + F.col("_place")).cast("bigint").alias(out))
+
+
+def _column(value: Column | int) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
 
 
 def format_number_code(prefix: Column, n: Column) -> Column:

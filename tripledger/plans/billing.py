@@ -1,7 +1,7 @@
 """Billing jobs over a table folder, with their reference SQL.
 
-The billing run returns the new invoice rows; ``run_billing`` also appends them and their audit
-events as new snapshots under the shared checkpoint folder.
+The billing run returns the new invoice rows; ``run_billing`` also writes them and their audit
+events to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.functions.dates import DateLike, TimestampLike
 from tripledger.operators import billing as B
-from tripledger.session import materialize, new_output_dir
+from tripledger.session import new_output_dir
 from tripledger.sources.tables import scan_table
 
 
@@ -64,6 +64,11 @@ def invoice_statements(spark: SparkSession, base: str) -> DataFrame:
     return B.invoice_statements(scan_table(spark, base, "invoice"), scan_table(spark, base, "booking"))
 
 
+def invoice_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every invoice as the customer gets it printed."""
+    return B.invoice_documents(*(scan_table(spark, base, t) for t in ("invoice", "booking", "settings")))
+
+
 def billing_run(spark: SparkSession, base: str, as_of: DateLike = None, now: TimestampLike = None) -> DataFrame:
     """New invoices for every confirmed, not yet invoiced booking."""
     return B.billing_run(
@@ -87,15 +92,15 @@ def billing_run_audit(
 def run_billing(
     spark: SparkSession, base: str, as_of: DateLike = None, now: TimestampLike = None, actor_id: int | None = None
 ) -> dict[str, str]:
-    """Bill eligible bookings and write the next invoice and audit tables as new snapshots
-    (never over the tables being read). The new invoices are materialised first, so the
-    invoice and audit writes see the same rows. Returns the snapshot paths."""
-    new = materialize(billing_run(spark, base, as_of, now), "billing-new-invoices")
-    audit = B.billing_run_audit(new, scan_table(spark, base, "system_log"), scan_table(spark, base, "users"), actor_id, now)
+    """Bill eligible bookings and write the new invoices and their audit events to a new folder, ready to
+    be appended to the stored tables. Returns the paths."""
+    new = billing_run(spark, base, as_of, now)
     out = new_output_dir(spark, "billing")
-    scan_table(spark, base, "invoice").unionByName(new).write.parquet(f"{out}/invoice.parquet")
-    scan_table(spark, base, "system_log").unionByName(audit).write.parquet(f"{out}/system_log.parquet")
-    return {"invoice": f"{out}/invoice.parquet", "system_log": f"{out}/system_log.parquet"}
+    new.write.parquet(f"{out}/new_invoices.parquet")
+    new = spark.read.schema(new.schema).parquet(f"{out}/new_invoices.parquet")
+    audit = B.billing_run_audit(new, scan_table(spark, base, "system_log"), scan_table(spark, base, "users"), actor_id, now)
+    audit.write.parquet(f"{out}/new_events.parquet")
+    return {"new_invoices": f"{out}/new_invoices.parquet", "new_events": f"{out}/new_events.parquet"}
 
 
 # --- reference SQL ---------------------------------------------------------------------------

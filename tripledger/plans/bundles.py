@@ -15,7 +15,7 @@ from tripledger.operators import dashboard as D
 from tripledger.operators import reports as R
 from tripledger.operators.grouping import status_rank
 from tripledger.operators.listings import list_invoices
-from tripledger.session import new_output_dir
+from tripledger.session import materialize, new_output_dir
 from tripledger.sources import exports as X
 from tripledger.sources.tables import load_invoices as load_invoice_files
 from tripledger.sources.tables import scan_table, table_path
@@ -64,31 +64,23 @@ def report(kind: str, inv: DataFrame, start: DateLike = None, end: DateLike = No
     }
 
 
-def dashboard(inv: DataFrame, bk: DataFrame, as_of: DateLike = None) -> dict[str, DataFrame]:
-    """Every dashboard figure over one snapshot of the invoice table: headline counts and
-    revenue, the status split, today's activity, top paid packages, the newest invoices and
-    the latest revenue months."""
-    return {
-        "snapshot": D.dashboard_snapshot(inv, as_of),
-        "status_split": D.dashboard_status_split(inv),
-        "today": D.today_activity(inv, as_of),
-        "top_paid_packages": D.top_paid_packages(inv),
-        "recent_invoices": D.recent_invoices(inv, bk),
-        "latest_revenue_months": D.latest_revenue_months(inv),
-    }
+def dashboard_page(spark: SparkSession, base: str, as_of: DateLike = None) -> DataFrame:
+    """The whole dashboard as one row."""
+    return D.dashboard_page(scan_table(spark, base, "invoice"), scan_table(spark, base, "booking"), as_of)
 
 
 def chart_payloads(inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
     """The five report charts as aligned label and value arrays, one row per chart."""
     rng = (start, end, as_of)
-    by_status = R.report_range(inv, *rng).groupBy("payment_status").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amt")
+    # One pass gives the three charts by status and month.
+    cells = R.report_range(inv, *rng).groupBy("payment_status", F.trunc("invoice_date", "month").alias("m")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amt"), F.min("invoice_date").alias("first_date")
     )
+    cells = materialize(cells, "status-months")
+    by_status = cells.groupBy("payment_status").agg(F.sum("n").alias("n"), F.sum("amt").alias("amt"))
     status_label = F.coalesce(F.concat(F.upper(F.substring("payment_status", 1, 1)), F.substr(F.col("payment_status"), F.lit(2))), F.lit(""))
     status_order = [status_rank("payment_status"), F.col("payment_status")]
-    trend = R.report_range(inv, *rng).where(F.col("payment_status") == "paid").groupBy(F.trunc("invoice_date", "month").alias("m")).agg(
-        F.sum("total_amount").alias("revenue"), F.min("invoice_date").alias("first_date")
-    )
+    trend = cells.where(F.col("payment_status") == "paid").select("m", F.col("amt").alias("revenue"), "first_date")
     customers = R.customer_spend_series(inv, *rng)
     packages = R.package_revenue_series(inv, *rng)
     parts = [
@@ -121,6 +113,27 @@ def financial_report_csv(spark: SparkSession, base: str, start: DateLike = None,
     return X.read_csv(spark, path, "Metric string, Value string")
 
 
+def _report_csv(spark: SparkSession, base: str, kind: str, start: DateLike, end: DateLike, as_of: DateLike) -> DataFrame:
+    rows = report(kind, scan_table(spark, base, "invoice"), start, end, as_of)["csv"]
+    path = X.write_single_csv(rows, new_output_dir(spark, "report-csv"), f"reports_{resolve_as_of(as_of).isoformat()}.csv")
+    return X.read_csv(spark, path, rows.schema)
+
+
+def invoice_report_csv(spark: SparkSession, base: str, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
+    """Export the invoice analysis as reports_<as_of>.csv (Status, Count, Total Amount) and return its rows."""
+    return _report_csv(spark, base, "invoice_analysis", start, end, as_of)
+
+
+def customer_report_csv(spark: SparkSession, base: str, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
+    """Export the top customers as reports_<as_of>.csv (name, email, invoices, amounts) and return its rows."""
+    return _report_csv(spark, base, "customer_reports", start, end, as_of)
+
+
+def package_report_csv(spark: SparkSession, base: str, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
+    """Export the package performance as reports_<as_of>.csv (name, bookings, amounts) and return its rows."""
+    return _report_csv(spark, base, "package_performance", start, end, as_of)
+
+
 def export_invoice_listing_json(spark: SparkSession, base: str, **filters) -> DataFrame:
     """Export the filtered invoice listing as JSON lines and return the rows read back."""
     listing = list_invoices(scan_table(spark, base, "invoice"), scan_table(spark, base, "booking"), **filters)
@@ -145,7 +158,7 @@ def run_report_bundle(
     for name, df in parts.items():
         if name == "csv":
             path = X.write_single_csv(df, out, f"reports_{day.isoformat()}.csv")
-            n = spark.read.option("header", True).csv(path).count()
+            n = X.read_csv(spark, path, df.schema).count()
         else:
             path = f"{out}/{name}.parquet"
             df.write.parquet(path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock times, adaptive query execution with skew-join
@@ -53,23 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure DataFrame.checkpoint() has a shared folder to write to."""
-    checkpoint_root(spark)
-
-
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/tripledger/{job}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, job: str) -> DataFrame:
-    """Cut df's lineage with a reliable checkpoint in the shared checkpoint folder: later steps
-    read the saved rows instead of recomputing the plan, and a lost executor only re-reads
-    them. The rows are persisted while the checkpoint is written, so the plan runs once rather
-    than once for the count and again for the files. ``job`` names the step for readers."""
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    saved = cached.checkpoint(eager=True)
-    cached.unpersist()
+    """Save df as Parquet in the shared folder and read it back: later steps, and tasks that run again
+    after an executor is lost, read the files instead of computing the plan again. Spark also knows
+    the saved size, so it picks the join that suits it. ``job`` names the step for readers."""
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
     return saved

@@ -40,7 +40,7 @@ def write_single_csv(df: DataFrame, folder: str, file_name: str) -> str:
     return target.toString()
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     return spark.read.schema(schema).options(header=True, escape='"', multiLine=True).csv(path)
 
 

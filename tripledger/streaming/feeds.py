@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from tripledger.functions.dates import TimestampLike, feed_time
 from tripledger.functions.money import sum0
@@ -83,14 +84,14 @@ def start_audit_log_stream(
     """Classify arriving audit events and append them to a table partitioned by event_day. The
     file sink's commit log makes the table exactly-once across restarts."""
     log = read_stream(spark, source, SYSTEM_LOG)
-    named = log.join(users.select("user_id", F.col("username").alias("_user")), "user_id", "left")
+    named = with_actor_names(log, users)
     feed = named.select(
         "log_id",
         F.to_date("performed_at").alias("event_day"),
         activity_class(F.col("action")).alias("activity_class"),
         F.coalesce(F.col("action_details"), F.lit("No details")).alias("details"),
         feed_time(F.col("performed_at")).alias("time_label"),
-        F.coalesce(F.col("_user"), F.lit("System")).alias("performed_by_user"),
+        "performed_by_user",
     )
     writer = feed.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("event_day").option("path", out)
     return _run(writer, trigger)
@@ -155,62 +156,57 @@ def start_booking_change_stream(
     now: TimestampLike = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Apply each arriving batch of booking changes to the latest booking snapshot.
-
-    Micro-batch n reads snapshot n (the stored table for n = 0) and writes snapshot n + 1,
-    its rejects and the audit log with the new events to folders named after n + 1, replacing
-    them if the batch runs again after a failure; the stream's checkpoint records which batch
-    was committed."""
+    """Apply each arriving batch of booking changes to the stored bookings, which stay as they are.
 
-    def snapshot(kind: str, n: int, first: str, schema) -> DataFrame:
-        path = first if n == 0 else f"{out}/{kind}/v={n}"
-        return spark.read.schema(schema).parquet(path)
+    A micro-batch writes only what is new, to folders named after it: the bookings it touched (``_deleted``
+    marks those that are gone), its decisions and its audit events. ``current_bookings`` puts the stored
+    and the changed rows together; a periodic job can save its result as the next stored table and start
+    over with new folders. A change that an earlier batch decided is skipped, ids continue after the
+    highest one ever given out, and a batch that runs again after a failure replaces its own folders."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bk = snapshot("booking", batch_id, booking_path, BOOKING)
-        log = snapshot("system_log", batch_id, system_log_path, SYSTEM_LOG)
-        decided = C.decide_booking_changes(bk, invoice, batch)
-        nxt = C.next_booking_table(bk, decided, now)
-        audit = C.booking_change_audit(decided, log, users, now)
-        v = batch_id + 1
-        nxt.write.mode("overwrite").parquet(f"{out}/booking/v={v}")
-        decided.where(F.size("reasons") > 0).select("change_id", "op", "booking_id", "reasons").write.mode("overwrite").parquet(
-            f"{out}/rejects/v={v}"
-        )
-        log.unionByName(audit).write.mode("overwrite").parquet(f"{out}/system_log/v={v}")
+        stored = spark.read.schema(BOOKING).parquet(booking_path)
+        changed, decisions, events = (_published(spark, out, kind, batch_id) for kind in (CHANGED, DECISIONS, EVENTS))
+        bk = _latest_bookings(stored, changed)
+        last_key = changed.agg(F.max("booking_id")).first()[0] or 0
+        fresh = batch.join(decisions.select("change_id"), "change_id", "left_anti")
+        decided = C.decide_booking_changes(bk, invoice, fresh, last_key)
+        log = spark.read.schema(SYSTEM_LOG).parquet(system_log_path).select("log_id").unionByName(events.select("log_id"))
+        _publish_batch(f"{out}/{CHANGED}")(C.changed_bookings(bk, decided, now), batch_id)
+        _publish_batch(f"{out}/{EVENTS}")(C.booking_change_audit(decided, log, users, now), batch_id)
+        _publish_batch(f"{out}/{DECISIONS}")(decided.select("change_id", "op", "booking_id", "reasons"), batch_id)
 
     changes = read_stream(spark, source, BOOKING_CHANGES)
     writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _run(writer, trigger)
 
 
-def latest_snapshot(spark: SparkSession, out: str, kind: str, schema, first: str | None = None) -> DataFrame:
-    """The newest snapshot a booking change stream wrote (or ``first`` when it wrote none)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{out}/{kind}")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = []
-    if fs.exists(path):
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v="):
-                versions.append(int(name[2:]))
-    if not versions:
-        if first is None:
-            raise FileNotFoundError(f"no {kind} snapshot under {out}")
-        return spark.read.schema(schema).parquet(first)
-    return spark.read.schema(schema).parquet(f"{out}/{kind}/v={max(versions)}")
-
-
-__all__ = [
-    "classified_feed",
-    "start_audit_log_stream",
-    "read_audit_feed",
-    "start_activity_class_counts",
-    "read_activity_class_counts",
-    "start_invoice_activity",
-    "read_invoice_activity",
-    "start_booking_change_stream",
-    "latest_snapshot",
-    "latest_rows",
-]
+CHANGED, DECISIONS, EVENTS = "changed_bookings", "decisions", "new_events"
+PUBLISHED = {
+    CHANGED: StructType([*BOOKING.fields, StructField("_deleted", BooleanType())]),
+    DECISIONS: StructType(
+        [*(f for f in BOOKING_CHANGES.fields if f.name in ("change_id", "op", "booking_id")), StructField("reasons", ArrayType(StringType()))]
+    ),
+    EVENTS: SYSTEM_LOG,
+}
+
+
+def _published(spark: SparkSession, out: str, kind: str, before: int | None = None) -> DataFrame:
+    """What a booking change stream has written of one kind, in batches before the given one."""
+    schema = StructType([*PUBLISHED[kind].fields, StructField("_batch", LongType())])
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out}/{kind}")
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(f"{out}/{kind}")
+    return rows if before is None else rows.where(F.col("_batch") < before)
+
+
+def _latest_bookings(stored: DataFrame, changed: DataFrame) -> DataFrame:
+    newest = changed.groupBy("booking_id").agg(F.max("_batch").alias("_batch"))
+    latest = changed.join(newest, ["booking_id", "_batch"], "left_semi").where(~F.col("_deleted"))
+    return stored.join(newest.select("booking_id"), "booking_id", "left_anti").unionByName(latest.select(*stored.columns))
+
+
+def current_bookings(spark: SparkSession, booking_path: str, out: str) -> DataFrame:
+    """The booking table as a booking change stream leaves it."""
+    return _latest_bookings(spark.read.schema(BOOKING).parquet(booking_path), _published(spark, out, CHANGED))
