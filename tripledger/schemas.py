@@ -203,11 +203,6 @@ DEFAULTS = {
 
 BOOKING_STATUSES = ("pending", "confirmed", "cancelled")
 PAYMENT_STATUSES = ("pending", "paid", "overdue")
-ROLES = ("admin", "staff")
-
-# Display order of payment statuses when a report lists them without another order:
-# NULL first, then the enum's declared order, then any unexpected value ascending.
-STATUS_ORDER = (None, "pending", "paid", "overdue")
 
 # Settings keys the settings screens know about.
 SETTING_KEYS = (
@@ -249,22 +244,6 @@ PACKAGE_KEYWORDS = (
 )
 OTHER_PACKAGE_ID = 9
 
-# Audit actions and the detail text each one writes.
-AUDIT_DETAILS = {
-    "booking_create": "Booking #{id} created for {email}",
-    "booking_update": "Booking #{id} updated",
-    "booking_delete": "Booking #{id} deleted",
-    "invoice_from_booking": "Invoice {number} created from booking #{id}",
-    "invoice_create": "Invoice {number} created",
-    "invoice_update": "Invoice ID {id} updated",
-    "invoice_delete": "Invoice {number} deleted",
-    "settings_update": "System settings updated",
-    "user_create": "User {name} created with role {role}",
-    "user_update": "User {name} updated",
-    "user_delete": "User ID {id} deleted",
-    "login": "User logged in successfully",
-    "logout": "User logged out",
-}
 SYSTEM_ACTOR = "System"
 
 # Default clock values used when a caller gives none.
