@@ -1,6 +1,7 @@
 """Held-out accuracy of the text models, page texts, URL verdicts and chat formatting."""
 
 import os
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -101,6 +102,22 @@ def test_snapshots_of_a_chat_collapse(spark):
     }
 
 
+def test_long_chats_collapse_across_parts(spark):
+    # Made up for this test: snapshots of one long chat, a copy, and one that differs early on.
+    lengths = {1: 400, 2: 64, 3: 65, 4: 399, 5: 400, 6: 128}
+    rows = [(c, i, "user", f"t{i % 7}") for c, n in lengths.items() for i in range(n)]
+    rows += [(7, i, "user", "odd" if i == 3 else f"t{i % 7}") for i in range(128)]
+    chats = spark.createDataFrame(rows + rows[:50], "conv_id long, turn long, role string, text string").repartition(6)
+    found = defaultdict(dict)
+    for r in format_chats(chats, "{text};", part_turns=64).collect():
+        found[r.conv_id, r.n_turns, r.n_copies][r.part] = r.text
+    whole = {key: "".join(text for _, text in sorted(parts.items())) for key, parts in found.items()}
+    assert whole == {
+        (1, 400, 2): "".join(f"t{i % 7};" for i in range(400)),
+        (7, 128, 1): "".join("odd;" if i == 3 else f"t{i % 7};" for i in range(128)),
+    }
+
+
 def test_empty_tables(spark, data_root):
     docs = spark.createDataFrame([], "doc_id long, text string")
     from tripledger.llm import chat_format, decontamination, license_scan, ngram_join, packing
