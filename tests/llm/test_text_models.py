@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripledger.llm import queries
 from tripledger.llm.chat_format import format_chats
-from tripledger.llm.html_extraction import extract_main_text
+from tripledger.llm.html_extraction import best_path, extract_main_text, page_blocks, text_at
 from tripledger.llm.quality import score_quality
 from tripledger.llm.toxicity import letter_model, restore, score_toxicity
 from tripledger.llm.url_filter import SITE_RULES, judge_urls, word_rule
@@ -68,6 +68,16 @@ def test_page_texts_follow_the_host(spark):
     assert texts == {0: wanted, 1: wanted, 2: wanted, 3: "Title\nShort.", 4: "", 5: "", 6: "just text here"}
 
 
+def test_an_article_keeps_its_title_and_first_lines():
+    # Made up for this test.
+    page = (
+        '<body><div class="wrap"><article class="post"><h1>Title</h1><p>Intro.</p>'
+        f'<div class="body"><p>{"word " * 90}</p></div></article><div class="more"><p>Other news</p></div></div></body>'
+    )
+    blocks = page_blocks(page)
+    assert text_at(blocks, best_path(blocks)) == "Title\nIntro.\n" + "word " * 89 + "word"
+
+
 def test_url_verdicts(spark):
     cases = {
         "http://a.Example.ORG/es/x": ("a.example.org", "/es/x", "example.org/es/", "block"),

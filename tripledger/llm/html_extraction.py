@@ -116,7 +116,8 @@ def page_blocks(html: str) -> list[tuple[tuple, str, int]]:
 
 
 def best_path(blocks: list[tuple[tuple, str, int]]) -> str:
-    """The path of the innermost container that holds most of the page's running text."""
+    """The path of the innermost container that holds most of the page's running text; an article
+    element that does goes before its own parts, which may lack its title or first lines."""
     worth: dict[tuple, float] = {}
     total = 0.0
     for containers, text, linked in blocks:
@@ -125,7 +126,8 @@ def best_path(blocks: list[tuple[tuple, str, int]]) -> str:
         for container in containers:
             worth[container] = worth.get(container, 0.0) + value
     good = [c for c, value in worth.items() if value > 0.7 * total]
-    return max(good)[1] if good else ""
+    articles = [c for c in good if re.search(r"/article(?:\.[^/]*)?$", c[1])]
+    return max(articles or good)[1] if good else ""
 
 
 def text_at(blocks: list[tuple[tuple, str, int]], path: str) -> str | None:
