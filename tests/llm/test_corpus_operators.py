@@ -23,7 +23,7 @@ ODD_TEXTS = [
     (1, None), (2, ""), (3, " \n\t"), (4, "one"), (5, "ONE"), (6, "one two three"), (7, "One two\tthree"),
     (8, "a b c d e f g h i j k l m n o p"), (9, "a b c d e f g h i j k l m n o q"), (10, "é É é É"), (11, "!!! ???"),
     (12, "word " * 3000), (13, "all rights reserved all rights reserved cc by"), (14, "Licensed under CC BY-NC 4.0."),
-]
+]
 TEXT_SCHEMA = "doc_id long, text string"
 
 
@@ -86,7 +86,7 @@ def check_licenses(rows, texts):
         labels = {PHRASES[p] for _, p in places}
         assert (row.n_words, row.n_base, row.first_word, row.last_word, row.base_labels) == (
             n_words, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted(labels))
-        )
+        )
         assert labels <= set(row.labels.split(",")) and 0 <= row.score <= 1
 
 

@@ -23,7 +23,7 @@ from tripledger.llm.wordhash import NON_ALPHANUMERIC, SPACES, SpanHasher, text_c
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou", "€": "e", "£": "l",
-}
+}
 LONGEST_DISGUISE = 40
 
 # Letters of the character model: 0 is any break between words, others share the last class.

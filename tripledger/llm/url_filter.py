@@ -64,7 +64,7 @@ SITE_RULES = (
 SPAM_WORDS = (
     "cheap pills", "spam farm", "casino", "viagra", "cialis", "porn", "xxx", "poker", "escort",
     "payday loan", "free money", "replica watches", "betting", "jackpot",
-)
+)
 
 
 def judge_urls(urls: DataFrame, rules: Iterable[UrlRule], url_column: str = "url") -> DataFrame:
