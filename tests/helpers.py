@@ -1,13 +1,16 @@
-"""Comparison helpers: run SQL in DuckDB over the same Parquet tables and compare multisets."""
+"""Helpers of the tests: SQL in DuckDB over the same Parquet tables, comparison of rows as multisets,
+and short ways to write dates and invoices."""
 
 import datetime as dt
-import decimal
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import duckdb
 
+from tripledger import schemas as S
+
 TABLES = [
     "package_catalog", "settings", "users", "booking", "invoice", "invoice_items", "system_log",
     "booking_changes", "invoice_changes", "settings_changes", "user_requests",
@@ -27,7 +30,7 @@ def duck(folder):
 def norm(v):
     if v is None or isinstance(v, bool):
         return v
-    if isinstance(v, decimal.Decimal):
+    if isinstance(v, Decimal):
         return round(float(v), 6)
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 6)
@@ -53,3 +56,23 @@ def multiset_diff(a, b, limit=5):
     if ca == cb:
         return None
     return f"{len(a)} vs {len(b)} rows; only left {list((ca - cb).elements())[:limit]}; only right {list((cb - ca).elements())[:limit]}"
+
+
+def ts(s):
+    return dt.datetime.fromisoformat(s)
+
+
+def d(s):
+    return dt.date.fromisoformat(s)
+
+
+def inv_rows(spark, rows):
+    """Invoices from (id, email, name, package, total, status, invoice_date[, created_at[, booking_id]])."""
+    out = []
+    for r in rows:
+        iid, email, name, pkg, total, status, day = r[:7]
+        created = r[7] if len(r) > 7 else dt.datetime.combine(day, dt.time(12))
+        link = r[8] if len(r) > 8 else None
+        amt = Decimal(str(total))
+        out.append((iid, f"INV-{iid:04d}", link, day, name, email, pkg, amt, Decimal("0.00"), Decimal("0.00"), amt, status, created))
+    return spark.createDataFrame(out, S.INVOICE)
