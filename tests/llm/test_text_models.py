@@ -49,6 +49,24 @@ def test_disguised_words_are_restored(spark):
         assert restore(span, model).startswith(word)
 
 
+def test_toxic_words_are_found_in_every_disguise(spark):
+    # Made up for this test: insults in otherwise plain sentences, and disguised forms of them.
+    plain = "the boat left such a quiet harbour and you are on time for the evening train number "
+    insults = ["loser", "moron", "idiot"]
+    rows = [(i, plain + (f"{i} you {insults[i % 3]}" if i % 2 else f"{i} you traveller")) for i in range(240)]
+    toxic = [
+        "such a l o s e r", "you m 0 r 0 n", "you 1 d 1 0 t", "4 l o s e r", "you id" + "i" * 60 + "ot", "left,the,boat,and,the,m0ron,left,the,train,too",
+        "quiet/harbour/evening/1d1ot/quiet/harbour/evening", " ".join("thequietharbourandyouareamoronontimefortheeveningtrain"),
+        "thequ1etharbourandtheeveningtra1nandyouaream0ronont1mefortheboat",
+    ]
+    clean = ["such a b o a t", "1 0 1 0 1", "* * * * *", " ".join("thequietharbourandyouareontimefortheeveningtrain"), "a3f0" * 30, "the boat l", " o s e r"]
+    rows += list(enumerate(toxic, 1000)) + list(enumerate(clean, 2000))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(240)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
+    assert {text: scores[i] > 0.5 for i, text in rows[240:]} == dict.fromkeys(toxic, True) | dict.fromkeys(clean, False)
+
+
 def test_page_texts_follow_the_host(spark):
     # Made up for this test: a blog whose third page has a long unmarked side column.
     def page(body, side="<p>more</p>"):

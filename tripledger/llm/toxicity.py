@@ -8,6 +8,7 @@ then scored by word stems that labelled toxic documents hold far more often than
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -17,14 +18,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.llm.tables import keep_texts, saved
-from tripledger.llm.wordhash import NON_ALPHANUMERIC, SPACES, SpanHasher, text_chunks, word_spans
+from tripledger.llm.wordhash import NON_ALPHANUMERIC, SpanHasher, text_chunks, word_spans
 
 # Letters that a character may stand for.
 LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou", "€": "e", "£": "l",
 }
+SPACERS = " .-_*"
+ONE_LETTER_WORDS = "aeiouyà"
+# Characters that are restored at a time, and a length beyond which spaced letters may be a sentence.
 LONGEST_DISGUISE = 40
+SPACED_WORD = 8
+# Cost of a letter (its negative log-probability) beyond which text isn't language: words written
+# together cost 2 to 4, encoded data and checksums 5 to 7.
+NO_LANGUAGE = 4.5
+_REPEATED = re.compile(r"(.)\1{3,}", re.DOTALL)
 
 # Letters of the character model: 0 is any break between words, others share the last class.
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøùúûüýßœ"
@@ -71,50 +80,93 @@ def letter_model(texts: DataFrame) -> np.ndarray:
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES | 32) >= 97) & ((_BYTES | 32) <= 122) | (_BYTES >= 128)
 _LIKE = np.isin(_BYTES, [ord(c) for c in LOOKALIKES if ord(c) < 128])
-_SPACER = np.isin(_BYTES, [ord(c) for c in " .-_*"])
+_SIGN = _LIKE & NON_ALPHANUMERIC
+_SPACER = np.isin(_BYTES, [ord(c) for c in SPACERS])
+_DISGUISE = re.compile(rf"[{re.escape(''.join(LOOKALIKES))}][^\W\d_]|([a-z])\1\1", re.IGNORECASE)
 
 
 def disguised_spans(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, str]]:
-    """Row and text of every span that may hide a word: words in which a letter follows a
-    look-alike or comes three times in a row, and single letters set apart."""
-    if len(data) < 3:
+    """Row and text of every span that may hide words: words in which a letter follows a look-alike
+    or comes three times in a row, and single letters or look-alikes set apart, one letter at least."""
+    at = np.flatnonzero((data & 0xC0) != 0x80)  # where characters start
+    if len(at) < 3:
         return []
-    letter, like, spacer = _LETTER[data], _LIKE[data], _SPACER[data]
-    odd = np.zeros(len(data), bool)
+    chars = data[at]
+    letter, like, spacer = _LETTER[chars], _LIKE[chars], _SPACER[chars]
+    first = np.searchsorted(at, bounds[:-1][bounds[:-1] < bounds[1:]])  # of each row
+    first = first[first < len(at)]
+    second = first[first + 1 < len(at)] + 1
+
+    odd = np.zeros(len(at), bool)
     odd[1:] = like[:-1] & letter[1:]
-    odd[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]) & (data[2:] < 128)
-    starts, ends = word_spans(data, bounds, SPACES)
-    at = np.unique(np.searchsorted(starts, np.flatnonzero(odd), "right") - 1)
-    at = at[ends[at] - starts[at] <= LONGEST_DISGUISE]
-    spans = list(zip(starts[at].tolist(), ends[at].tolist()))
-    alone = letter.copy()
-    alone[1:] &= ~letter[:-1]
-    alone[:-1] &= ~letter[1:]
-    follows = np.zeros(len(data), bool)  # a single letter two places after another
+    odd[first] = False
+    thrice = np.zeros(len(at), bool)
+    thrice[2:] = letter[2:] & (chars[2:] == chars[1:-1]) & (chars[2:] == chars[:-2]) & (chars[2:] < 128)
+    thrice[first] = thrice[second] = False
+    starts, ends = word_spans(data, bounds, NON_ALPHANUMERIC & ~_LIKE)
+    words = np.unique(np.searchsorted(starts, at[odd | thrice], "right") - 1)
+    spans = list(zip(starts[words].tolist(), ends[words].tolist()))
+
+    def beside(kind: np.ndarray) -> np.ndarray:
+        """Whether the character before or after, in the same row, is of this kind."""
+        before, after = np.zeros(len(at), bool), np.zeros(len(at), bool)
+        before[1:], after[:-1] = kind[:-1], kind[1:]
+        before[first] = False
+        after[first[first > 0] - 1] = False
+        return before | after
+
+    # A sign beside a letter is punctuation or a spacer; a star may also be a spacer beside a sign.
+    star, sign = chars == ord("*"), _SIGN[chars]
+    plain = ~NON_ALPHANUMERIC[chars]
+    alone = (letter | like) & ~beside(plain) & ~(sign & beside(sign & ~star)) & ~(star & beside(star))
+    follows = np.zeros(len(at), bool)  # a single letter two places after another
     follows[2:] = alone[2:] & spacer[1:-1] & alone[:-2]
-    first = alone & ~follows
-    for start in np.flatnonzero(first[:-2] & follows[2:]).tolist():
-        end = start
-        while end + 2 < len(data) and follows[end + 2]:
-            end += 2
-        if 4 <= end - start <= LONGEST_DISGUISE * 2:
-            spans.append((start, end + 1))
+    follows[first] = follows[second] = False
+    goes_on = np.append(follows[2:], [False, False])
+    letters = np.append(0, np.cumsum(letter))
+    edges = np.append(at, len(data))
+    # Between two of a run's characters stands a spacer, so runs never overlap.
+    for a, b in zip(np.flatnonzero(alone & ~follows & goes_on).tolist(), np.flatnonzero(follows & ~goes_on).tolist()):
+        if b - a >= 4 and letters[b + 1] > letters[a]:
+            spans.append((int(edges[a]), int(edges[b + 1])))
     rows = np.searchsorted(bounds, [a for a, _ in spans], "right") - 1
     return [(int(r), data[a:b].tobytes().decode("utf-8", "replace")) for r, (a, b) in zip(rows, spans)]
 
 
-def restore(span: str, model: np.ndarray) -> str:
+def _joined(span: str) -> str | None:
+    """A run of single characters without the spacers between them; None for any other span."""
+    return span[::2] if len(span) > 4 and all(c in SPACERS for c in span[1::2]) else None
+
+
+def readings(span: str) -> Iterator[tuple[str, bool]]:
+    """The parts of a disguised span to restore, and whether words may start anywhere in each.
+
+    A run of single characters may be one word, start with a word or number of one character, or
+    be a whole sentence. Long spans are read in overlapping windows."""
+    spaced = _joined(span)
+    text = _REPEATED.sub(r"\1\1\1", (spaced or span).lower())
+    if len(text) <= LONGEST_DISGUISE:
+        yield text, False
+        if spaced and (text[0] in ONE_LETTER_WORDS or text[0] in LOOKALIKES):
+            yield text[1:], False
+    if len(text) > (SPACED_WORD if spaced else LONGEST_DISGUISE):
+        step = LONGEST_DISGUISE // 2
+        for start in range(0, max(1, len(text) - step), step):
+            part = text[start : start + LONGEST_DISGUISE]
+            if spaced or _DISGUISE.search(part):
+                yield part, True
+
+
+def restore(span: str, model: np.ndarray, language_only: bool = False) -> str:
     """The likeliest word behind a disguised span.
 
     Every character may be any letter that it looks like; one that repeats the last may also be
-    dropped. States are the last two letters of the word so far."""
-    span = span.lower()
-    if len(span) > 4 and all(c in " .-_*" for c in span[1::2]):
-        span = span[::2]
-    span = span.strip(".,;:?!()\"'")
+    dropped. States are the last two letters of the word so far. With ``language_only``, letters
+    as unlikely as encoded data give an empty word."""
+    span = (_joined(span) or span).lower().strip(".,;:?!()\"'")
     states = {(0, 0): (0.0, "")}
     last = ""
-    for char in span[:LONGEST_DISGUISE]:
+    for char in span:
         following: dict[tuple[int, int], tuple[float, str]] = {}
         letters = LOOKALIKES.get(char, char)
         for (a, b), (cost, word) in states.items():
@@ -125,7 +177,8 @@ def restore(span: str, model: np.ndarray) -> str:
                 if state not in following or value > following[state][0]:
                     following[state] = (value, longer)
         states, last = following, char
-    return max((cost + model[a, b, 0], word) for (a, b), (cost, word) in states.items())[1]
+    cost, word = max((cost + model[a, b, 0], word) for (a, b), (cost, word) in states.items())
+    return "" if language_only and cost < -NO_LANGUAGE * len(span) else word
 
 
 @dataclass
@@ -133,27 +186,31 @@ class _Reader:
     """Turns texts into hashed stems, those of restored words included."""
 
     model: np.ndarray
-    known: dict[str, str] = field(default_factory=dict)
+    known: dict[tuple[str, bool], str] = field(default_factory=dict)
 
     def stems(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each chunk: first row, number of rows, and row, word and stem hash of every stem."""
         for first_row, data, bounds in text_chunks(texts):
             rows, words, stems = _word_stems(data, bounds)
-            restored = [""] * (len(bounds) - 1)
+            restored: dict[bool, list[str]] = {anywhere: [""] * (len(bounds) - 1) for anywhere in (False, True)}
             for row, span in disguised_spans(data, bounds):
-                restored[row] += f"{self._restored(span)} "
-            if any(restored):
-                lines = [r.encode() for r in restored]
-                more = _word_stems(np.frombuffer(b"".join(lines), np.uint8), np.append(0, np.cumsum([len(x) for x in lines])))
-                rows, words, stems = (np.concatenate(x) for x in zip((rows, words, stems), more))
+                for part, anywhere in readings(span):
+                    restored[anywhere][row] += f"{self._restored(part, anywhere)} "
+            for anywhere, texts_of_rows in restored.items():
+                if any(texts_of_rows):
+                    lines = [r.encode() for r in texts_of_rows]
+                    more = (_stems_anywhere if anywhere else _word_stems)(
+                        np.frombuffer(b"".join(lines), np.uint8), np.append(0, np.cumsum([len(x) for x in lines]))
+                    )
+                    rows, words, stems = (np.concatenate(x) for x in zip((rows, words, stems), more))
             yield first_row, len(bounds) - 1, rows, words, stems
 
-    def _restored(self, span: str) -> str:
-        if span not in self.known:
+    def _restored(self, part: str, anywhere: bool) -> str:
+        if (part, anywhere) not in self.known:
             if len(self.known) > 200_000:
                 self.known.clear()
-            self.known[span] = restore(span, self.model)
-        return self.known[span]
+            self.known[part, anywhere] = restore(part, self.model, anywhere)
+        return self.known[part, anywhere]
 
 
 def _word_stems(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -170,6 +227,22 @@ def _word_stems(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
+def _stems_anywhere(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``_word_stems`` for words written together: a word of any stem's length, or the start of
+    a longer one, may stand at every place."""
+    starts, ends = word_spans(data, bounds, NON_ALPHANUMERIC)
+    ends_at = np.repeat(ends, ends - starts)
+    places = np.flatnonzero(~NON_ALPHANUMERIC[data])
+    hashed = SpanHasher(data)
+    out = [(np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2)]
+    for size in STEM_BYTES:
+        first = places[places + size <= ends_at]
+        rows = np.searchsorted(bounds, first, "right") - 1
+        word, stem = hashed(first, first + STEM_BYTES[0]), hashed(first, first + size)
+        out += [(rows, word, stem), (rows, word, stem + np.uint64(size))]
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
 @dataclass(frozen=True)
 class ToxicStems:
     """Stems that mark toxic texts, with their weights, ordered by hash; and how much their
