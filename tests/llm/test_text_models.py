@@ -96,6 +96,21 @@ def test_an_article_keeps_its_title_and_first_lines():
     assert text_at(blocks, best_path(blocks)) == "Title\nIntro.\n" + "word " * 89 + "word"
 
 
+def test_names_of_side_parts_on_a_wrapper_or_article_lose_no_text():
+    # Made up for this test: names that speak of side bars, comments and the like on what holds the article.
+    text, side = "word " * 89 + "word", '<div class="sidebar"><p>Side</p></div><div class="comments"><p>First!</p></div>'
+    pages = [
+        f'<div class="layout has-sidebar"><div class="text"><p>{text}</p></div>{side}</div>',
+        f'<article class="post category-social comments-open"><p>{text}</p></article>{side}',
+        f'<div class="with-sidebar"><article><p>{text}</p></article>{side}</div><div class="end"><p>Imprint</p></div>',
+        f'<article class="comments-open"><p>{text}</p></article><div class="comments">' + f'<article class="comment"><p>{"reply " * 50}</p></article>' * 9,
+        f'<div class="text"><p>{text} <span class="share">Share</span></p></div><div class="related"><article><p>Other</p></article></div>',
+    ]
+    for page in pages:
+        blocks = page_blocks(f"<body>{page}</body>")
+        assert text_at(blocks, best_path(blocks)) == text
+
+
 def test_url_verdicts(spark):
     cases = {
         "http://a.Example.ORG/es/x": ("a.example.org", "/es/x", "example.org/es/", "block"),

@@ -31,20 +31,23 @@ BLOCKS = frozenset(
     "tr ul".split()
 )
 CONTAINERS = frozenset("article body center div main section table td".split())
-# Words of a class or id that mark what isn't the article.
+# Words of a class or id that often mark what isn't the article. A wrapper or an article may bear one too.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promoted promotion related reply "
     "replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split()
 )
+# The share of a page's running text that counts as most of it.
+MOST = 0.7
 # An open one of these ends where another of the same group starts.
 _ENDS_ITSELF = {"p": BLOCKS, "li": {"li"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
 
 
 class _Element:
-    """An open element: its tag, path, containers and whether its text counts."""
+    """An open element: its tag, path, containers, whether its text counts, and the numbers of the
+    elements around it, itself included, whose names leave that in doubt."""
 
-    __slots__ = ("tag", "path", "container", "aside", "link")
+    __slots__ = ("tag", "path", "container", "aside", "link", "doubts")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None, number: int) -> None:
         names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
@@ -52,7 +55,10 @@ class _Element:
         self.tag = tag
         self.link = tag == "a" or bool(parent and parent.link)
         heads_page = tag == "header" and not (parent and ("article" in parent.path or "main" in parent.path))
-        self.aside = bool(parent and parent.aside) or tag in ASIDE or heads_page or (tag not in ("body", "html") and bool(words & ASIDE_WORDS))
+        self.aside = bool(parent and parent.aside) or tag in ASIDE or heads_page
+        self.doubts = parent.doubts if parent else ()
+        if tag not in ("body", "html") and words & ASIDE_WORDS:
+            self.doubts = (*self.doubts, number)
         self.path = parent.path if parent else ""
         self.container = parent.container if parent else ()
         if tag in CONTAINERS:
@@ -63,27 +69,23 @@ class _Element:
 def page_blocks(html: str) -> list[tuple[tuple, str, int]]:
     """The blocks of text outside menus, adverts and the like, in page order: the containers around
     each as (number, path), its text, and how much of it is links."""
-    blocks: list[tuple[tuple, str, int]] = []
+    found_blocks: list[tuple[tuple, list[tuple[str, bool, tuple]]]] = []
     stack: list[_Element] = []
-    pieces: list[str] = []
-    linked = 0
+    pieces: list[tuple[str, bool, tuple]] = []  # text, whether it is a link, and its doubts
+    articles: dict[int, tuple] = {}  # the doubts of each article element
     at = number = 0
 
     def flush() -> None:
-        nonlocal linked
+        nonlocal pieces
         if pieces:
-            text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
-            if text:
-                blocks.append((stack[-1].container if stack else (), text, linked))
-            pieces.clear()
-        linked = 0
+            found_blocks.append((stack[-1].container if stack else (), pieces))
+            pieces = []
 
     while at < len(html):
         found = _MARKUP.search(html, at)
         text = html[at : found.start() if found else len(html)]
         if text and not (stack and stack[-1].aside):
-            pieces.append(text)
-            linked += len(text) * bool(stack and stack[-1].link)
+            pieces.append((text, stack[-1].link, stack[-1].doubts) if stack else (text, False, ()))
         if not found:
             break
         at = found.end()
@@ -95,7 +97,7 @@ def page_blocks(html: str) -> list[tuple[tuple, str, int]]:
             at = end.end() if end else len(html)
             continue
         if tag == "br":
-            pieces.append(" ")
+            pieces.append((" ", False, ()))
         if tag in BLOCKS:
             flush()
         if closing:
@@ -111,10 +113,49 @@ def page_blocks(html: str) -> list[tuple[tuple, str, int]]:
                     break
             number += 1
             stack.append(_Element(tag, found[3], stack[-1] if stack else None, number))
+            if tag == "article":
+                articles[number] = stack[-1].doubts
     flush()
+    kept = _kept_doubts(found_blocks, articles)
+    blocks = []
+    for containers, parts in found_blocks:
+        parts = [p for p in parts if not p[2] or kept.issuperset(p[2])]
+        text = _SPACE.sub(" ", unescape("".join([p[0] for p in parts]))).strip()
+        if text:
+            blocks.append((containers, text, sum([len(p[0]) for p in parts if p[1]])))
     return blocks
 
 
+def _kept_doubts(blocks: list[tuple[tuple, list[tuple[str, bool, tuple]]]], articles: dict[int, tuple]) -> set[int]:
+    """The doubtful elements that hold the page's longest article, if that is longer than all text
+    beyond doubt, or most of the page's running text. Beside an article beyond doubt, the latter may
+    as well be comments on it, and isn't kept."""
+    if not any(p[2] for _, parts in blocks for p in parts):
+        return set()
+    total = sound = 0
+    doubtful: dict[int, int] = {}
+    inside = dict.fromkeys(articles, 0)
+    for containers, parts in blocks:
+        values: dict[tuple, int] = {}
+        for text, link, doubts in parts:
+            values[doubts] = values.get(doubts, 0) + len(_SPACE.sub(" ", text).strip()) * (-1 if link else 1)
+        for doubts, value in values.items():
+            value = max(0, value)
+            total += value
+            sound += value * (not doubts)
+            for element in doubts:
+                doubtful[element] = doubtful.get(element, 0) + value
+            for element, _ in containers:
+                if element in inside:
+                    inside[element] += value
+    beyond_doubt = any(inside[number] and not doubts for number, doubts in articles.items())
+    kept = set() if beyond_doubt else {element for element, value in doubtful.items() if value > MOST * total}
+    longest = max(inside, key=inside.get, default=None)
+    if longest is not None and inside[longest] > sound:
+        kept.update(articles[longest])
+    return kept
+
+
 def best_path(blocks: list[tuple[tuple, str, int]]) -> str:
     """The path of the innermost container that holds most of the page's running text; an article
     element that does goes before its own parts, which may lack its title or first lines."""
