@@ -111,6 +111,21 @@ def test_names_of_side_parts_on_a_wrapper_or_article_lose_no_text():
         assert text_at(blocks, best_path(blocks)) == text
 
 
+def test_text_around_the_longest_part_is_kept():
+    # Made up for this test: pages without an article element, most of whose text lies in one part.
+    text, links = "word " * 89 + "word", '<div class="more"><a href="/1">Other page</a> <a href="/2">One more</a></div>'
+    pages = [
+        f'<main><h1>Title</h1><p>Lead</p><div class="text"><p>{text}</p></div><p>End</p></main>{links}',
+        f'<div class="page"><div class="top"><h1>Title</h1></div><p>Lead</p><div class="text">{text}</div><div>End</div></div>{links}',
+        f"<main><section><h1>Title</h1><p>Lead</p></section><section><div><p>{text}</p></div></section><section>End</section></main>{links}",
+        f"<table><tr><td><h1>Title</h1></td></tr><tr><td>Lead</td></tr><tr><td>{text}</td></tr><tr><td>End</td></tr></table>{links}",
+        f'<h1>Title</h1><p>Lead</p><div class="text">{text}</div><p>End</p>',
+    ]
+    for page in pages:
+        blocks = page_blocks(f"<body>{page}</body>")
+        assert text_at(blocks, best_path(blocks)) == f"Title\nLead\n{text}\nEnd"
+
+
 def test_url_verdicts(spark):
     cases = {
         "http://a.Example.ORG/es/x": ("a.example.org", "/es/x", "example.org/es/", "block"),

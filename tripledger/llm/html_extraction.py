@@ -20,6 +20,8 @@ from tripledger.llm.tables import saved
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
+_ARTICLE = re.compile(r"/article(?:\.[^/]*)?$")
+_BODY = re.compile(r"/body(?:\.[^/]*)?$")
 
 # Elements that never close, that hold no page text, and that never hold main text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -157,8 +159,8 @@ def _kept_doubts(blocks: list[tuple[tuple, list[tuple[str, bool, tuple]]]], arti
 
 
 def best_path(blocks: list[tuple[tuple, str, int]]) -> str:
-    """The path of the innermost container that holds most of the page's running text; an article
-    element that does goes before its own parts, which may lack its title or first lines."""
+    """The path of the container that holds the page's main text: an article element with most of
+    the running text, or else the innermost container with most of it, widened."""
     worth: dict[tuple, float] = {}
     total = 0.0
     for containers, text, linked in blocks:
@@ -166,14 +168,41 @@ def best_path(blocks: list[tuple[tuple, str, int]]) -> str:
         total += value
         for container in containers:
             worth[container] = worth.get(container, 0.0) + value
-    good = [c for c, value in worth.items() if value > 0.7 * total]
-    articles = [c for c in good if re.search(r"/article(?:\.[^/]*)?$", c[1])]
-    return max(articles or good)[1] if good else ""
+    good = [c for c, value in worth.items() if value > MOST * total]
+    articles = [c for c in good if _ARTICLE.search(c[1])]
+    if articles:
+        return max(articles)[1]
+    return _widened(blocks, max(good))[1] if good else ""
+
+
+def _widened(blocks: list[tuple[tuple, str, int]], container: tuple) -> tuple:
+    """The outermost container around this one up to which each adds mostly running text, such as a
+    title, first lines or further sections, rather than links. An article is whole by itself, and
+    of the page's body only text outside other containers counts, since those may be side columns."""
+    if _ARTICLE.search(container[1]):
+        return container
+    around = next(containers for containers, _, _ in blocks if container in containers)
+    inner = container
+    for outer in reversed(around[: around.index(container)]):
+        added = [(c, len(text), linked) for c, text, linked in blocks if outer in c and inner not in c]
+        inner = outer
+        if not added:
+            continue
+        if 2 * sum(linked for _, _, linked in added) > sum(size for _, size, _ in added):
+            break
+        if _BODY.search(outer[1]) and any(c[-1] != outer for c, _, _ in added):
+            break
+        container = outer
+    return container
 
 
 def text_at(blocks: list[tuple[tuple, str, int]], path: str) -> str | None:
-    """The text of the containers with this path, one block a line; None if there is none."""
-    lines = [text for containers, text, _ in blocks if any(p == path for _, p in containers)]
+    """The text of the containers with this path, one block a line; None if there is none. A single
+    one is widened, since a page may have a title or first lines outside it where others have none."""
+    found = {c for containers, _, _ in blocks for c in containers if c[1] == path}
+    if len(found) == 1:
+        found = {_widened(blocks, *found)}
+    lines = [text for containers, text, _ in blocks if not found.isdisjoint(containers)]
     return "\n".join(lines) if lines else None
 
 
