@@ -160,6 +160,14 @@ def test_packing_of_odd_texts(spark):
     check_packing(pack_documents(frame, queries.tokenizer_file(), 64).collect(), texts, 64)
 
 
+def test_packing_keeps_the_ids_of_added_tokens(spark):
+    mark = "<|endoftext|>"
+    cases = [f"a{mark}b", f"{mark} a", f"a {mark}", mark, f"a  {mark}  b", f"x{mark}{mark}\n\n y", f"é\n {mark}é", f"<|{mark}|>"]
+    texts = dict(enumerate(cases))
+    frame = spark.createDataFrame(list(texts.items()), TEXT_SCHEMA).coalesce(1)
+    check_packing(pack_documents(frame, queries.tokenizer_file(), 64).collect(), texts, 64)
+
+
 def test_fullest_choice_is_the_best_of_all():
     rng = np.random.default_rng(1)
     for _ in range(60):

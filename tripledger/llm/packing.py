@@ -39,7 +39,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 def byte_level_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     """The byte-level BPE of a ``tokenizers`` file, whose ids are in the order of its merges, for the
-    faster encoder. Special tokens in a text are ordinary text.
+    faster encoder. The file's added tokens keep their own ids wherever they stand in a text.
 
     The file writes every byte as a printable character: itself where it is one, else the next
     free one from U+0100 on."""
@@ -48,10 +48,10 @@ def byte_level_encoding(tokenizer_file: str) -> tiktoken.Encoding:
     byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(rest)}
     with open(tokenizer_file, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content.get("added_tokens", ())}
+    special = {t["content"]: t["id"] for t in content.get("added_tokens", ())}
     vocabulary = {t: i for t, i in content["model"]["vocab"].items() if t not in special}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items()}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class WordEncoder:
@@ -60,6 +60,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str) -> None:
         self.encoding = byte_level_encoding(tokenizer_file)
+        self.added = sorted(self.encoding.special_tokens_set)
         self._clear()
 
     def _clear(self) -> None:
@@ -81,6 +82,11 @@ class WordEncoder:
             if len(self.ids) > CACHED_IDS:
                 self._clear()
 
+    def _encode(self, text: str) -> list[int]:
+        if any(token in text for token in self.added):
+            return self.encoding.encode(text, allowed_special="all")
+        return self.encoding.encode_ordinary(text)
+
     def _pieces(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -97,7 +103,7 @@ class WordEncoder:
         numbers = np.array([self.known.get(h, -1) for h in hashes.tolist()])
         new = np.flatnonzero(numbers < 0)
         texts = [data[starts[i] : ends[i]].tobytes().decode("utf-8", "replace") for i in first[new]]
-        encoded = [self.encoding.encode_ordinary(t) for t in texts]
+        encoded = [self._encode(t) for t in texts]
         numbers[new] = np.arange(len(new)) + len(self.sizes)
         self.known.update(zip(hashes[new].tolist(), numbers[new].tolist()))
         sizes = np.array([len(e) for e in encoded], np.int64)
