@@ -102,6 +102,18 @@ def test_license_notices_without_a_phrase(spark):
     assert found[14].labels == "cc-by,cc-by-nc" and found[13].n_base == 3
 
 
+def test_license_notices_across_lines_and_in_long_lines(spark):
+    # Made up for this test: a wrapped notice, and one whose words stand far apart in a long line.
+    filler = " some other words of a long line" * 5
+    texts = {
+        1: "Copyright\n\nRedistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        2: filler.join(["dedicated", "to", "the", "public", "domain"]),
+        3: filler + " and has dedicated the work\nto the public domain" + filler,
+    }
+    found = {r.doc_id: r.labels for r in scan_licenses(spark.createDataFrame(list(texts.items()), TEXT_SCHEMA)).collect()}
+    assert found == {1: "bsd", 2: "", 3: "public-domain"}
+
+
 def test_nearest_vectors(spark, folder):
     kept = {}
     for vec_id, vector in rows_of(spark, folder, "embeddings", "vec_id", "embedding").items():

@@ -1,8 +1,9 @@
-"""License notices in texts: exact phrases, and lines that contain most of a notice's words.
+"""License notices in texts: exact phrases, and passages that contain most of a notice's words.
 
-Lines and notices are joined as sets of words. The words of each notice are put in order of their
-frequency in all texts, rarest first. A line that contains enough of the notice must contain one of
-its first few words, so lines without one are never compared. All of it is built from Spark's own
+Passages are overlapping windows of words, twice as long as the notice, wherever its lines break.
+They and the notices are joined as sets of words. The words of each notice are put in order of their
+frequency in all texts, rarest first. A window that contains enough of the notice must contain one of
+its first few words, so windows without one are never compared. All of it is built from Spark's own
 functions.
 """
 
@@ -42,26 +43,23 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, A-Z lower-cased; a null
     text is empty. The base columns count the places of ``phrases`` and give the first and last
-    word they start at (null without one). ``labels`` adds every notice of which one line contains
-    at least ``containment`` of the distinct words; ``score`` is the largest share of a notice
-    found in a line, or 1 where a phrase stands. Columns of these names are replaced.
+    word they start at (null without one). ``labels`` adds every notice of which one passage, up to
+    twice as long, contains at least ``containment`` of the distinct words; ``score`` is the largest
+    share of a notice found in a passage, or 1 where a phrase stands. Columns of these names are replaced.
     """
     # Of all other letters only the Kelvin sign would become a plain one, and no phrase has a k.
     text = F.lower(F.coalesce(F.col(text_column), F.lit("")))
     kept = [c for c in docs.columns if c not in ADDED]
-    spaced = docs.select(*kept, text.alias("_lower"), _words(text).alias("_spaced"))
+    spaced = docs.select(*kept, _words(text).alias("_spaced"))
     counts = _word_counts(spaced, sorted({w for n in notices.values() for w in n.split()}))
     joined = {name: _NoticeJoin(notice, containment, counts) for name, notice in notices.items()}
 
     has = {phrase: F.contains(F.concat(F.lit(" "), "_spaced", F.lit(" ")), F.lit(f" {phrase} ")) for phrase in phrases}
+    rare = "|".join(sorted({w for j in joined.values() for w in j.prefix}))
+    has_rare = F.col("_spaced").rlike(rf"(^| )({rare})( |$)")
     # A column of its own, since a lambda would split the text again for every word.
-    spaced = spaced.withColumn("_words", F.when(reduce(Column.__or__, has.values()), F.split("_spaced", " ")))
+    spaced = spaced.withColumn("_words", F.when(reduce(Column.__or__, has.values(), has_rare), F.split("_spaced", " ")))
     places = F.concat(*(F.when(has[p], _places(F.col("_words"), p)).otherwise(_none("int")) for p in phrases))
-    rare = "|".join(sorted({w for j in joined.values() for w in j.prefix}))
-    lines = F.when(
-        F.col("_spaced").rlike(rf"(^| )({rare})( |$)"),
-        F.transform(F.split("_lower", "\n"), lambda line: F.array_distinct(F.split(_words(line), " "))),
-    )
     found = spaced.select(
         *kept,
         F.when(F.col("_spaced") == "", 0)
@@ -70,10 +68,10 @@ def scan_licenses(
         .alias("n_words"),
         places.alias("_places"),
         F.array_compact(F.array(*(F.when(has[p], F.lit(label)) for p, label in phrases.items()))).alias("_base"),
-        F.coalesce(lines, _none("array<string>")).alias("_lines"),
+        F.coalesce("_words", _none("string")).alias("_words"),
     )
-    shares = {name: F.coalesce(F.array_max(F.transform("_lines", j.share)), F.lit(0.0)) for name, j in joined.items()}
-    shared = found.withColumn("_shares", F.when(F.size("_lines") > 0, F.struct(*(s.alias(n) for n, s in shares.items()))))
+    shares = {name: j.share(F.col("_words")) for name, j in joined.items()}
+    shared = found.withColumn("_shares", F.when(F.size("_words") > 0, F.struct(*(s.alias(n) for n, s in shares.items()))))
     notice_labels = F.array_compact(
         F.array(*(F.when(F.col("_shares")[n] >= containment, F.lit(n)) for n in notices))
     )
@@ -124,9 +122,18 @@ class _NoticeJoin:
         self.words = sorted(set(notice.split()), key=lambda w: (counts.get(w, 0), w))
         self.needed = max(1, -int(-containment * len(self.words) // 1))
         self.prefix = self.words[: len(self.words) - self.needed + 1]
+        self.width = 2 * len(notice.split())
+
+    def share(self, words: Column) -> Column:
+        """The largest share of the notice in a window of a text's words. Texts too short and windows
+        without a prefix word are passed over; the best window starts with a word of the notice."""
+        every, prefix = (F.array(*(F.lit(w) for w in some)) for some in (self.words, self.prefix))
+        starts = F.array_compact(F.transform(words, lambda word, i: F.when(word.isin(self.words), i + 1)))
+
+        def share_from(start: Column) -> Column:
+            window = F.slice(words, start, self.width)
+            common = F.size(F.array_intersect(window, every)) / len(self.words)
+            return F.when(F.arrays_overlap(window, prefix), common).otherwise(0.0)
 
-    def share(self, line: Column) -> Column:
-        """The notice's share in a line; lines too short or without a prefix word are passed over."""
-        every = F.array(*(F.lit(w) for w in self.words))
-        worth = (F.size(line) >= self.needed) & F.arrays_overlap(line, F.array(*(F.lit(w) for w in self.prefix)))
-        return F.when(worth, F.size(F.array_intersect(line, every)) / len(self.words)).otherwise(0.0)
+        worth = (F.size(words) >= self.needed) & F.arrays_overlap(words, prefix)
+        return F.when(worth, F.array_max(F.transform(starts, share_from))).otherwise(0.0)
