@@ -68,3 +68,52 @@ def phrase_places(text, phrases):
         wanted = phrase.split()
         places += [(i, phrase) for i in range(len(words)) if words[i : i + len(wanted)] == wanted]
     return len(words), places
+
+
+def without_common_lines(texts, least):
+    """(lines, dropped lines, text that is left) of every text."""
+    keys = [[line.strip(" \t\n\x0b\x0c\r").translate(UPPER_TO_LOWER) for line in (t or "").split("\n")] for t in texts]
+    held = Counter(key for own in keys for key in set(own))
+    out = []
+    for text, own in zip(texts, keys):
+        kept = [line for line, key in zip((text or "").split("\n"), own) if not key or held[key] < least]
+        out.append((len(own), len(own) - len(kept), "\n".join(kept)))
+    return out
+
+
+def collocations(rows, least, covered_percent=50, top=2000):
+    """(lang, rank, phrase, a, l, r, n, score) from rows of (lang, text)."""
+    counts, totals = defaultdict(Counter), Counter()
+    for lang, text in rows:
+        for piece in re.split("[.,;:!?\x0A-\x0D]", (text or "").translate(UPPER_TO_LOWER)):
+            words = re.findall("[^\x20\x09]+", piece)
+            totals[lang or "und"] += len(words)
+            for n in (1, 2, 3):
+                counts[lang or "und"].update(tuple(words[i : i + n]) for i in range(len(words) - n + 1))
+    out = set()
+    for lang, f in counts.items():
+        phrases = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        covered = {
+            q for p, a in phrases.items() if len(p) == 3 for q in (p[:2], p[1:]) if 100 * a >= covered_percent * f[q]
+        }
+        scored = []
+        for p, a in phrases.items():
+            if p not in covered:
+                cuts = [(1000000 * a * a // (f[p[:k]] * f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p))]
+                score, _, left, right = min(cuts)
+                scored.append((-score, -a, " ".join(p).encode(), left, right))
+        for rank, (score, a, p, left, right) in enumerate(sorted(scored)[:top], 1):
+            out.add((lang, rank, p.decode(), -a, left, right, totals[lang], -score))
+    return out
+
+
+def hard_negatives(rows, anchors, positives=5, negatives=10):
+    """(anchor, positive, rank, negative, their scores) from rows of (id, label, vector)."""
+    rows = [r for r in rows if None not in r]
+    out = set()
+    for anchor, label, vector in sorted(r for r in rows if r[0] in anchors):
+        scored = sorted((-sum(x * y for x, y in zip(vector, v)), i, other) for i, other, v in rows if i != anchor)
+        for best, positive, _ in [s for s in scored if s[2] == label][:positives]:
+            near = [(s, i) for s, i, other in scored if other != label and 30 * -best <= 100 * -s <= 90 * -best]
+            out |= {(anchor, positive, rank, i, -best, -s) for rank, (s, i) in enumerate(near[:negatives], 1)}
+    return out

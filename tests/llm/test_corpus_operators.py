@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import os
 import zlib
 from collections import defaultdict
 
@@ -27,14 +26,6 @@ ODD_TEXTS = [
 TEXT_SCHEMA = "doc_id long, text string"
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
-def folder(request, data_root):
-    path = os.path.join(data_root, request.param)
-    if not os.path.isdir(path):
-        pytest.skip(f"no tables in {path}")
-    return path
-
-
 def rows_of(spark, folder, table, *columns):
     return dict(spark.read.parquet(f"{folder}/{table}.parquet").select(*columns).collect())
 

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.llm.chat_format import format_chats
+from tripledger.llm.collocations import find_collocations
 from tripledger.llm.decontamination import mark_contamination
+from tripledger.llm.hard_negatives import mine_hard_negatives
 from tripledger.llm.html_extraction import extract_main_text
 from tripledger.llm.license_scan import scan_licenses
+from tripledger.llm.line_dedup import drop_common_lines
 from tripledger.llm.ngram_join import near_duplicates
 from tripledger.llm.packing import pack_documents
 from tripledger.llm.quality import score_quality
@@ -38,15 +41,29 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "pattern")
 
 
-def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The 20 best matches of every 20th vector, by the inner product of components in 64ths."""
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+def _whole_vectors(spark: SparkSession, folder: str, scale: int) -> DataFrame:
+    """The embeddings without nulls, NaN or infinities, each component as a whole number of 1 / scale."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     vectors = _table(spark, folder, "embeddings").where(F.col("vec_id").isNotNull() & F.coalesce(sound, F.lit(False)))
-    vectors = vectors.select("vec_id", whole.alias("vector"))
+    return vectors.select("vec_id", "label", whole.alias("vector"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches of every 20th vector, by the inner product of components in 64ths."""
+    vectors = _whole_vectors(spark, folder, 64).drop("label")
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every 100th vector. Every seventh
+    vector carries the next label, as noise that the search has to live with."""
+    vectors = _whole_vectors(spark, folder, 256)
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.withColumn("label", noisy)
+    return mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates: four-word n-grams, similarity 0.85 or more."""
     return near_duplicates(_table(spark, folder, "documents"), shingle=4, percent=85)
@@ -111,3 +128,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _held_out(3, 1)
     labels = _table(spark, folder, "labels").where(~held_out)
     return _predictions(score_toxicity(_table(spark, folder, "documents"), labels), held_out)
+
+
+def texts_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, those that ten documents or more share, and a digest of what is left."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    lines = F.col("lines")
+    return drop_common_lines(documents, documents=10).select(
+        "doc_id", lines.n_lines.alias("n_lines"), lines.n_dropped.alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256")
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return find_collocations(_table(spark, folder, "documents"))
