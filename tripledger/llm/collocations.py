@@ -11,6 +11,7 @@ inner nodes need no comparison, since the longer phrases around them are just as
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,14 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD_ENDS = PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
-# Word occurrences that a task counts at a time: about 150 MB.
-BUFFER_WORDS = 1 << 21
+# Word occurrences that a task counts at a time: about 100 MB.
+BUFFER_WORDS = 1 << 18
 END = 0  # stands for the word after a piece's last
+# Words of a sample of texts get short numbers, so that three of them fit one key of 64 bits: that
+# halves what is shuffled. All other words are known by their hashes; results do not depend on it.
+NUMBER_BITS = 21
+NUMBERED_WORDS = 1 << 20
+SAMPLE_TEXTS = 20_000
 
 
 def find_collocations(
@@ -47,13 +53,15 @@ def find_collocations(
     scores go by the higher a, then by the phrase's bytes.
 
     A null language is ``und``; null and blank texts have no words; repeated rows all count. Words
-    are told apart by 64-bit hashes.
+    are told apart by 62-bit hashes.
     """
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang")
     texts = docs.select(lang, F.col(text_column).alias("text"))
-    graph = saved(_flows(texts.mapInArrow(_count_edges, "lang string, a long, b long, c long, n long"), least), "phrase-graph")
+    numbered = _numbered_words(texts.select("text"))
+    edges = texts.mapInArrow(partial(_count_edges, numbered), "lang string, x long, y long, z long, n long")
+    graph = saved(_flows(edges, least), "phrase-graph")
     words = graph.where("length = 1").select("lang", F.col("a").alias("word"), F.col("n").alias("word_n"))
-    spelled = texts.select("text").mapInArrow(_spell, "word long, spelling binary")
+    spelled = texts.select("text").mapInArrow(partial(_spell, numbered), "word long, spelling binary")
     spelled = spelled.join(words.select("word").distinct(), "word", "left_semi").dropDuplicates(["word"])
     words = saved(words.join(spelled, "word").withColumn("spelling", F.col("spelling").cast("string")), "phrase-words")
 
@@ -81,17 +89,39 @@ def _buffers(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[list
         yield [np.concatenate(c) for c in zip(*held)]
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return np.maximum(SpanHasher(data)(starts, ends), np.uint64(END + 1))
+def _numbered_words(texts: DataFrame) -> np.ndarray:
+    """The hashes of up to NUMBERED_WORDS frequent words of about SAMPLE_TEXTS texts, in order."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (hashes,) in _buffers(batches, lambda _, __, data, bounds: (_hashes(data, bounds),)):
+            words, n = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word with the two after it in its piece (END beyond), counted within a task."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, texts.count()))
+    counts = texts.sample(share, seed=1).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    words = counts.orderBy(F.desc("n"), "word").limit(NUMBERED_WORDS).toArrow()["word"]
+    return np.sort(np.asarray(words, np.int64).view(np.uint64))
+
+
+def _hashes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return SpanHasher(data)(*word_spans(data, bounds, WORD_ENDS))
+
+
+def _codes(hashes: np.ndarray, numbered: np.ndarray) -> np.ndarray:
+    """A numbered word's place, from 1, or a hash above all numbers."""
+    if not len(numbered):
+        return hashes >> np.uint64(2) | np.uint64(1 << 62)
+    place = np.minimum(np.searchsorted(numbered, hashes), len(numbered) - 1)
+    return np.where(numbered[place] == hashes, place.astype(np.uint64) + np.uint64(1), hashes >> np.uint64(2) | np.uint64(1 << 62))
+
+
+def _count_edges(numbered: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word with the two after it in its piece (END beyond), as a key, counted within a task."""
     langs: dict[str, int] = {}
 
     def read(batch: pa.RecordBatch, first_row: int, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
         starts, ends = word_spans(data, bounds, WORD_ENDS)
-        a = _hashes(data, starts, ends)
+        a = _codes(SpanHasher(data)(starts, ends), numbered)
         rows = np.searchsorted(bounds, starts, "right") - 1
         piece = np.cumsum(PIECE_ENDS[data])[starts] + rows
         goes_on = np.append(piece[1:] == piece[:-1], False)[: len(a)]
@@ -102,28 +132,29 @@ def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return numbers[np.asarray(held.indices)[rows]], a, b, c
 
     for lang, a, b, c in _buffers(batches, read):
-        # Ordered by node first: neighbouring rows then share their words and compress well.
-        node = (a * np.uint64(0x9E3779B97F4A7C15) + b + lang) * np.uint64(0xBF58476D1CE4E5B9)
-        order = np.argsort((node & ~np.uint64(0xFFFFFF)) | (c >> np.uint64(40)))
-        columns = [x[order] for x in (lang, a, b, c)]
+        short = (a | b | c) >> np.uint64(NUMBER_BITS) == 0
+        packed = (a << np.uint64(2 * NUMBER_BITS)) | (b << np.uint64(NUMBER_BITS)) | c | np.uint64(1 << 63)
+        x, y, z = np.where(short, packed, a), np.where(short, 0, b).astype(np.uint64), np.where(short, 0, c).astype(np.uint64)
+        order = np.argsort(x + y * np.uint64(0x9E3779B97F4A7C15) + z * np.uint64(0xBF58476D1CE4E5B9))
+        columns = [k[order] for k in (lang, x, y, z)]
         new = np.ones(len(order), bool)
-        new[1:] = np.any([x[1:] != x[:-1] for x in columns], axis=0)
+        new[1:] = np.any([k[1:] != k[:-1] for k in columns], axis=0)
         at = np.flatnonzero(new)
-        lang, a, b, c = (x[at] for x in columns)
+        lang, *keys = (k[at] for k in columns)
         names = pa.DictionaryArray.from_arrays(pa.array(lang.astype(np.int32)), pa.array(list(langs), pa.string()))
         yield pa.RecordBatch.from_arrays(
-            [names.cast(pa.string()), *(pa.array(x.view(np.int64)) for x in (a, b, c)), pa.array(np.diff(np.append(at, len(order))))],
-            ["lang", "a", "b", "c", "n"],
+            [names.cast(pa.string()), *(pa.array(k.view(np.int64)) for k in keys), pa.array(np.diff(np.append(at, len(order))))],
+            ["lang", "x", "y", "z", "n"],
         )
 
 
-def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spell(numbered: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and their hashes, each once per task."""
     seen = np.zeros(0, np.uint64)
     for batch in batches:
         for _, data, bounds in text_chunks(batch.column("text")):
             starts, ends = word_spans(data, bounds, WORD_ENDS)
-            words, first = np.unique(_hashes(data, starts, ends), return_index=True)
+            words, first = np.unique(_codes(SpanHasher(data)(starts, ends), numbered), return_index=True)
             new = ~np.isin(words, seen, assume_unique=True)
             seen = np.union1d(seen, words[new])
             lower, first = LOWER[data].tobytes(), first[new]
@@ -137,22 +168,39 @@ def _flows(edges: DataFrame, least: int) -> DataFrame:
     """Counts of phrases of 3, 2 and 1 words (length, a, b, c, n) that occur ``least`` times or
     more, and each language's total as length 0. Every count is passed on to the phrase without
     its last word, so each length is summed from the next longer one."""
-    keys = ["lang", "length", "a", "b", "c"]
+    keys = ["lang", "length", "x", "y", "z"]
     counts = edges.withColumn("length", F.lit(3))
-    for length, last in ((3, "c"), (2, "b"), (1, "a")):
+    for length in (3, 2, 1):
         counts = counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+        words = _key_words()
+        kept = (F.col("n") >= least) & (words[length - 1] != END)
+        shorter = F.struct("lang", F.lit(length - 1).alias("length"), *_word_key(words[: length - 1]), "n")
         own = F.struct(*keys, "n")
-        shorter = F.struct(
-            "lang", F.lit(length - 1).alias("length"),
-            *((F.lit(END).cast("long") if c >= last else F.col(c)).alias(c) for c in "abc"), "n",
-        )
-        kept = (F.col("n") >= least) & (F.col(last) != END)
         counts = counts.select(
             F.inline(
                 F.when(F.col("length") != length, F.array(own)).when(kept, F.array(own, shorter)).otherwise(F.array(shorter))
             )
         )
-    return counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    counts = counts.groupBy(*keys).agg(F.sum("n").alias("n"))
+    return counts.select("lang", "length", *(word.alias(name) for word, name in zip(_key_words(), "abc")), "n")
+
+
+def _key_words() -> list[Column]:
+    """The three words of a key x, y, z: numbers in x if its highest bit is set, else one in each."""
+    number = [F.shiftright("x", NUMBER_BITS * i).bitwiseAND((1 << NUMBER_BITS) - 1) for i in (2, 1, 0)]
+    return [F.when(F.col("x") < 0, n).otherwise(F.col(c)) for n, c in zip(number, "xyz")]
+
+
+def _word_key(words: list[Column]) -> list[Column]:
+    """The key of up to three words; see _key_words."""
+    words = words + [F.lit(END).cast("long")] * (3 - len(words))
+    short = F.greatest(*words) < 1 << NUMBER_BITS
+    packed = F.lit(-(1 << 63))
+    for i, word in enumerate(words):
+        packed = packed.bitwiseOR(F.shiftleft(word, NUMBER_BITS * (2 - i)))
+    return [F.when(short, packed).otherwise(words[0]).alias("x")] + [
+        F.when(short, 0).otherwise(word).cast("long").alias(name) for word, name in zip(words[1:], "yz")
+    ]
 
 
 def _node(first: str, second: str) -> Column:
