@@ -30,6 +30,7 @@ ROW_BITS = np.uint64(12)
 ELEMENT_BITS = np.uint64(52)
 _ELEMENT = np.uint64((1 << 52) - 1)
 SKETCH_WORDS = 8
+FIRST_BUCKETS = 12
 
 
 def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -351,28 +352,36 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
 
 
 def _across(shared: DataFrame, groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of a bucket that no link connects yet and that sizes and sketches leave possible."""
+    """Pairs of a bucket that no link connects yet and that sizes and sketches leave possible.
+
+    Two sets often share many buckets. Each row carries the first few of its set's buckets: where
+    two sets' first ones have some in common, the pair is made in the first of these alone."""
     members = shared.select("bucket", "set_id").join(groups, "set_id", "left")
     members = members.select("bucket", "set_id", F.coalesce("group_id", "set_id").alias("group_id"))
     bucket = Window.partitionBy("bucket")
     several = members.select(
         "*", F.min("group_id").over(bucket).alias("low"), F.max("group_id").over(bucket).alias("high")
     ).where("low < high")
-    outlined = saved(several.drop("low", "high").join(sets.select("set_id", *OUTLINE), "set_id"), "open-buckets")
+    several = saved(several.drop("low", "high"), "open-buckets")
+    first = F.slice(F.array_sort(F.collect_list("bucket")), 1, FIRST_BUCKETS).alias("first")
+    outlines = sets.select("set_id", *OUTLINE).join(several.groupBy("set_id").agg(first), "set_id")
+    outlined = saved(several.join(outlines, "set_id"), "open-buckets")
     one, other = (
         outlined.select(
             F.col("bucket").alias(f"bucket_{side}"),
             F.col("group_id").alias(f"group_{side}"),
             F.col("set_id").alias(side),
-            *(F.col(c).alias(f"{c}_{side}") for c in OUTLINE),
+            *(F.col(c).alias(f"{c}_{side}") for c in [*OUTLINE, "first"]),
         )
         for side in "ab"
     )
+    shared_first = F.array_min(F.array_intersect("first_a", "first_b"))
     open_pairs = one.join(
         other,
         (F.col("bucket_a") == F.col("bucket_b"))
         & (F.col("a") < F.col("b"))
         & (F.col("group_a") != F.col("group_b"))
-        & _may_be_similar(similarity),
+        & _may_be_similar(similarity)
+        & (F.coalesce(shared_first, "bucket_a") == F.col("bucket_a")),
     )
     return open_pairs.select("a", "b").distinct()
