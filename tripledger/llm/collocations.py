@@ -25,8 +25,9 @@ PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORD_ENDS = PIECE_ENDS | np.isin(np.arange(256), [0x20, 0x09])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
-# Word occurrences that a task counts at a time: about 100 MB.
-BUFFER_WORDS = 1 << 18
+# What a task works on at a time: bytes of text, and word occurrences to count.
+CHUNK_BYTES = 1 << 17
+BUFFER_WORDS = 1 << 17
 END = 0  # stands for the word after a piece's last
 # Words of a sample of texts get short numbers, so that three of them fit one key of 64 bits: that
 # halves what is shuffled. All other words are known by their hashes; results do not depend on it.
@@ -79,7 +80,7 @@ def _buffers(batches: Iterator[pa.RecordBatch], read: Callable) -> Iterator[list
     """What ``read`` gives for every chunk of texts, joined to arrays of about BUFFER_WORDS words."""
     held, size = [], 0
     for batch in batches:
-        for first_row, data, bounds in text_chunks(batch.column("text")):
+        for first_row, data, bounds in text_chunks(batch.column("text"), CHUNK_BYTES):
             held.append(read(batch, first_row, data, bounds))
             size += len(held[-1][0])
             if size >= BUFFER_WORDS:
@@ -152,7 +153,7 @@ def _spell(numbered: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[
     """Words and their hashes, each once per task."""
     seen = np.zeros(0, np.uint64)
     for batch in batches:
-        for _, data, bounds in text_chunks(batch.column("text")):
+        for _, data, bounds in text_chunks(batch.column("text"), CHUNK_BYTES):
             starts, ends = word_spans(data, bounds, WORD_ENDS)
             words, first = np.unique(_codes(SpanHasher(data)(starts, ends), numbered), return_index=True)
             new = ~np.isin(words, seen, assume_unique=True)

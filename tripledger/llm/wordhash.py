@@ -83,9 +83,9 @@ class SpanHasher:
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
 
-def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The UTF-8 bytes of some consecutive texts at a time: first row, bytes, row bounds. A chunk
-    has about CHUNK_BYTES (a longer text is a chunk of its own) and at most CHUNK_ROWS rows. A
+    has about ``chunk_bytes`` (a longer text is a chunk of its own) and at most CHUNK_ROWS rows. A
     null text is empty."""
     texts = texts.cast(pa.large_binary()) if not pa.types.is_large_binary(texts.type) else texts
     if texts.null_count:
@@ -96,7 +96,7 @@ def text_chunks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + CHUNK_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(ends, ends[row] + chunk_bytes, "right")) - 1)
         stop = min(stop, row + CHUNK_ROWS)
         yield row, data[ends[row] : ends[stop]], ends[row : stop + 1] - ends[row]
         row = stop
