@@ -85,7 +85,7 @@ def test_booking_change_stream_ends_like_one_batch(spark, small_dir, scratch):
     for part in range(PARTS):
         arrive(changes, "seq", part, src, scratch)
         feeds.start_booking_change_stream(
-            spark, src, table_path(small_dir, "booking"), inv, table_path(small_dir, "system_log"), users, out, ck
+            spark, src, table_path(small_dir, "booking"), table_path(small_dir, "invoice"), table_path(small_dir, "system_log"), users, out, ck
         )
     got = feeds.current_bookings(spark, table_path(small_dir, "booking"), out)
     want = C.apply_booking_changes(bk, inv, changes, log, users).table
@@ -97,6 +97,7 @@ def test_repeated_changes_and_deleted_ids_are_not_used_again(spark, scratch):
     bk = spark.createDataFrame([(1000, "a@example.com", 1, "P", DAY.date(), DAY.date(), None, DAY)], BOOKING)
     bk.write.parquet(f"{scratch}/booking")
     spark.createDataFrame([], SYSTEM_LOG).write.parquet(f"{scratch}/log")
+    spark.createDataFrame([], INVOICE).write.parquet(f"{scratch}/invoice")
     create = {"package_id": "1", "package_name": "P", "from_date": "2025-01-01", "to_date": "2025-01-08", "op": "create"}
     posted = {"received_at": DAY}
     arrivals = [
@@ -109,7 +110,7 @@ def test_repeated_changes_and_deleted_ids_are_not_used_again(spark, scratch):
         row = [tuple({**posted, **change}.get(f.name) for f in BOOKING_CHANGES.fields)]
         spark.createDataFrame(row, BOOKING_CHANGES).coalesce(1).write.mode("append").parquet(f"{scratch}/src")
         feeds.start_booking_change_stream(
-            spark, f"{scratch}/src", f"{scratch}/booking", spark.createDataFrame([], INVOICE), f"{scratch}/log",
+            spark, f"{scratch}/src", f"{scratch}/booking", f"{scratch}/invoice", f"{scratch}/log",
             spark.createDataFrame([], USERS), f"{scratch}/out", f"{scratch}/ck",
         )
     got = feeds.current_bookings(spark, f"{scratch}/booking", f"{scratch}/out").collect()

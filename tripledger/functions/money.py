@@ -24,7 +24,7 @@ def sum0(c: Column) -> Column:
 
 def tax_amount(price: Column, tax: Column) -> Column:
     """price * tax / 100, exact and unrounded, with a NULL tax counted as 0."""
-    return (price * F.coalesce(tax, dec("0", 5, 2)) / F.lit(100)).cast("decimal(18,4)")
+    return (price * F.coalesce(tax, dec("0", 5, 2)) / F.lit(100)).cast("decimal(18,6)")
 
 
 def computed_total(price: Column, tax: Column, discount: Column) -> Column:

@@ -229,15 +229,13 @@ def numbering_base(inv: DataFrame, start: str = "safe") -> DataFrame:
     if start == "count":
         base = count
     elif start == "safe":
-        number = trailing_number(F.col("invoice_number"))
-        # A longer run of digits is no number that this job gave out.
-        highest = F.max(F.when(number < F.lit(10**18).cast("decimal(38,0)"), number))
+        highest = F.max(trailing_number(F.col("invoice_number")))
         base = F.greatest(count, F.coalesce(highest, F.lit(0).cast("decimal(38,0)")))
     else:
         raise ValueError(f"unknown numbering start {start!r}; expected 'safe' or 'count'")
     return inv.agg(
         F.coalesce(F.max("invoice_id"), F.lit(0).cast("bigint")).alias("max_invoice_id"),
-        base.cast("bigint").alias("number_base"),
+        base.alias("number_base"),
     )
 
 

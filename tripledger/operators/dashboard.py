@@ -115,17 +115,14 @@ def recent_invoices(inv: DataFrame, bk: DataFrame, k: int = 5) -> DataFrame:
     """The k newest invoices by created_at (ties by higher id) with their bookings' travel
     dates.
 
-    The k rows are taken first (one scan with a per-task top-k) and brought to the driver:
-    they are the result itself, at most k rows. Their booking ids then become an IN filter
-    that Parquet applies to row-group statistics, so the booking table is pruned rather than
-    joined whole; booking_id is unique there, so no invoice is repeated."""
+    The k rows are found first, with a top-k per task. They are few enough to be sent to the
+    tasks that read the bookings, so the booking table is neither shuffled nor sorted;
+    booking_id is unique there, so no invoice is repeated."""
     cols = ["invoice_id", "invoice_number", "booking_id", "customer_name", "package_name", "total_amount", "payment_status", "created_at"]
     newest = inv.orderBy(F.desc("created_at"), F.desc("invoice_id")).limit(k).select(*cols)
-    rows = newest.collect()
-    top = inv.sparkSession.createDataFrame(rows, newest.schema)
-    ids = sorted({r["booking_id"] for r in rows if r["booking_id"] is not None})
-    dates = bk.where(F.col("booking_id").isin(ids)).select("booking_id", "from_date", "to_date")
-    joined = top.join(F.broadcast(dates), "booking_id", "left")
+    wanted = F.broadcast(newest.select("booking_id").where("booking_id is not null"))
+    dates = bk.select("booking_id", "from_date", "to_date").join(wanted, "booking_id", "left_semi")
+    joined = newest.join(F.broadcast(dates), "booking_id", "left")
     return joined.orderBy(F.desc("created_at"), F.desc("invoice_id")).select(
         "invoice_id",
         "invoice_number",

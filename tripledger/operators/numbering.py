@@ -55,10 +55,13 @@ def _column(value: Column | int) -> Column:
 def format_number_code(prefix: Column, n: Column) -> Column:
     """prefix followed by n in at least four digits, zero-padded and never truncated
     ('INV-0042', 'INV-10000')."""
-    return F.concat(prefix, F.format_string("%04d", n.cast("bigint")))
+    digits = n.cast("decimal(38,0)").cast("string")
+    return F.concat(prefix, F.when(F.length(digits) < 4, F.lpad(digits, 4, "0")).otherwise(digits))
 
 
 def trailing_number(c: Column) -> Column:
-    """The run of digits that ends a code, as a number (NULL when it ends in no digit)."""
+    """The run of digits that ends a code, as a number (NULL when it ends in no digit). A number of
+    more than 38 digits fails the job: leaving it out could give out a number twice."""
     digits = F.regexp_extract(c, r"([0-9]+)$", 1)
-    return F.when(digits != "", digits.try_cast("decimal(38,0)"))
+    too_long = F.raise_error(F.concat(F.lit("a number of more than 38 digits ends the code "), c))
+    return F.when(digits != "", F.coalesce(digits.try_cast("decimal(38,0)"), too_long.cast("decimal(38,0)")))

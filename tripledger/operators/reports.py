@@ -11,7 +11,7 @@ revenue_trend_series; every status in the package and customer reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import (
@@ -40,6 +40,23 @@ def _amt():
     return F.col("total_amount")
 
 
+def _invoices(rows: DataFrame, condition: Column | None = None) -> Column:
+    """The number of invoices in a group: of rows, or of totals over them (see range_totals)."""
+    one = F.col("invoices") if "invoices" in rows.columns else F.lit(1).cast("bigint")
+    return F.coalesce(F.sum(one if condition is None else F.when(condition, one)), F.lit(0)).cast("bigint")
+
+
+def range_totals(inv: DataFrame, keys: list[str], start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
+    """Invoices of a report range added up by ``keys`` and, unless invoice_date is one of them, by
+    month: total_amount, the number of ``invoices`` and the earliest invoice_date. The reports give
+    the same results over these totals as over the invoices, as long as they need no other column."""
+    rows = report_range(inv, start, end, as_of)
+    by = keys if "invoice_date" in keys else [*keys, month_start(F.col("invoice_date")).alias("_month")]
+    dates = [] if "invoice_date" in keys else [F.min("invoice_date").alias("invoice_date")]
+    totals = rows.groupBy(*by).agg(sum0(_amt()).alias("total_amount"), F.count(F.lit(1)).alias("invoices"), *dates)
+    return totals.drop("_month")
+
+
 def report_range(inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
     """Invoices whose invoice_date lies in [start, end]. The bounds are typed date literals, so
     the predicate reaches the Parquet scan; on a table partitioned by invoice_month a month
@@ -60,9 +77,9 @@ def financial_summary(inv: DataFrame, start: DateLike = None, end: DateLike = No
     rows = report_range(inv, start, end, as_of)
     agg = rows.agg(
         sum0(F.when(_paid(), _amt())).alias("total_revenue"),
-        F.count(F.lit(1)).alias("total_invoices"),
-        F.count_if(_paid()).alias("paid_invoices"),
-        F.count_if(_pending()).alias("pending_invoices"),
+        _invoices(rows).alias("total_invoices"),
+        _invoices(rows, _paid()).alias("paid_invoices"),
+        _invoices(rows, _pending()).alias("pending_invoices"),
     )
     return agg.withColumn(
         "avg_invoice_value",
@@ -72,7 +89,7 @@ def financial_summary(inv: DataFrame, start: DateLike = None, end: DateLike = No
 
 def _by_status(inv: DataFrame, start, end, as_of) -> DataFrame:
     rows = report_range(inv, start, end, as_of)
-    return rows.groupBy("payment_status").agg(F.count(F.lit(1)).alias("count"), sum0(_amt()).alias("amount"))
+    return rows.groupBy("payment_status").agg(_invoices(rows).alias("count"), sum0(_amt()).alias("amount"))
 
 
 def revenue_by_status(inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
@@ -85,7 +102,7 @@ def monthly_trend(inv: DataFrame, start: DateLike = None, end: DateLike = None,
     without paid invoices are absent."""
     rows = report_range(inv, start, end, as_of).where(_paid())
     agg = rows.groupBy(month_start(F.col("invoice_date")).alias("m")).agg(
-        sum0(_amt()).alias("revenue"), F.count(F.lit(1)).alias("invoice_count")
+        sum0(_amt()).alias("revenue"), _invoices(rows).alias("invoice_count")
     )
     return agg.orderBy("m").select(month_text(F.col("m")).alias("month"), "revenue", "invoice_count")
 
@@ -101,11 +118,12 @@ def invoice_age(inv: DataFrame, start: DateLike = None, end: DateLike = None, as
     future-dated ones give negative ages."""
     day = resolve_as_of(as_of)
     rows = report_range(inv, start, end, as_of)
+    weight = F.col("invoices") if "invoices" in rows.columns else F.lit(1).cast("bigint")
     agg = rows.groupBy("payment_status").agg(
-        F.avg(F.datediff(date_lit(day), F.col("invoice_date")).cast("double")).alias("avg_age_days"),
-        F.count(F.lit(1)).alias("count"),
+        F.sum(F.datediff(date_lit(day), F.col("invoice_date")) * weight).alias("days"), _invoices(rows).alias("count")
     )
-    return agg.orderBy(status_rank("payment_status"), "payment_status")
+    mean = (F.col("days").cast("double") / F.col("count")).alias("avg_age_days")
+    return agg.orderBy(status_rank("payment_status"), "payment_status").select("payment_status", mean, "count")
 
 
 def new_customers(inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
@@ -121,7 +139,7 @@ def new_customers(inv: DataFrame, start: DateLike = None, end: DateLike = None,
 
 def _package_totals(rows: DataFrame) -> DataFrame:
     """Invoice count and amount per package key with one stored spelling per key."""
-    per_raw = rows.groupBy("package_name").agg(F.count(F.lit(1)).alias("n"), sum0(_amt()).alias("amt"))
+    per_raw = rows.groupBy("package_name").agg(_invoices(rows).alias("n"), sum0(_amt()).alias("amt"))
     keyed = per_raw.withColumn("package_key", text_key(F.col("package_name")))
     totals = keyed.groupBy("package_key").agg(
         F.sum("n").alias("bookings_count"),
@@ -149,7 +167,7 @@ def package_performance(inv: DataFrame, start: DateLike = None, end: DateLike =
 def package_trend(inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> DataFrame:
     """Invoice count per package key and month, all statuses."""
     rows = report_range(inv, start, end, as_of)
-    per_raw = rows.groupBy("package_name", month_start(F.col("invoice_date")).alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    per_raw = rows.groupBy("package_name", month_start(F.col("invoice_date")).alias("m")).agg(_invoices(rows).alias("n"))
     keyed = per_raw.withColumn("package_key", text_key(F.col("package_name")))
     agg = keyed.groupBy("package_key", "m").agg(F.sum("n").cast("bigint").alias("bookings_count"), F.min("package_name").alias("package_name"))
     return agg.orderBy("m", F.desc("bookings_count"), "package_key").select(
@@ -200,7 +218,7 @@ def top_customers(inv: DataFrame, start: DateLike = None, end: DateLike = None,
         rows,
         {"email_key": text_key(F.col("customer_email")), "name_key": text_key(F.col("customer_name"))},
         ["customer_email", "customer_name"],
-        {"invoice_count": F.count(F.lit(1)), "total_spent": sum0(_amt())},
+        {"invoice_count": _invoices(rows), "total_spent": sum0(_amt())},
         order,
         k,
     )
@@ -255,6 +273,7 @@ def stale_pending_invoices(inv: DataFrame, as_of: DateLike = None, days: int = 3
 
 __all__ = [
     "report_range",
+    "range_totals",
     "financial_summary",
     "revenue_by_status",
     "monthly_trend",

@@ -154,7 +154,7 @@ WHERE package_price <> estimated_price
 """
 
 INVOICE_TOTALS_SQL = """
-SELECT invoice_id, CAST(package_price * COALESCE(tax, 0) * 0.01 AS DECIMAL(18,4)) AS tax_amount,
+SELECT invoice_id, CAST(package_price * COALESCE(tax, 0) * 0.01 AS DECIMAL(18,6)) AS tax_amount,
        CAST(ROUND(package_price + package_price * COALESCE(tax, 0) * 0.01 - COALESCE(discount, 0), 2) AS DECIMAL(12,2))
          AS computed_total
 FROM invoice

@@ -1,8 +1,9 @@
 """Report bundles, chart payloads and export jobs.
 
 ``report(kind, ...)`` returns every table, chart series and the CSV rows of one report page as
-lazy DataFrames. The bundle filters the invoice range once and lets the caller decide whether to
-persist it; ``run_report_bundle`` writes all parts of a bundle to a new folder.
+DataFrames. The range's invoices are read once and added up to the cells that all parts share; only
+the list of the largest invoices reads them again. ``run_report_bundle`` writes all parts of a bundle
+to a new folder.
 """
 
 from __future__ import annotations
@@ -20,7 +21,14 @@ from tripledger.sources import exports as X
 from tripledger.sources.tables import load_invoices as load_invoice_files
 from tripledger.sources.tables import scan_table, table_path
 
-REPORT_KINDS = ("financial_summary", "invoice_analysis", "customer_reports", "package_performance")
+# What the parts of each report are grouped by.
+CELL_KEYS = {
+    "financial_summary": ["payment_status", "invoice_date"],
+    "invoice_analysis": ["payment_status", "invoice_date"],
+    "customer_reports": ["customer_email", "customer_name"],
+    "package_performance": ["package_name"],
+}
+REPORT_KINDS = tuple(CELL_KEYS)
 
 
 def report(kind: str, inv: DataFrame, start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> dict[str, DataFrame]:
@@ -28,38 +36,39 @@ def report(kind: str, inv: DataFrame, start: DateLike = None, end: DateLike = No
     if kind not in REPORT_KINDS:
         raise ValueError(f"unknown report kind {kind!r}; expected one of {REPORT_KINDS}")
     rng = (start, end, as_of)
+    cells = materialize(R.range_totals(inv, CELL_KEYS[kind], *rng), "report-cells")
     if kind == "financial_summary":
-        summary = R.financial_summary(inv, *rng)
+        summary = R.financial_summary(cells, *rng)
         return {
             "summary": summary,
-            "revenue_by_status": R.revenue_by_status(inv, *rng),
-            "monthly_trend": R.monthly_trend(inv, *rng),
-            "status_revenue_series": R.status_revenue_series(inv, *rng),
-            "revenue_trend_series": R.revenue_trend_series(inv, *rng),
+            "revenue_by_status": R.revenue_by_status(cells, *rng),
+            "monthly_trend": R.monthly_trend(cells, *rng),
+            "status_revenue_series": R.status_revenue_series(cells, *rng),
+            "revenue_trend_series": R.revenue_trend_series(cells, *rng),
             "csv": X.financial_csv_rows(summary),
         }
     if kind == "invoice_analysis":
-        dist = R.status_distribution(inv, *rng)
+        dist = R.status_distribution(cells, *rng)
         return {
             "status_distribution": dist,
             "top_invoices": R.top_invoices(inv, *rng),
-            "invoice_age": R.invoice_age(inv, *rng),
-            "status_count_series": R.status_count_series(inv, *rng),
+            "invoice_age": R.invoice_age(cells, *rng),
+            "status_count_series": R.status_count_series(cells, *rng),
             "csv": X.status_csv_rows(dist),
         }
     if kind == "customer_reports":
-        top = R.top_customers(inv, *rng)
+        top = R.top_customers(cells, *rng)
         return {
             "top_customers": top,
-            "new_customers": R.new_customers(inv, *rng),
-            "customer_spend_series": R.customer_spend_series(inv, *rng),
+            "new_customers": R.new_customers(cells, *rng),
+            "customer_spend_series": R.customer_spend_series(cells, *rng),
             "csv": X.customers_csv_rows(top),
         }
-    perf = R.package_performance(inv, *rng)
+    perf = R.package_performance(cells, *rng)
     return {
         "package_performance": perf,
-        "package_trend": R.package_trend(inv, *rng),
-        "package_revenue_series": R.package_revenue_series(inv, *rng),
+        "package_trend": R.package_trend(cells, *rng),
+        "package_revenue_series": R.package_revenue_series(cells, *rng),
         "csv": X.packages_csv_rows(perf),
     }
 

@@ -148,7 +148,7 @@ def start_booking_change_stream(
     spark: SparkSession,
     source: str,
     booking_path: str,
-    invoice: DataFrame,
+    invoice_path: str,
     system_log_path: str,
     users: DataFrame,
     out: str,
@@ -158,7 +158,8 @@ def start_booking_change_stream(
 ) -> StreamingQuery:
     """Apply each arriving batch of booking changes to the stored bookings, which stay as they are.
 
-    A micro-batch writes only what is new, to folders named after it: the bookings it touched (``_deleted``
+    Every micro-batch reads the stored tables anew, so a booking invoiced since the stream started is kept.
+    It writes only what is new, to folders named after it: the bookings it touched (``_deleted``
     marks those that are gone), its decisions and its audit events. ``current_bookings`` puts the stored
     and the changed rows together; a periodic job can save its result as the next stored table and start
     over with new folders. A change that an earlier batch decided is skipped, ids continue after the
@@ -166,6 +167,7 @@ def start_booking_change_stream(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = spark.read.schema(BOOKING).parquet(booking_path)
+        invoice = spark.read.schema(INVOICE).parquet(invoice_path)
         changed, decisions, events = (_published(spark, out, kind, batch_id) for kind in (CHANGED, DECISIONS, EVENTS))
         bk = _latest_bookings(stored, changed)
         last_key = changed.agg(F.max("booking_id")).first()[0] or 0
