@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in stages that each keep what the last one left.
 
 ``STAGES`` holds them in order; ``run`` applies them to a folder's documents and saves each result,
-so a lost executor costs one stage's tasks at most.
+so a lost executor costs one stage's tasks at most. Null texts count as empty ones. Rows that repeat
+another's text leave with the near duplicates. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from tripledger.llm.queries import tokenizer_file
 from tripledger.llm.tables import fresh_name, saved
 from tripledger.llm.toxicity import keep_civil_documents
 
+SHARED_WORDS = 10
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -34,10 +37,16 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that share no passage with the benchmark."""
+    """Documents that share no passage with the benchmark.
+
+    A document goes if SHARED_WORDS words in a row stand in benchmark items, or half of its words do:
+    one that merely names the answer to a short item stays. Documents without words stay."""
     mark = fresh_name(docs, "contamination")
-    marked = mark_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), column=mark)
-    return marked.where(F.col(mark).n_hit == 0).select(*docs.columns)
+    marked = mark_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), window=SHARED_WORDS, column=mark)
+    found = F.col(mark)
+    run = F.transform(found.spans, lambda end, i: F.when(i % 2 == 1, end - F.get(found.spans, i - 1)).otherwise(0))
+    seen = (F.array_max(run) >= SHARED_WORDS) | ((found.n_hit > 0) & (found.n_hit * 2 >= found.n_words))
+    return marked.where(~F.coalesce(seen, F.lit(False))).select(*docs.columns)
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
