@@ -12,6 +12,7 @@ from tripledger.llm import queries
 from tripledger.llm.collocations import find_collocations
 from tripledger.llm.hard_negatives import mine_hard_negatives
 from tripledger.llm.line_dedup import drop_common_lines
+from tripledger.llm.vector_search import top_inner_products
 
 
 def test_texts_without_common_lines(spark, folder):
@@ -77,3 +78,12 @@ def test_hard_negatives_with_ties_copies_and_odd_rows(spark, sample_rows, cell_r
     assert {tuple(r) for r in found.collect()} == brute.hard_negatives(sound, anchors)
     assert mine_hard_negatives(frame.where("false"), frame).count() == 0
     assert mine_hard_negatives(frame.where("false"), frame.where("false")).count() == 0
+
+
+def test_vector_search_with_repeated_ids(spark):
+    # Made up for this test: six rows of one id that all beat the other rows.
+    rows = [(1, [9, 9 + i]) for i in range(6)] + [(i, [1, i % 3]) for i in range(2, 8)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>").repartition(3)
+    found = [tuple(r) for r in top_inner_products(frame.where("vec_id = 1"), frame, 5).collect()]
+    scored = sorted((-(9 * a + 9 * b), i) for i, (a, b) in rows if i != 1)[:5]
+    assert sorted(found) == [(1, rank, i, -score) for rank, (score, i) in enumerate(scored, 1)]

@@ -44,3 +44,14 @@ def test_every_stage_removes_what_it_should(spark, data_root, name):
         texts = left
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == set(texts)
+
+
+def test_naming_the_answer_of_a_short_item_is_no_leak(spark, tmp_path):
+    # Made up for this test: a one-word item, and a long one that two documents quote.
+    long = "which river flows through the largest city of the northern plain"
+    items = [("a", "Paris"), ("b", long)]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, "We spent the spring in Paris and liked it"), (2, f"Quiz night: {long}?"), (3, "Paris!"), (4, None), (5, "")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    left = corpus_pipeline.unseen_documents(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in left.collect()) == [1, 4, 5]

@@ -16,7 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripledger.llm.tables import saved
+
 PIVOTS = 16
+PARTS = 16
 BLOCK_ROWS = 4096
 
 
@@ -26,9 +29,10 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, pivots: int
 
     Both tables hold ``vec_id`` and ``vector``, an array of whole numbers without nulls. A query
     isn't compared with rows of its own id. Shorter vectors count as padded with zeros; a repeated
-    query id is answered once, repeated data rows all compete. Scores must fit 64 bits.
+    query id is answered once, for its smallest vector; repeated data rows all compete. Scores must
+    fit 64 bits.
     """
-    queries = queries.select("vec_id", "vector").dropDuplicates(["vec_id"])
+    queries = saved(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")), "vector-queries")
     data = data.select("vec_id", "vector")
     chosen = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
     width = max((r[0] or 0 for r in (t.agg(F.max(F.size("vector"))).first() for t in (queries, data))), default=0)
@@ -56,17 +60,24 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, pivots: int
     centres, radius = points[groups], np.array([radii[g] for g in groups.tolist()])
 
     def lower_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(groups), 0), -np.inf)
-        for _, vectors in by_batch(batches):
+        best = [(np.zeros(0, np.int64), np.zeros(0))] * len(groups)
+        for ids, vectors in by_batch(batches):
             sure = centres @ vectors.T - radius[:, None] * np.linalg.norm(vectors, axis=1)
-            best = -np.sort(-np.concatenate([best, sure], axis=1), axis=1)[:, : k + 1]
-        yield pa.RecordBatch.from_pydict(
-            {"group": np.repeat(groups, best.shape[1]).astype(np.int32), "bound": best.ravel()}
-        )
-
-    # One more than k, since the query itself may be among them.
+            for i, bounds in enumerate(sure):
+                held, reached = (np.concatenate(pair) for pair in zip(best[i], (ids, bounds)))
+                order = np.argsort(-reached, kind="stable")
+                order = order[np.sort(np.unique(held[order], return_index=True)[1])[: k + 1]]
+                best[i] = held[order], reached[order]
+        for group, (held, reached) in zip(groups, best):
+            yield pa.RecordBatch.from_pydict(
+                {"group": np.full(len(held), group, np.int32), "vec_id": held, "bound": reached}
+            )
+
+    # One id more than k, since the query's own may be among them; an id counts once, however many rows have it.
+    sure = data.mapInArrow(lower_bounds, "group int, vec_id long, bound double")
+    sure = sure.groupBy("group", "vec_id").agg(F.max("bound").alias("bound"))
     rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("bound")))
-    sure = data.mapInArrow(lower_bounds, "group int, bound double").select("*", rank.alias("rank"))
+    sure = sure.select("*", rank.alias("rank"))
     reached = {r.group: r.bound for r in sure.where(F.col("rank") == k + 1).collect()}
     least = np.array([reached.get(g, -np.inf) for g in groups.tolist()])
 
@@ -81,9 +92,11 @@ def top_inner_products(queries: DataFrame, data: DataFrame, k: int, pivots: int
                     yield _block(group, ids[needed], vectors[needed], 0.0)
 
     sent = data.mapInArrow(send, "group int, radius double, ids binary, vectors binary, kind string")
-    pairs = grouped.select("group", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "kind"))).join(
-        sent.drop("radius"), "group"
-    )
+    # A group's vectors are dealt over PARTS keys, and each of them gets the group's queries.
+    part = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    asked = grouped.select("group", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "kind")), part)
+    sent = sent.drop("radius").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(PARTS)).cast("int"))
+    pairs = asked.join(sent, ["group", "part"])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
