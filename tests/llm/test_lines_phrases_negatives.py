@@ -11,7 +11,10 @@ from tests.llm.test_corpus_operators import ODD_TEXTS
 from tripledger.llm import queries
 from tripledger.llm.collocations import find_collocations
 from tripledger.llm.hard_negatives import mine_hard_negatives
+from tripledger.llm.html_extraction import extract_main_text, page_blocks
+from tripledger.llm.license_scan import scan_licenses
 from tripledger.llm.line_dedup import drop_common_lines
+from tripledger.llm.url_filter import SITE_RULES, judge_urls
 from tripledger.llm.vector_search import top_inner_products
 
 
@@ -87,3 +90,23 @@ def test_vector_search_with_repeated_ids(spark):
     found = [tuple(r) for r in top_inner_products(frame.where("vec_id = 1"), frame, 5).collect()]
     scored = sorted((-(9 * a + 9 * b), i) for i, (a, b) in rows if i != 1)[:5]
     assert sorted(found) == [(1, rank, i, -score) for rank, (score, i) in enumerate(scored, 1)]
+
+
+def test_extra_columns_with_helper_names_stay(spark):
+    # Made up for this test.
+    row = spark.createDataFrame([(1, "http://a.test/x", "<p>All rights reserved</p>", 7)], "id int, url string, body string, x int")
+    for name, job in (
+        ("ruling", lambda df: judge_urls(df, SITE_RULES)),
+        ("_spaced", lambda df: scan_licenses(df, text_column="body")),
+        ("_words", lambda df: scan_licenses(df, text_column="body")),
+        ("_host", lambda df: extract_main_text(df, html_column="body")),
+    ):
+        assert job(row.withColumnRenamed("x", name)).first()[name] == 7
+
+
+def test_headings_with_ids_stay_and_page_headers_go():
+    # Made up for this test: ids that name a section, a wrapper called main, and a stray apostrophe.
+    page = """<body><div class="main-wrapper"><header>Site name</header><article><h2 id="related-work">Related work</h2>
+    <p data-id="notice-1">First part.</p><h2 id="search">Search</h2><p don't>It's the second part.</p></article></div></body>"""
+    texts = [text for _, text, _ in page_blocks(page)]
+    assert texts == ["Related work", "First part.", "Search", "It's the second part."]

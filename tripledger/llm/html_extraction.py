@@ -15,12 +15,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripledger.llm.tables import saved
+from tripledger.llm.tables import rename_clashing, saved
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)", re.DOTALL)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)", re.DOTALL)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 _ARTICLE = re.compile(r"/article(?:\.[^/]*)?$")
+_ARTICLE_AROUND = re.compile(r"/(?:article|main)(?![^./])")
 _BODY = re.compile(r"/body(?:\.[^/]*)?$")
 
 # Elements that never close, that hold no page text, and that never hold main text.
@@ -33,6 +34,8 @@ BLOCKS = frozenset(
     "tr ul".split()
 )
 CONTAINERS = frozenset("article body center div main section table td".split())
+# The id of one of these is a place to link to, and says nothing about its text.
+TEXTS = frozenset("h1 h2 h3 h4 h5 h6 p li blockquote pre figure figcaption".split())
 # Words of a class or id that often mark what isn't the article. A wrapper or an article may bear one too.
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -52,11 +55,12 @@ class _Element:
     __slots__ = ("tag", "path", "container", "aside", "link", "doubts")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None, number: int) -> None:
-        names = " ".join(next(filter(None, m), "") for m in _NAMES.findall(attributes)) if attributes else ""
+        found = _NAMES.findall(attributes) if attributes else []
+        names = " ".join("".join(value) for name, *value in found if name.lower() != "id" or tag not in TEXTS)
         words = set(re.split(r"[^a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", names).lower())) - {""} if names else set()
         self.tag = tag
         self.link = tag == "a" or bool(parent and parent.link)
-        heads_page = tag == "header" and not (parent and ("article" in parent.path or "main" in parent.path))
+        heads_page = tag == "header" and not (parent and _ARTICLE_AROUND.search(parent.path))
         self.aside = bool(parent and parent.aside) or tag in ASIDE or heads_page
         self.doubts = parent.doubts if parent else ()
         if tag not in ("body", "html") and words & ASIDE_WORDS:
@@ -213,6 +217,9 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: s
     page has an empty text. Pages without a host vote among themselves. A page that lacks its
     host's path is read at its own best one. A column named ``text`` is replaced.
     """
+    pages, old_names = rename_clashing(pages, ("_host", "_path", "_html", "_rank"))
+    new_names = {old: new for new, old in old_names.items()}
+    html_column, url_column = (new_names.get(c, c) for c in (html_column, url_column))
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
 
     @F.pandas_udf("string")
@@ -235,4 +242,4 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", url_column: s
 
     kept = [c for c in pages.columns if c not in (html_column, "text")]
     placed = pages.select(*kept, F.col(html_column).alias("_html"), host.alias("_host")).join(winners, "_host", "left")
-    return placed.select(*kept, read("_html", "_path").alias("text"))
+    return placed.select(*kept, read("_html", "_path").alias("text")).withColumnsRenamed(old_names)

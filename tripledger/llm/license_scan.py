@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.llm.tables import rename_clashing
+
 NOT_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases that name a license wherever their words stand side by side, and its label.
@@ -48,6 +50,8 @@ def scan_licenses(
     share of a notice found in a passage, or 1 where a phrase stands. Columns of these names are replaced.
     """
     # Of all other letters only the Kelvin sign would become a plain one, and no phrase has a k.
+    docs, old_names = rename_clashing(docs, ("_spaced", "_words", "_places", "_base", "_shares"))
+    text_column = {old: new for new, old in old_names.items()}.get(text_column, text_column)
     text = F.lower(F.coalesce(F.col(text_column), F.lit("")))
     kept = [c for c in docs.columns if c not in ADDED]
     spaced = docs.select(*kept, _words(text).alias("_spaced"))
@@ -85,7 +89,7 @@ def scan_licenses(
         F.array_join(F.array_sort(F.array_distinct("_base")), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_distinct(F.concat("_base", notice_labels))), ",").alias("labels"),
         F.when(F.size("_places") > 0, 1.0).otherwise(most).alias("score"),
-    )
+    ).withColumnsRenamed(old_names)
 
 
 ADDED = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")

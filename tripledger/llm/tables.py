@@ -37,6 +37,13 @@ def fresh_name(df: DataFrame, wish: str) -> str:
     return wish if wish.lower() not in taken else f"{wish}_{uuid.uuid4().hex}"
 
 
+def rename_clashing(df: DataFrame, names: tuple[str, ...]) -> tuple[DataFrame, dict[str, str]]:
+    """df with new names for columns that are called like one of ``names``, which an operator needs
+    for itself, and the old names by the new ones, to rename them back in the end."""
+    clashing = {c: fresh_name(df, c) for c in df.columns if c.lower() in names}
+    return df.withColumnsRenamed(clashing), {new: old for old, new in clashing.items()}
+
+
 def keep_texts(docs: DataFrame, text_column: str, judge: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """The rows of docs, with all their columns, for whose texts ``judge`` is true."""
 

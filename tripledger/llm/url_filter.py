@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripledger.llm.tables import rename_clashing
+
 ALLOW, BLOCK = "allow", "block"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _TOKEN = re.compile("[0-9A-Za-z]+")
@@ -75,6 +77,8 @@ def judge_urls(urls: DataFrame, rules: Iterable[UrlRule], url_column: str = "url
     decided, else null. A URL that no rule fits is allowed. Columns of the same names are replaced.
     The rules are a parameter, held by every task; only their tokens' counts come from the URLs.
     """
+    urls, old_names = rename_clashing(urls, ("ruling",))
+    url_column = {old: new for new, old in old_names.items()}.get(url_column, url_column)
     rules = sorted(rules, key=lambda r: r.precedence, reverse=True)
     url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
     parts = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -99,7 +103,7 @@ def judge_urls(urls: DataFrame, rules: Iterable[UrlRule], url_column: str = "url
     ruling = judge("host", "path")
     kept = [c for c in judged.columns if c not in ("rule", "verdict", "pattern")]
     judged = judged.select(*kept, ruling.alias("ruling"))
-    return judged.select(*kept, "ruling.rule", "ruling.verdict", "ruling.pattern")
+    return judged.select(*kept, "ruling.rule", "ruling.verdict", "ruling.pattern").withColumnsRenamed(old_names)
 
 
 def _index_tokens(rule: UrlRule) -> list[str]:
