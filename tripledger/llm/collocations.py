@@ -28,6 +28,8 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 # What a task works on at a time: bytes of text, and word occurrences to count.
 CHUNK_BYTES = 1 << 17
 BUFFER_WORDS = 1 << 17
+# New words that a task collects before it merges them with all it has seen.
+RECENT_WORDS = 1 << 15
 END = 0  # stands for the word after a piece's last
 # Words of a sample of texts get short numbers, so that three of them fit one key of 64 bits: that
 # halves what is shuffled. All other words are known by their hashes; results do not depend on it.
@@ -149,15 +151,24 @@ def _count_edges(numbered: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Ite
         )
 
 
+def _among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which values occur in an ordered array."""
+    if not len(ordered):
+        return np.zeros(len(values), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
 def _spell(numbered: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and their hashes, each once per task."""
-    seen = np.zeros(0, np.uint64)
+    seen = recent = np.zeros(0, np.uint64)
     for batch in batches:
         for _, data, bounds in text_chunks(batch.column("text"), CHUNK_BYTES):
             starts, ends = word_spans(data, bounds, WORD_ENDS)
             words, first = np.unique(_codes(SpanHasher(data)(starts, ends), numbered), return_index=True)
-            new = ~np.isin(words, seen, assume_unique=True)
-            seen = np.union1d(seen, words[new])
+            new = ~(_among(words, seen) | _among(words, recent))
+            recent = np.union1d(recent, words[new])
+            if len(recent) > RECENT_WORDS:
+                seen, recent = np.union1d(seen, recent), recent[:0]
             lower, first = LOWER[data].tobytes(), first[new]
             spelling = [lower[s:e] for s, e in zip(starts[first].tolist(), ends[first].tolist())]
             yield pa.RecordBatch.from_arrays(
