@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import DateLike, as_date, date_lit
+from tripledger.functions.links import LINK, booking_link
 from tripledger.functions.money import sum0
 from tripledger.functions.text import like_escape, search_active
 
@@ -83,17 +84,13 @@ def newest_first(df: DataFrame, id_col: str) -> DataFrame:
     return df.orderBy(F.desc("created_at"), F.desc(id_col))
 
 
-def booking_link() -> Column:
-    """An invoice's booking_id as a join key. Invoices without one get their own negative id: it matches
-    no booking, and a common NULL can't send them all to one task."""
-    return F.coalesce(F.col("booking_id"), -F.col("invoice_id"))
-
-
 def with_travel_dates(inv: DataFrame, bk: DataFrame) -> DataFrame:
     """Invoices plus the from_date and to_date of their linked booking, NULL when unlinked.
-    booking_id is unique in booking, so no invoice is repeated."""
-    dates = bk.select(F.col("booking_id").alias("_link"), "from_date", "to_date")
-    return inv.withColumn("_link", booking_link()).join(dates, "_link", "left").drop("_link")
+    booking_id is unique in booking, so no invoice is repeated. Tables stored by store_linked_tables
+    are joined bucket by bucket, without a shuffle."""
+    dates = bk.select(F.col("booking_id").alias(LINK), "from_date", "to_date")
+    linked = inv if LINK in inv.columns else inv.withColumn(LINK, booking_link())
+    return linked.join(dates, LINK, "left").drop(LINK)
 
 
 def list_invoices(inv: DataFrame, bk: DataFrame, **filters) -> DataFrame:
@@ -104,7 +101,8 @@ def list_invoices(inv: DataFrame, bk: DataFrame, **filters) -> DataFrame:
 def invoice_counts(inv: DataFrame) -> DataFrame:
     """booking_id and the number of invoices that reference it. NULL links are dropped before
     the shuffle, so unlinked invoices cannot pile up in one partition."""
-    return inv.where(F.col("booking_id").isNotNull()).groupBy("booking_id").agg(F.count(F.lit(1)).alias("invoice_count"))
+    key = LINK if LINK in inv.columns else "booking_id"
+    return inv.where(F.col("booking_id").isNotNull()).groupBy(F.col(key).alias("booking_id")).agg(F.count(F.lit(1)).alias("invoice_count"))
 
 
 def list_bookings(bk: DataFrame, inv: DataFrame, **filters) -> DataFrame:
@@ -115,6 +113,17 @@ def list_bookings(bk: DataFrame, inv: DataFrame, **filters) -> DataFrame:
     return newest_first(rows.select(*bk.columns, "invoice_count"), "booking_id")
 
 
+def linked_statement_lines(inv: DataFrame, bk: DataFrame) -> DataFrame:
+    """invoice_id, invoice_number, booking_id, travel dates, total_amount and booking_invoices: how many
+    invoices the linked booking has in all. The last and the dates are NULL without a stored booking."""
+    counts = bk.select("booking_id", "from_date", "to_date").join(invoice_counts(inv), "booking_id")
+    facts = counts.select(F.col("booking_id").alias(LINK), "from_date", "to_date", F.col("invoice_count").alias("booking_invoices"))
+    linked = inv if LINK in inv.columns else inv.withColumn(LINK, booking_link())
+    return linked.join(facts, LINK, "left").select(
+        "invoice_id", "invoice_number", "booking_id", "from_date", "to_date", "total_amount", "booking_invoices"
+    )
+
+
 def invoice_list_stats(inv: DataFrame, **filters) -> DataFrame:
     """Summary boxes over the filtered invoices: counts of the literal statuses and the total
     amount over every status."""

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripledger.operators import listings as L
-from tripledger.sources.tables import scan_table
+from tripledger.session import new_output_dir
+from tripledger.sources.tables import scan_table, store_linked_tables
 
 
 def list_invoices(spark: SparkSession, base: str, **filters) -> DataFrame:
@@ -49,6 +50,15 @@ def lookup_invoices(spark: SparkSession, base: str) -> DataFrame:
     return L.lookup_by_key(scan_table(spark, base, "invoice"), scan_table(spark, base, "invoice_changes"), "invoice_id")
 
 
+def linked_statement_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Store bookings and invoices in matching buckets, then list every invoice with its travel dates and
+    the number of invoices of its booking, without moving a row again."""
+    tables = scan_table(spark, base, "booking"), scan_table(spark, base, "invoice")
+    out = new_output_dir(spark, "linked")
+    bk, inv = store_linked_tables(spark, *tables, out, f"linked_{out.rsplit('-', 1)[1]}")
+    return L.linked_statement_lines(inv, bk)
+
+
 _INVOICE_COLS = """i.invoice_id, i.invoice_number, i.booking_id, i.invoice_date, i.customer_name, i.customer_email,
   i.package_name, i.package_price, i.tax, i.discount, i.total_amount, i.payment_status, i.created_at"""
 
@@ -99,3 +109,9 @@ FROM booking b LEFT JOIN invoice i ON i.booking_id = b.booking_id GROUP BY b.boo
 LOOKUP_INVOICES_SQL = """
 SELECT * FROM invoice WHERE invoice_id IN (SELECT invoice_id FROM invoice_changes WHERE invoice_id IS NOT NULL)
 """
+
+LINKED_STATEMENT_LINES_SQL = """
+SELECT i.invoice_id, i.invoice_number, i.booking_id, b.from_date, b.to_date, i.total_amount,
+       CASE WHEN b.booking_id IS NOT NULL THEN COUNT(*) OVER (PARTITION BY i.booking_id) END AS booking_invoices
+FROM invoice i LEFT JOIN booking b ON b.booking_id = i.booking_id
+"""

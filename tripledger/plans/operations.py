@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import DateLike, month_text
-from tripledger.operators import activity, customers, receivables
+from tripledger.operators import activity, customer_days, customers, receivables
 from tripledger.operators.changes import decide_invoice_changes
 from tripledger.session import materialize, new_output_dir
 from tripledger.sources.tables import scan_table
@@ -29,6 +29,29 @@ def customer_retention(spark: SparkSession, base: str) -> DataFrame:
     return customers.customer_retention(scan_table(spark, base, "invoice"))
 
 
+def save_customer_days(spark: SparkSession, inv: DataFrame, folder: str, update: bool = False) -> DataFrame:
+    """Store the customers of each day in inv below ``folder`` and return all stored days.
+
+    With ``update``, new customers are added to the numbers stored there, and the months in inv are
+    replaced, so inv must hold all their invoices. A run that failed or came twice can be repeated."""
+    numbers, days = f"{folder}/numbers", f"{folder}/days"
+    schema = "email_key string, customer_no bigint"
+    known = spark.read.schema(schema).parquet(numbers) if update else None
+    mode = "append" if update else "error"
+    customer_days.new_customer_numbers(inv, known).write.mode(mode).parquet(numbers)
+    found = customer_days.customer_days(inv, spark.read.schema(schema).parquet(numbers))
+    by_month = found.withColumn("invoice_month", month_text(F.col("invoice_date")))
+    writer = by_month.write.mode("overwrite" if update else "error").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("invoice_month").parquet(days)
+    return spark.read.schema(by_month.schema).parquet(days)
+
+
+def active_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers invoiced per day and in the 30 days up to it, from stored days."""
+    stored = save_customer_days(spark, scan_table(spark, base, "invoice"), new_output_dir(spark, "customer-days"))
+    return customer_days.active_customers(stored)
+
+
 def duplicate_bookings(spark: SparkSession, base: str) -> DataFrame:
     """Trips that a customer probably booked twice."""
     return customers.duplicate_bookings(scan_table(spark, base, "booking"), scan_table(spark, base, "invoice"))
@@ -134,3 +157,9 @@ l AS (SELECT *, SUM(total_amount) OVER (PARTITION BY k) AS owed, ROW_NUMBER() OV
 SELECT k AS email_key, line_no, invoice_id, invoice_number, invoice_date, date_diff('day', invoice_date, DATE '2025-12-31') AS days_open,
        total_amount, CAST(due AS DECIMAL(20,2)) AS amount_due FROM l WHERE owed > 0
 """
+
+ACTIVE_CUSTOMERS_SQL = """
+WITH i AS (SELECT DISTINCT invoice_date AS d, lower(rtrim(customer_email)) AS k FROM invoice WHERE invoice_date IS NOT NULL)
+SELECT t.d AS day, COUNT(DISTINCT CASE WHEN i.d = t.d THEN i.k END) AS customers, COUNT(DISTINCT i.k) AS active_customers
+FROM (SELECT DISTINCT d FROM i) t JOIN i ON i.d BETWEEN t.d - 29 AND t.d GROUP BY 1
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripledger.functions.dates import month_text
+from tripledger.functions.links import LINK, booking_link
 from tripledger.schemas import DEFAULTS, TABLES
 
 
@@ -131,3 +132,21 @@ def read_invoice_table(spark: SparkSession, path: str) -> DataFrame:
     """Read an invoice table written by load_invoices, with invoice_month as text."""
     schema = T.StructType(TABLES["invoice"].fields + [T.StructField("invoice_month", T.StringType(), True)])
     return spark.read.schema(schema).parquet(path)
+
+
+def store_linked_tables(
+    spark: SparkSession, bk: DataFrame, inv: DataFrame, folder: str, prefix: str, buckets: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Store bookings and invoices below ``folder`` in matching buckets, as the catalog's tables
+    ``<prefix>_booking`` and ``<prefix>_invoice``, and return them.
+
+    Listings and statements join them without moving a row. An invoice without a booking has a bucket
+    of its own id, so such invoices spread evenly. All invoices of one booking share a bucket, which
+    Spark doesn't split: where one booking holds a large part of them, join the plain tables instead.
+    Choose ``buckets`` (by default the number of shuffle partitions) so that one fits a task."""
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    linked = inv.withColumn(LINK, booking_link())
+    for name, rows, key in (("booking", bk, "booking_id"), ("invoice", linked, LINK)):
+        writer = rows.repartition(n, key).write.bucketBy(n, key).sortBy(key)
+        writer.option("path", f"{folder}/{name}").saveAsTable(f"{prefix}_{name}")
+    return spark.table(f"{prefix}_booking"), spark.table(f"{prefix}_invoice")
