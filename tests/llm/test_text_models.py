@@ -38,7 +38,7 @@ def test_models_with_odd_rows_and_without_examples(spark):
     labels = spark.createDataFrame([(1, 1, None), (None, 0, 1)], "doc_id long, quality int, toxic int")
     for scored in (score_quality(docs, labels), score_toxicity(docs, labels)):
         assert [r.score for r in scored.collect()] == [0.5] * 5
-        assert score_quality(docs.where("false"), labels).count() == 0
+    assert score_quality(docs.where("false"), labels).count() == 0 and score_toxicity(docs.where("false"), labels).count() == 0
 
 
 def test_disguised_words_are_restored(spark):
@@ -153,8 +153,7 @@ def test_snapshots_of_a_chat_collapse(spark):
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     found = format_chats(chats, "{role}:{text};", part_turns=3).collect()
     assert {(r.conv_id, r.part, r.n_turns, r.n_copies, r.text) for r in found} == {
-        (3, 0, 4, 2, "user:hi;user:hello;user:how?;"),
-        (3, 1, 4, 2, "user:so;"),
+        (3, 0, 4, 2, "user:hi;user:hello;user:how?;user:so;"),
         (5, 0, 2, 1, "user:hi;user:bye;"),
         (6, 0, 1, 1, "user:;"),
     }
@@ -166,14 +165,16 @@ def test_long_chats_collapse_across_parts(spark):
     rows = [(c, i, "user", f"t{i % 7}") for c, n in lengths.items() for i in range(n)]
     rows += [(7, i, "user", "odd" if i == 3 else f"t{i % 7}") for i in range(128)]
     chats = spark.createDataFrame(rows + rows[:50], "conv_id long, turn long, role string, text string").repartition(6)
-    found = defaultdict(dict)
-    for r in format_chats(chats, "{text};", part_turns=64).collect():
-        found[r.conv_id, r.n_turns, r.n_copies][r.part] = r.text
-    whole = {key: "".join(text for _, text in sorted(parts.items())) for key, parts in found.items()}
-    assert whole == {
-        (1, 400, 2): "".join(f"t{i % 7};" for i in range(400)),
-        (7, 128, 1): "".join("odd;" if i == 3 else f"t{i % 7};" for i in range(128)),
-    }
+    for options, rows_of_longest in (({"part_turns": 64}, 1), ({}, 1), ({"part_turns": 64, "row_chars": 500}, 3)):
+        found = defaultdict(dict)
+        for r in format_chats(chats, "{text};", **options).collect():
+            found[r.conv_id, r.n_turns, r.n_copies][r.part] = r.text
+        assert sorted(found[1, 400, 2]) == list(range(rows_of_longest))
+        whole = {key: "".join(text for _, text in sorted(parts.items())) for key, parts in found.items()}
+        assert whole == {
+            (1, 400, 2): "".join(f"t{i % 7};" for i in range(400)),
+            (7, 128, 1): "".join("odd;" if i == 3 else f"t{i % 7};" for i in range(128)),
+        }
 
 
 def test_empty_tables(spark, data_root):

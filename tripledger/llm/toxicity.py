@@ -42,7 +42,6 @@ N_CLASSES = len(LETTERS) + 2
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 MAX_EXAMPLES = 20_000
-MAX_STEMS = 50_000
 
 
 def letter_classes(text: str) -> np.ndarray:
@@ -335,7 +334,8 @@ def _learn(texts: DataFrame, labels: DataFrame, id_column: str, label_column: st
 
 def _fit(examples: DataFrame, model: np.ndarray) -> ToxicStems | None:
     """Weigh the stems of one half of the examples by their log-odds, and learn from the other half
-    how much evidence makes a text toxic."""
+    how much evidence makes a text toxic. Every stem that marks toxic examples counts; there are as many
+    as the examples, whose number is limited, hold."""
     half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -361,11 +361,10 @@ def _fit(examples: DataFrame, model: np.ndarray) -> ToxicStems | None:
     odds = F.log(
         ((F.col("toxic") + 0.1) / whole.toxic) / ((F.col("n") - F.col("toxic") + 0.1) / (whole.n - whole.toxic))
     )
-    marked = counted.where("stem <> 0 and toxic >= 3").select("stem", "toxic", odds.alias("weight")).where("weight > 3")
-    best = marked.orderBy(F.desc(F.col("weight") * F.log1p("toxic")), "stem").limit(MAX_STEMS).collect()
-    stems = np.array([r.stem for r in best], np.int64).view(np.uint64)
+    marked = counted.where("stem <> 0 and toxic >= 3").select("stem", odds.alias("weight")).where("weight > 3").toArrow()
+    stems = np.asarray(marked.column("stem")).view(np.uint64)
     order = np.argsort(stems)
-    found = ToxicStems(stems[order], np.array([r.weight for r in best], float)[order], np.zeros(3))
+    found = ToxicStems(stems[order], np.asarray(marked.column("weight"))[order], np.zeros(3))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(model)
