@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import d, inv_rows, ts
 from tripledger import schemas as S
-from tripledger.operators import billing, changes, checks, listings, reports
+from tripledger.operators import accounts, billing, changes, checks, dashboard, listings, reports
 
 NOW = dt.datetime(2025, 11, 16, 9, 0, 0)
 
@@ -110,3 +110,46 @@ def test_reports_are_ordered(spark):
     assert [r.package_key for r in reports.package_performance(inv, **period).collect()] == ["c", "a", "b"]
     trend = [(r.month, r.package_key, r.bookings_count) for r in reports.package_trend(inv, **period).collect()]
     assert trend == [("2025-01", "b", 2), ("2025-01", "a", 1), ("2025-01", "c", 1), ("2025-02", "a", 1)]
+
+
+def test_printed_invoice_word_for_word(spark, seed):
+    company = [(1, "company_name", "Made-up Trips", ts("2025-01-01 00:00:00")), (2, "company_phone", "12 34", ts("2025-01-01 00:00:00"))]
+    settings = seed["settings"].unionByName(spark.createDataFrame(company, seed["settings"].schema))
+    linked, walk_in = (tuple(r) for r in billing.invoice_documents(seed["inv"], seed["bk"], settings).orderBy("invoice_id").collect())
+    head = ("Made-up Trips", "123 Travel Street, Tourism City", "12 34", None)
+    thanks = ("Thank you for choosing Made-up Trips!", None)
+    assert linked == (
+        5, *head, "TL-0007", "November 2, 2025", "Paid", "Mara", "mara@example.org", "Mar 4, 2024 - Mar 18, 2024", "African Safari",
+        "$6,000.00", "Tax (10.00%)", "$600.00", "-$100.00", "$6,500.00", *thanks,
+    )
+    assert walk_in == (
+        6, *head, "TL-0012", "November 12, 2025", "Pending", "Walk-in", "desk@example.org", None, "Caribbean Cruise",
+        "$1,500.00", "Tax (0.00%)", "$0.00", None, "$1,500.00", *thanks,
+    )
+
+
+def test_dashboard_page_of_two_invoices(seed):
+    page = dashboard.dashboard_page(seed["inv"], seed["bk"], "2025-11-02").first()
+    assert (page.total_invoices, page.paid_invoices, page.pending_invoices, page.total_revenue) == (2, 1, 1, Decimal("6500.00"))
+    assert (page.today_invoices, page.today_revenue) == (1, Decimal("6500.00"))
+    assert (page.revenue_labels, page.revenue_data) == (["Nov 2025"], [Decimal("6500.00")])
+    assert page.status_data == [1, 1, 0]
+    assert [r.invoice_id for r in page.recent_invoices] == [6, 5]
+    assert (page.top_package_names, page.top_package_counts, page.top_package_revenue) == (["African Safari"], [1], [Decimal("6500.00")])
+
+
+def test_history_of_stored_and_deleted_records(spark, seed):
+    events = [
+        (1, "booking_create", "Booking #11 created for mara@example.org", "lena", "2025-01-01 10:00:00"),
+        (2, "booking_update", "Booking #11 updated", "max", "2025-01-02 10:00:00"),
+        (3, "booking_delete", "Booking #99 deleted", "lena", "2025-01-03 10:00:00"),
+        (4, "invoice_create", "Invoice TL-0007 created", "lena", "2025-01-04 10:00:00"),
+        (5, "invoice_update", "Invoice ID 5 updated", "max", "2025-01-05 10:00:00"),
+        (6, "login", "Booking #12 updated", "max", "2025-01-06 10:00:00"),
+    ]
+    log = spark.createDataFrame([(i, None, a, text, who, ts(at)) for i, a, text, who, at in events], seed["log"].schema)
+    assert {tuple(r) for r in accounts.record_history(log, seed["bk"], seed["inv"]).collect()} == {
+        ("booking", "11", 2, "booking_update", "max", ts("2025-01-02 10:00:00"), True),
+        ("booking", "99", 1, "booking_delete", "lena", ts("2025-01-03 10:00:00"), False),
+        ("invoice", "TL-0007", 2, "invoice_update", "max", ts("2025-01-05 10:00:00"), True),
+    }
