@@ -110,3 +110,10 @@ def test_headings_with_ids_stay_and_page_headers_go():
     <p data-id="notice-1">First part.</p><h2 id="search">Search</h2><p don't>It's the second part.</p></article></div></body>"""
     texts = [text for _, text, _ in page_blocks(page)]
     assert texts == ["Related work", "First part.", "Search", "It's the second part."]
+
+
+def test_requests_for_hard_negatives_are_never_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(i, i % 2, [i % 5, i % 7]) for i in range(200)], "vec_id long, label int, vector array<long>")
+    mine_hard_negatives(rows.where("vec_id % 10 = 0"), rows, cell_rows=20).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [cell" in plan and "Broadcast" not in plan

@@ -74,7 +74,7 @@ def mine_hard_negatives(
             "anchor_id", F.col("found_id").alias("positive_id"), score.alias("positive_score"), "label",
             F.ceil(score * least_percent / F.lit(100).cast("decimal(3,0)")).cast("long").alias("low"),
             F.floor(score * most_percent / F.lit(100).cast("decimal(3,0)")).cast("long").alias("high"), "vector",
-        ).where("low <= high"),
+        ).where("low <= high").repartition("anchor_id").sortWithinPartitions("anchor_id"),
         "negative-windows",
     )
     return index.search(windows, negatives, same_label=False).select(
@@ -155,14 +155,18 @@ class _Index:
                     last = np.searchsorted(rows, full, "right") - 1
                     low = low.copy()
                     low[full] = np.maximum(low[full], scores[full, columns[last]])
+                    extra = [np.asarray(batch.column(c).fill_null(0)) for c in ("positive_id", "positive_score")]
                     for leaf, needed in enumerate(tree.reached(vectors, low, high).T):
-                        for cell in range(first_cell[leaf], first_cell[leaf + 1]) if needed.any() else ():
-                            at = np.flatnonzero(needed)
-                            extra = [np.asarray(batch.column(c).fill_null(0))[at] for c in ("positive_id", "positive_score")]
-                            packed = pack(ids[at], labels[at], vectors[at])
+                        if not needed.any():
+                            continue
+                        at = np.flatnonzero(needed)
+                        # An anchor's vector travels once for all of its positives.
+                        _, first, anchor = np.unique(ids[at], return_index=True, return_inverse=True)
+                        packed = pack(ids[at[first]], labels[at[first]], vectors[at[first]])
+                        rest = np.stack([anchor, *(x[at] for x in (*extra, low, high))]).tobytes()
+                        for cell in range(first_cell[leaf], first_cell[leaf + 1]):
                             yield pa.RecordBatch.from_pydict(
-                                {"cell": [cell], "rest": [np.stack([*extra, low[at], high[at]]).tobytes()]}
-                                | {f"asked_{name}": value for name, value in packed.items()}
+                                {"cell": [cell], "rest": [rest]} | {f"asked_{name}": value for name, value in packed.items()}
                             )
 
         asked = ", ".join(f"asked_{c}" for c in PACKED.split(", "))
@@ -173,15 +177,17 @@ class _Index:
                 for row in range(len(batch)):
                     cell = {name: batch.column(name)[row].as_py() for name in batch.schema.names}
                     held, (ids, labels, vectors) = unpack(cell), unpack(cell, "asked_")
-                    positive, reward, low, high = np.frombuffer(cell["rest"], np.int64).reshape(4, -1)
-                    scores = inner_products(vectors, held[2])
+                    anchor, positive, reward, low, high = np.frombuffer(cell["rest"], np.int64).reshape(5, -1)
+                    scores = inner_products(vectors, held[2])[anchor]
+                    ids, labels = ids[anchor], labels[anchor]
                     rows, columns = best_allowed(
                         scores, _allowed(scores, ids, labels, low, high, held, same_label), held[0], k
                     )
                     found = (ids[rows], positive[rows], reward[rows], held[0][columns], scores[rows, columns])
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], RESULT)
 
-        scored = routed.join(self.cells, "cell").mapInArrow(solve, ", ".join(f"{c} long" for c in RESULT))
+        # Requests are few, but each goes to many cells: Spark would take them for a table small enough to broadcast.
+        scored = routed.join(self.cells.hint("merge"), "cell").mapInArrow(solve, ", ".join(f"{c} long" for c in RESULT))
         place = Window.partitionBy(*RESULT[:3]).orderBy(F.desc("score"), "vec_id")
         return scored.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= k)
 
