@@ -91,14 +91,17 @@ class Similarity:
 
 
 def signatures(
-    rows: np.ndarray, elements: np.ndarray, similarity: Similarity, parts: int, spare: int
+    rows: np.ndarray, elements: np.ndarray, similarity: Similarity, parts: int, spare: int, turns: tuple[int, ...] = (0, 1)
 ) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of sets given as (row, element), ordered by row: (row, signature).
 
     For K possible differences there are ceil((K + 1) / (spare + 1)) groups of ``parts`` parts.
     Some group has at most ``spare`` differences, so some choice of parts - spare of its parts has
     none. A choice without elements says nothing and gets no signature. Where a set has too few
-    occupied parts for the guarantee, the elements of its prefix are signatures as well."""
+    occupied parts for the guarantee, the elements of its prefix are signatures as well.
+
+    A set signs in its own band and the next, one of them even and one odd: turn 0 gives the
+    signatures of even bands, turn 1 those of odd ones. The two never meet."""
     present, starts, sizes = np.unique(rows, return_index=True, return_counts=True)
     if not len(present):
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -107,7 +110,7 @@ def signatures(
     tops = similarity.band_tops(int(similarity.largest_partner(sizes.max())) + 1)
     own_band = np.searchsorted(tops, sizes)
     found = []
-    for band in (own_band, own_band + 1):
+    for band in (own_band + (own_band + turn) % 2 for turn in turns):
         most = similarity.differences(2 * tops[band])
         groups = -(-(most + 1) // (spare + 1))
         first_cell = np.concatenate([[0], np.cumsum(groups * parts)])
@@ -196,17 +199,22 @@ def _grouped(texts: DataFrame, shingle: int, percent: int, parts: int, spare: in
     rows = saved(
         texts.mapInArrow(_each(shingle, _identify), "doc_id long, n_shingles long, set_id long"), "shingle-sets"
     ).withColumn("set_id", F.coalesce("set_id", F.xxhash64(F.lit("empty"), "doc_id")))
-    shared = _shared_signatures(
-        texts.select("text").mapInArrow(
-            _each(shingle, _Signer(similarity, parts, spare)), "signature long, set_id long"
+    # Signatures outweigh the texts, so they are shuffled in two turns, each with half of them.
+    even, odd = (
+        _shared_signatures(
+            texts.select("text").mapInArrow(
+                _each(shingle, _Signer(similarity, parts, spare, turn)), "signature long, set_id long"
+            )
         )
+        for turn in (0, 1)
     )
+    shared = saved(even.unionByName(odd).distinct(), "shared-signatures")
     sets = _candidate_sets(texts, rows, shared, shingle)
 
     # First every bucket's members are compared with one of them: in a bucket of near copies this
     # already connects them all. What is left are members of different groups.
     stars = shared.where("set_id <> first_id").select(F.col("first_id").alias("a"), F.col("set_id").alias("b"))
-    links = _similar(stars.distinct(), sets, similarity)
+    links = saved(_similar(stars.distinct(), sets, similarity), "similar-sets")
     groups = connected_components(links)
     links = links.unionByName(_similar(_across(shared, groups, sets, similarity), sets, similarity))
     groups = connected_components(links)
@@ -250,8 +258,8 @@ def _identify(batch: pa.RecordBatch, words: Words, rows: np.ndarray, elements: n
 class _Signer:
     """Emits the signatures of every distinct set once per task, so copies add nothing."""
 
-    def __init__(self, similarity: Similarity, parts: int, spare: int) -> None:
-        self.settings = (similarity, parts, spare)
+    def __init__(self, similarity: Similarity, parts: int, spare: int, turn: int) -> None:
+        self.settings = (similarity, parts, spare, (turn,))
         self.seen: set[int] = set()
 
     def __call__(self, batch: pa.RecordBatch, words: Words, rows: np.ndarray, elements: np.ndarray):
@@ -337,7 +345,10 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         .where(_may_be_similar(similarity))
         .select("a", "b")
     )
-    both = possible.join(_side(sets, "a", ["elements"]), "a").join(_side(sets, "b", ["elements"]), "b")
+    # The pairs are short and the sets long: pairs go to the sets, and only sets that take part are shuffled.
+    possible = saved(possible, "possible-pairs")
+    second = _side(sets, "b", ["elements"]).join(lookup(possible.select("b")), "b", "left_semi")
+    both = lookup(possible).join(_side(sets, "a", ["elements"]), "a").join(second, "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
