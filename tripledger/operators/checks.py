@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from tripledger.functions.text import email_shape_ok, is_blank, text_key, trim_blanks
 from tripledger.schemas import BOOKING_STATUSES, FOREIGN_KEYS, PAYMENT_STATUSES, PRIMARY_KEYS, UNIQUE_KEYS
 
+# Keys are dealt to tasks by their number: they compress so well that tasks of equal bytes would hold too many.
+KEYS_A_TASK = 500_000
+
+
+def _dealt(keys: DataFrame, column: str, rows: int) -> DataFrame:
+    """keys with equal values of ``column`` in one task, in tasks enough for a table of ``rows`` rows."""
+    return keys.repartition(max(1, -(-rows // KEYS_A_TASK)), column)
+
 
 def _reasons(pairs: list[tuple[str, Column]]) -> Column:
     return F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in pairs]))
@@ -49,10 +57,11 @@ def validate_invoices(inv: DataFrame) -> DataFrame:
     return inv.select("invoice_id", reasons.alias("reasons")).where(F.size("reasons") > 0)
 
 
-def duplicate_keys(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Primary key values held by more than one row (exact repeats included)."""
+def duplicate_keys(df: DataFrame, table: str, column: str, rows: int) -> DataFrame:
+    """Primary key values held by more than one of the table's ``rows`` rows (exact repeats included)."""
     return (
-        df.groupBy(column)
+        _dealt(df.select(column), column, rows)
+        .groupBy(column)
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .select(
@@ -65,11 +74,12 @@ def duplicate_keys(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
-def duplicate_uniques(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Unique values shared by several rows, compared case-insensitively without trailing
+def duplicate_uniques(df: DataFrame, table: str, column: str, rows: int) -> DataFrame:
+    """Unique values shared by several of the table's ``rows`` rows, compared case-insensitively without trailing
     spaces; value is the normalised text."""
     return (
-        df.groupBy(text_key(F.col(column)).alias("value"))
+        _dealt(df.select(text_key(F.col(column)).alias("value")), "value", rows)
+        .groupBy("value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
         .select(
@@ -82,11 +92,12 @@ def duplicate_uniques(df: DataFrame, table: str, column: str) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+def orphans(child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str, rows: int) -> DataFrame:
     """Foreign key values that name no parent row, with the number of rows pointing at each.
-    NULL links are valid and skipped before the join."""
-    links = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
-    parents = parent.select(F.col(parent_column).alias(column))
+    NULL links are valid and skipped before the join. ``rows`` is the size of the larger table."""
+    links = _dealt(child.select(column).where(F.col(column).isNotNull()), column, rows)
+    links = links.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+    parents = _dealt(parent.select(F.col(parent_column).alias(column)), column, rows)
     missing = links.join(parents, column, "left_anti")
     return missing.select(
         F.lit(table).alias("table_name"),
@@ -100,9 +111,14 @@ def orphans(child: DataFrame, table: str, column: str, parent: DataFrame, parent
 def check_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicate primary keys, duplicate unique values and orphaned foreign keys across the
     stored tables, one row per (table, column, value, problem)."""
-    parts = [duplicate_keys(tables[t], t, c) for t, c in PRIMARY_KEYS.items() if t in tables]
-    parts += [duplicate_uniques(tables[t], t, c) for t, c in UNIQUE_KEYS if t in tables]
-    parts += [orphans(tables[t], t, c, tables[p], pc) for t, c, p, pc in FOREIGN_KEYS if t in tables and p in tables]
+    rows = {t: df.count() for t, df in tables.items()}
+    parts = [duplicate_keys(tables[t], t, c, rows[t]) for t, c in PRIMARY_KEYS.items() if t in tables]
+    parts += [duplicate_uniques(tables[t], t, c, rows[t]) for t, c in UNIQUE_KEYS if t in tables]
+    parts += [
+        orphans(tables[t], t, c, tables[p], pc, max(rows[t], rows[p]))
+        for t, c, p, pc in FOREIGN_KEYS
+        if t in tables and p in tables
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
