@@ -1,5 +1,6 @@
 """Payment history, forecast, erasure and report totals, with small rows made up for these tests."""
 
+import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from tests import sequential as S
 from tests.helpers import d, inv_rows, spark_rows
 from tripledger import schemas
-from tripledger.operators import billing, changes, reports
+from tripledger.operators import billing, changes, numbering, reports
+from tripledger.operators.customers import duplicate_bookings
 from tripledger.operators.dashboard import recent_invoices
 from tripledger.operators.numbering import format_number_code
 from tripledger.operators.receivables import revenue_forecast, trial_balance
@@ -136,3 +138,41 @@ def test_status_and_package_csv_cells(spark):
     assert [tuple(r) for r in status.collect()] == [("Paid", "2", "$1,000.75"), ("", "1", "$-3.00")]
     packages = exports.packages_csv_rows(reports.package_performance(inv, *span))
     assert [tuple(r) for r in packages.collect()] == [("Alps", "2", "$1,000.75", "$500.38"), ("Fjords", "1", "$-3.00", "$-3.00")]
+
+
+def test_twins_are_counted_for_odd_bookings_and_busy_accounts(spark):
+    columns = "booking_id long, user_email string, package_id int, package_name string, from_date date, to_date date, status string"
+    days = [d("2025-03-01") + dt.timedelta(i * 7 % 40) for i in range(300)]
+    bookings = [(i, "desk@x.test", 1, "Alps", day, day + dt.timedelta(i % 5 - 2), "confirmed") for i, day in enumerate(days)]
+    bookings += [
+        (900, "A@x.test ", 1, "alps", d("2025-03-05"), d("2025-03-01"), None), (901, "a@x.test", 1, "Alps  ", d("2025-03-05"), d("2025-03-09"), "pending"),
+        (902, "a@x.test", 1, "Alps", d("2025-03-05"), d("2025-03-05"), "cancelled"), (903, "a@x.test", 1, "Alps", None, d("2025-03-09"), "pending"),
+        (904, "a@x.test", 1, "Alps", None, None, "pending"), (905, "a@x.test", 1, "Fjords", d("2025-03-05"), d("2025-03-09"), "pending"),
+        (906, None, 1, "Alps", d("2025-03-05"), d("2025-03-09"), "pending"), (907, None, 1, "Alps", d("2025-03-05"), d("2025-03-09"), "pending"),
+        (908, "b@x.test", 1, None, d("2025-03-05"), d("2025-03-09"), "pending"), (908, "b@x.test", 1, None, d("2025-03-05"), d("2025-03-09"), "pending"),
+        (909, "c@x.test", 1, "Alps", d("2025-03-05"), d("2025-03-09"), "pending"), (909, "c@x.test", 1, "Alps", d("2025-03-05"), d("2025-03-09"), "pending"),
+    ]
+    bills = [(i, "a@x.test", "A", "Alps", 1, "paid", d("2025-03-01"), dt.datetime(2025, 3, 1), link) for i, link in enumerate([901, 901, None, 909, 3])]
+    trips = []
+    for key, email, _, package, one, other, status in bookings:
+        if email and package and (one or other) and status != "cancelled":
+            trips.append((key, (email.lower().rstrip(), package.lower().rstrip()), *sorted([one or other, other or one])))
+    wanted = []
+    for i, (key, who, first, last) in enumerate(trips):
+        twins = sum(j != i and who == w and first <= end and begin <= last for j, (_, w, begin, end) in enumerate(trips))
+        wanted += [(key, twins, sum(b[8] == key for b in bills))] if twins else []
+    found = duplicate_bookings(spark.createDataFrame(bookings, columns).repartition(5), inv_rows(spark, bills))
+    assert Counter(map(tuple, found.collect())) == Counter(wanted)
+    assert {(900, 1, 0), (901, 2, 2), (903, 1, 0), (909, 1, 1)} <= set(wanted)
+
+
+def test_customers_of_bookings_are_shuffled_once(spark, small_dir):
+    plan = operations.duplicate_bookings(spark, small_dir)._jdf.queryExecution().toString()
+    assert "user_email" not in plan
+
+
+def test_running_sums_go_on_from_block_to_block(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "BLOCK_BITS", 3)
+    ordered = numbering.in_order(spark.range(1000).select(F.col("id"), (F.col("id") % 7).alias("v")), ["id"], "position")
+    found = numbering.running_sums(ordered, "position", {"total": F.col("v"), "rows": F.lit(1)}).collect()
+    assert {r.id: (r.total, r.rows) for r in found} == {i: (sum(k % 7 for k in range(i + 1)), i + 1) for i in range(1000)}

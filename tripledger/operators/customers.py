duplicate_bookings: count twins over one sorted list of days

Symptom: the job shuffled 338 MB for 0.06 GB of input. Customer and package texts were moved for the days of all trips twice, for both running sums and for both joins back to the bookings.
Evidence: the plan had 10 exchanges, 8 of them with these texts; two computed the same days, once for trips begun and once for trips ended.
Fix: first and last days are range-sorted once by customer, package and day and saved with their positions; both running counts go over these positions in short blocks. Busy accounts are split like other rows. Results are the same, also for repeated ids and missing values.
Effect: at 1 GB of input CPU 908 -> 608 s, shuffle 3.59 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.57 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 285 -> 302 MB; at 6 GB of input CPU 3631 -> 1912 s, shuffle 21.54 -> 5.53 GB, spill 0.00 -> 0.00 GB, read 2.33 -> 3.45 GB, longest task 20 -> 28 s, peak JVM execution memory of a task 604 -> 638 MB; with hot keys, at 1 GB of input CPU 962 -> 690 s, shuffle 3.24 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.55 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 285 -> 336 MB.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import secrets
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripledger.functions.dates import DateLike, as_date, date_lit, month_start, month_text
 from tripledger.functions.money import sum0
 from tripledger.functions.text import text_key, trim_blanks
+from tripledger.operators.numbering import in_order, running_sums
 
 
 def customer_retention(inv: DataFrame) -> DataFrame:
@@ -35,28 +36,19 @@ def duplicate_bookings(bk: DataFrame, inv: DataFrame) -> DataFrame:
     cancelled; with the number of twins and of invoices.
 
     Twins are counted, not paired: a trip's twins are the trips that begin by its last day, less
-    those that end before its first day, less itself. Both numbers are running sums over a customer's
-    days, so an account that books for thousands takes no longer than its bookings."""
+    those that end before its first day, less itself. Both numbers are running counts over all first
+    and last days, in order of customer, package and day: every trip of the customers before has begun
+    and ended, so it cancels out. An account that books for thousands is split like any other rows."""
     live = bk.where(~F.coalesce(F.col("status") == "cancelled", F.lit(False))).select(
         "booking_id", text_key("user_email").alias("email"), text_key("package_name").alias("package"),
         F.least("from_date", "to_date").alias("first"), F.greatest("from_date", "to_date").alias("last"),
-    )
-    one, none = F.lit(1).alias("n"), F.lit(0).alias("n")
-    ends = F.array(
-        F.struct(F.col("first").alias("day"), one.alias("begun"), none.alias("ended")),
-        F.struct(F.col("last").alias("day"), none.alias("begun"), one.alias("ended")),
-    )
-    keys = ["email", "package"]
-    days = live.select(*keys, F.inline(ends)).groupBy(*keys, "day").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
-    upto = Window.partitionBy(*keys).orderBy("day")
-    days = days.select(
-        *keys, "day", F.sum("begun").over(upto).alias("begun"),
-        F.coalesce(F.sum("ended").over(upto.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("ended"),
-    )
-    begun = days.select(*keys, F.col("day").alias("last"), "begun")
-    ended = days.select(*keys, F.col("day").alias("first"), "ended")
-    counted = live.join(begun, [*keys, "last"]).join(ended, [*keys, "first"])
-    twins = counted.select("booking_id", (F.col("begun") - F.col("ended") - 1).alias("twins")).where("twins > 0")
+    ).dropna(subset=["email", "package", "first"]).withColumn("trip", F.monotonically_increasing_id())
+    ends = F.array(F.struct(F.col("first").alias("day"), F.lit(0).alias("ended")), F.struct(F.col("last").alias("day"), F.lit(1).alias("ended")))
+    days = live.select("booking_id", "trip", "email", "package", F.inline(ends))
+    days = in_order(days, ["email", "package", "day", "ended", "trip"], "position").select("booking_id", "trip", "ended", "position")
+    upto = running_sums(days, "position", {"all_begun": 1 - F.col("ended"), "all_ended": F.col("ended")})
+    counted = F.when(F.col("ended") == 1, F.col("all_begun")).otherwise(-F.col("all_ended"))
+    twins = upto.groupBy("booking_id", "trip").agg((F.sum(counted) - 1).alias("twins")).where("twins > 0")
     billed = inv.where("booking_id is not null").groupBy("booking_id").agg(F.count("*").alias("invoices"))
     return twins.join(billed, "booking_id", "left").select("booking_id", "twins", F.coalesce("invoices", F.lit(0)).cast("bigint").alias("invoices"))
 

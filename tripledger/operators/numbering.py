@@ -15,6 +15,8 @@ from tripledger.session import materialize
 
 # monotonically_increasing_id keeps a row's place in its task in this many low bits.
 PLACE_BITS = 33
+# Running sums take up to 2 ** BLOCK_BITS neighbouring rows of a sort task at a time.
+BLOCK_BITS = 14
 
 
 def in_order(df: DataFrame, order: list[str], position: str) -> DataFrame:
@@ -48,6 +50,19 @@ def number_positions(rows: DataFrame, position: str, out: str, start: Column | i
     return numbered.select(*rows.columns, (_column(start) + F.col("_earlier") + F.col("_place")).cast("bigint").alias(out))
 
 
+def running_sums(rows: DataFrame, position: str, sums: dict[str, Column]) -> DataFrame:
+    """Add to rows that ``in_order`` returned the running sums of ``sums``, by name, in the order of
+    their positions and with the row's own value. Rows are added up in short blocks, so no task holds
+    more than its share; a block goes on from the total of those before it, a table of one row per block."""
+    blocks = rows.withColumn("_block", F.shiftright(position, BLOCK_BITS))
+    totals = blocks.groupBy("_block").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select("_block", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_earlier_{name}") for name in sums])
+    upto = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = blocks.select("*", *[F.sum(c).over(upto).alias(name) for name, c in sums.items()]).join(earlier, "_block")
+    return summed.select(*rows.columns, *[(F.col(name) + F.col(f"_earlier_{name}")).alias(name) for name in sums])
+
+
 def _column(value: Column | int) -> Column:
     return value if isinstance(value, Column) else F.lit(value)
 
